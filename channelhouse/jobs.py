@@ -107,3 +107,76 @@ def normalize_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def landing_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ex.landing_rejects(read_landing(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- loading
+
+BATCH_ID = "batch-0001"
+
+
+def _fresh_root(spark: SparkSession, name: str) -> str:
+    from channelhouse.session import work_dir
+    return work_dir(spark, name)
+
+
+def _load_one(spark: SparkSession, tables_dir: str, table: str, rows_of) -> DataFrame:
+    """Append one table's rows for a batch on top of the given tables; read them back."""
+    from channelhouse.sources.warehouse import open_warehouse, read_batch, write_batch
+    root = _fresh_root(spark, table)
+    stored = open_warehouse(spark, root, tables_dir, exclude_batch=BATCH_ID)
+    landing = read_landing(spark, tables_dir)
+    write_batch(rows_of(landing, stored, root), root, table, BATCH_ID)
+    return read_batch(spark, root, table, BATCH_ID)
+
+
+def load_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from channelhouse.operators import load
+    return _load_one(spark, tables_dir, "channel_details",
+                     lambda landing, stored, root: load.new_channels(
+                         ex.extract_channels(landing.channel_responses), stored))
+
+
+def load_playlists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from channelhouse.operators import load
+    from channelhouse.sources.warehouse import open_warehouse, write_batch
+
+    def rows(landing, stored, root):
+        channels = ex.extract_channels(landing.channel_responses)
+        write_batch(load.new_channels(channels, stored), root, "channel_details", BATCH_ID)
+        after = open_warehouse(spark, root, tables_dir).channel_details
+        return load.new_playlists(ex.extract_playlists(channels), stored, after)
+
+    return _load_one(spark, tables_dir, "playlist_table", rows)
+
+
+def load_playlist_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from channelhouse.operators import load
+    return _load_one(spark, tables_dir, "primary_table",
+                     lambda landing, stored, root: load.new_bridge_rows(
+                         ex.extract_playlist_videos(landing.playlist_item_pages)))
+
+
+def load_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from channelhouse.operators import load
+    return _load_one(spark, tables_dir, "video_table",
+                     lambda landing, stored, root: load.new_videos(
+                         ex.extract_videos(landing.video_responses, _listed(landing)), stored))
+
+
+def load_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from channelhouse.operators import load
+    return _load_one(spark, tables_dir, "comment_table",
+                     lambda landing, stored, root: load.new_comments(
+                         ex.extract_comments(landing.comment_thread_pages, _listed(landing))))
+
+
+def ingest_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the landed batch on top of the given warehouse tables."""
+    from channelhouse.plans.ingest import ingest_channels as ingest
+    root = _fresh_root(spark, "warehouse")
+    return ingest(spark, read_landing(spark, tables_dir), root, BATCH_ID, base=tables_dir)
+
+
+def audit_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from channelhouse.operators.audit import audit_constraints as audit
+    return audit(read_tables(spark, tables_dir))
