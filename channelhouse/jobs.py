@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from channelhouse.operators import extract as ex
-from channelhouse.plans import reports
+from channelhouse.plans import channel_stats, quality, reports
 from channelhouse.sources.landing import read_landing
 from channelhouse.sources.warehouse import read_tables
 
@@ -180,3 +180,91 @@ def ingest_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
 def audit_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
     from channelhouse.operators.audit import audit_constraints as audit
     return audit(read_tables(spark, tables_dir))
+
+
+# --------------------------------------------------------- channel statistics
+
+def channel_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return channel_stats.channel_scorecard(read_tables(spark, tables_dir))
+
+
+def channel_view_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return channel_stats.channel_view_reconciliation(read_tables(spark, tables_dir))
+
+
+def uploads_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return channel_stats.uploads_per_year(read_tables(spark, tables_dir))
+
+
+def monthly_upload_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return channel_stats.monthly_upload_trend(read_tables(spark, tables_dir))
+
+
+def top_videos_per_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return channel_stats.top_videos_per_channel(read_tables(spark, tables_dir))
+
+
+def like_rate_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return channel_stats.like_rate_ranking(read_tables(spark, tables_dir))
+
+
+def duration_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return channel_stats.duration_bands(read_tables(spark, tables_dir))
+
+
+def caption_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return channel_stats.caption_coverage(read_tables(spark, tables_dir))
+
+
+def upload_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return channel_stats.upload_cube(read_tables(spark, tables_dir))
+
+
+def same_name_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return channel_stats.same_name_channels(read_tables(spark, tables_dir))
+
+
+# ------------------------------------------------------------ data quality
+
+def orphan_bridge_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.orphan_bridge_rows(read_tables(spark, tables_dir))
+
+
+def videos_without_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.videos_without_bridge(read_tables(spark, tables_dir))
+
+
+def channels_without_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.channels_without_videos(read_tables(spark, tables_dir))
+
+
+def duplicate_bridge_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.duplicate_bridge_rows(read_tables(spark, tables_dir))
+
+
+def bridge_owner_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.bridge_owner_mismatch(read_tables(spark, tables_dir))
+
+
+def comment_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.comment_coverage(read_tables(spark, tables_dir))
+
+
+def dedupe_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rewrite comment_table without repeats into a new folder and read it back."""
+    out = _fresh_root(spark, "comment_table")
+    quality.dedupe_comments(read_tables(spark, tables_dir)).write.parquet(out)
+    from channelhouse.sources.schemas import WAREHOUSE_SCHEMAS
+    return spark.read.schema(WAREHOUSE_SCHEMAS["comment_table"]).parquet(out)
+
+
+def comments_on_missing_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.comments_on_missing_videos(read_tables(spark, tables_dir))
+
+
+def first_comment_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.first_comment_latency(read_tables(spark, tables_dir))
+
+
+def requests_per_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.requests_per_channel(read_landing(spark, tables_dir))
