@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from channelhouse.operators import extract as ex
-from channelhouse.plans import channel_stats, quality, reports
+from channelhouse.plans import channel_stats, comments, quality, reports
 from channelhouse.sources.landing import read_landing
 from channelhouse.sources.warehouse import read_tables
 
@@ -268,3 +268,62 @@ def first_comment_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def requests_per_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.requests_per_channel(read_landing(spark, tables_dir))
+
+
+# --------------------------------------------------------------- comments
+
+
+def clean_comment_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return comments.clean_comment_text(read_tables(spark, tables_dir))
+
+
+def comment_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return comments.comment_word_counts(read_tables(spark, tables_dir))
+
+
+def comment_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return comments.comment_search(read_tables(spark, tables_dir))
+
+
+def repeated_comment_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return comments.repeated_comment_texts(read_tables(spark, tables_dir))
+
+
+def distinct_commenters_per_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return comments.distinct_commenters_per_channel(read_tables(spark, tables_dir))
+
+
+def top_commenters_per_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return comments.top_commenters_per_channel(read_tables(spark, tables_dir))
+
+
+def comment_activity_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return comments.comment_activity_by_hour(read_tables(spark, tables_dir))
+
+
+def commenter_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return comments.commenter_cohorts(read_tables(spark, tables_dir))
+
+
+def comment_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return comments.comment_sessions(read_tables(spark, tables_dir))
+
+
+def rolling_comment_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return comments.rolling_comment_rate(read_tables(spark, tables_dir))
+
+
+def approx_distinct_commenters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return comments.approx_distinct_commenters(read_tables(spark, tables_dir))
+
+
+def view_percentiles_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return comments.view_percentiles_by_channel(read_tables(spark, tables_dir))
+
+
+def sampled_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return comments.sampled_comments(read_tables(spark, tables_dir))
+
+
+def commenter_channel_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return comments.commenter_channel_components(read_tables(spark, tables_dir))
