@@ -360,3 +360,46 @@ def upsert_channel_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     merged = snapshots.merge_channel_stats(read_tables(spark, tables_dir).channel_details,
                                            read_landing(spark, tables_dir).channel_responses)
     return _write_and_read(spark, merged, "channel_details")
+
+
+# -------------------------------------------------------------- streaming
+
+def _stream_of(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+    from channelhouse.streaming.sources import landing_stream
+    return landing_stream(spark, tables_dir, f"{table}.parquet", max_files_per_trigger=1)
+
+
+def hourly_comment_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the comment-count stream over the landed pages until caught up; read its result."""
+    from channelhouse.streaming import comment_counts as cc
+    work = _fresh_root(spark, "hourly-comments")
+    query = cc.start_hourly_comment_counts(
+        _stream_of(spark, tables_dir, "comment_thread_pages"), f"{work}/out", f"{work}/checkpoint",
+        available_now=True,
+    )
+    query.awaitTermination()
+    return cc.hourly_comment_counts(spark, f"{work}/out")
+
+
+def trending_videos_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the daily-snapshot stream over the landed video responses; rank the gains."""
+    from channelhouse.streaming import trending
+    work = _fresh_root(spark, "trending")
+    query = trending.start_trending_days(
+        _stream_of(spark, tables_dir, "video_responses"), f"{work}/out", f"{work}/checkpoint",
+        available_now=True,
+    )
+    query.awaitTermination()
+    return trending.trending_videos_daily(spark, f"{work}/out")
+
+
+def stream_ingest_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the four landing tables into a warehouse on top of the given tables."""
+    from channelhouse.sources.schemas import LANDING_TABLES
+    from channelhouse.streaming import ingest as si
+    work = _fresh_root(spark, "stream-ingest")
+    streams = {t: _stream_of(spark, tables_dir, t) for t in LANDING_TABLES}
+    query = si.start_stream_ingest(spark, streams, f"{work}/warehouse", f"{work}/archive",
+                                   f"{work}/checkpoint", base=tables_dir, available_now=True)
+    query.awaitTermination()
+    return si.stream_summary(spark, f"{work}/warehouse", tables_dir)
