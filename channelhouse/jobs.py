@@ -403,3 +403,22 @@ def stream_ingest_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
                                    f"{work}/checkpoint", base=tables_dir, available_now=True)
     query.awaitTermination()
     return si.stream_summary(spark, f"{work}/warehouse", tables_dir)
+
+
+# ------------------------------------------------------------ page chains
+
+def page_chain_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from channelhouse.operators.chains import chain_positions
+    return chain_positions(ex.usable_pages(read_landing(spark, tables_dir).playlist_item_pages))
+
+
+# ------------------------------------------------------------------ models
+
+def channel_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from channelhouse.plans.models import channel_clusters as clusters
+    return clusters(read_tables(spark, tables_dir))
+
+
+def video_views_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from channelhouse.plans.models import video_views_model as model
+    return model(read_tables(spark, tables_dir))
