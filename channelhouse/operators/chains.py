@@ -51,6 +51,13 @@ def chain_positions(pages: DataFrame) -> DataFrame:
         # no jump left: no chain is as long as the next distance
         if not grown or jump.limit(1).count() == 0:
             break
-    return pages.join(placed, KEY, "left").select(
-        F.col("request_id").alias("playlist_id"), "page_token", F.col("pos").cast("int").alias("position")
+    # the first page's token is NULL, so the join is NULL-safe
+    joined = pages.alias("g").join(
+        placed.alias("p"),
+        (F.col("g.request_id") == F.col("p.request_id")) & F.col("g.page_token").eqNullSafe(F.col("p.page_token")),
+        "left",
+    )
+    return joined.select(
+        F.col("g.request_id").alias("playlist_id"), F.col("g.page_token").alias("page_token"),
+        F.col("p.pos").cast("int").alias("position"),
     )
