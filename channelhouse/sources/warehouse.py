@@ -51,12 +51,19 @@ def _empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The partitioned table at ``path``, or a typed empty one when it holds no files.
+
+    A folder that exists but is empty would fix an empty partition schema on
+    the relation; a later write to the same path refreshes cached plans that
+    read it, and their partition values would no longer line up.
+    """
     try:
-        return spark.read.schema(schema).parquet(path)
+        frame = spark.read.schema(schema).parquet(path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return _empty(spark, schema)
         raise
+    return frame if frame.inputFiles() else _empty(spark, schema)
 
 
 def read_tables(spark: SparkSession, directory: str) -> Warehouse:
