@@ -303,7 +303,7 @@ def landing_rejects(landing) -> DataFrame:
     pages and video responses with empty items are rejected only as failed
     or invalid JSON.
     """
-    base_cols = ["request_id", "page_token", "fetched_at"]
+    base_cols = ["request_id", "page_token", "fetched_at", "ok", "body"]
 
     def reason(ok: Column, valid: Column, *rest: tuple[Column, str]) -> Column:
         r = F.when(~ok, "failed").when(~valid, "invalid_json")
@@ -311,30 +311,32 @@ def landing_rejects(landing) -> DataFrame:
             r = r.when(cond, name)
         return r
 
-    ch = channel_records(landing.channel_responses.distinct())
+    ch = channel_records(landing.channel_responses)
     ch = ch.select(
         F.lit("channel_responses").alias("source"), *base_cols,
         reason(F.col("ok"), F.col("valid"), (~F.col("found"), "not_found"),
                (~F.col("complete"), "missing_field"), (~F.col("numeric"), "bad_number")).alias("reason"),
     )
 
-    pl = parse_body(landing.playlist_item_pages.distinct(), "playlist_item_pages").select(
+    pl = parse_body(landing.playlist_item_pages, "playlist_item_pages").select(
         F.lit("playlist_item_pages").alias("source"), *base_cols,
         reason(F.col("ok"), F.col("valid")).alias("reason"),
     )
 
-    vp = parse_body(landing.video_responses.distinct(), "video_responses")
+    vp = parse_body(landing.video_responses, "video_responses")
     first = F.get(F.col("j.items"), 0)
     vf = _video_rejects(vp, first, base_cols, reason)
 
-    cp = parse_body(landing.comment_thread_pages.distinct(), "comment_thread_pages")
+    cp = parse_body(landing.comment_thread_pages, "comment_thread_pages")
     any_bad = F.exists(F.coalesce(F.col("j.items"), F.array()), lambda x: ~_comment_ok(x))
     cp = cp.select(
         F.lit("comment_thread_pages").alias("source"), *base_cols,
         reason(F.col("ok"), F.col("valid"), (any_bad, "missing_field")).alias("reason"),
     )
-    out = ch.unionByName(pl).unionByName(vf).unionByName(cp)
-    return out.filter(F.col("reason").isNotNull())
+    # The reason is a function of the row, so identical repeats are removed
+    # after the filter, shuffling only the rejected rows.
+    out = ch.unionByName(pl).unionByName(vf).unionByName(cp).filter(F.col("reason").isNotNull())
+    return out.distinct().select("source", "request_id", "page_token", "fetched_at", "reason")
 
 
 def _video_rejects(vp: DataFrame, first: Column, base_cols, reason) -> DataFrame:

@@ -106,7 +106,7 @@ def video_views_model(wh: Warehouse, seed: int = 11) -> DataFrame:
     )
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=VIDEO_FEATURES, outputCol="features"),
-        GBTRegressor(featuresCol="features", labelCol="label", maxIter=40, maxDepth=4, seed=seed),
+        GBTRegressor(featuresCol="features", labelCol="label", maxIter=20, maxDepth=4, seed=seed),
     ])
     model = pipeline.fit(f.filter(F.col("split") == "train"))
     scored = model.transform(f)
