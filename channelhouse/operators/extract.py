@@ -229,11 +229,15 @@ def extract_videos(video_responses: DataFrame, listed: DataFrame | None = None)
     responses for other videos are ignored.  ``None`` keeps every video.
     """
     snaps = video_snapshots(video_responses)
-    if listed is not None:
-        snaps = snaps.join(listed.select("video_id"), "video_id", "left_semi")
-    return latest_per_key(
+    # Latest first, then the listed filter: the filter is on the key, so the
+    # order does not change the result, and the aggregate's map-side step
+    # shrinks a video fetched all the time before anything is shuffled.
+    latest = latest_per_key(
         snaps, ["video_id"], ["fetched_at", "body"], [c for c in VIDEO_COLUMNS if c != "video_id"]
     ).select(*VIDEO_COLUMNS)
+    if listed is not None:
+        latest = latest.join(listed.select("video_id"), "video_id", "left_semi")
+    return latest
 
 
 def normalize_durations(video_responses: DataFrame) -> DataFrame:
@@ -260,11 +264,12 @@ def first_comment_pages(comment_thread_pages: DataFrame, listed: DataFrame | Non
     p = parse_body(comment_thread_pages, "comment_thread_pages").filter(
         F.col("valid") & F.col("page_token").isNull()
     )
+    p = p.select("request_id", "fetched_at", "body", F.col("j.items").alias("items"))
+    latest = latest_per_key(p, ["request_id"], ["fetched_at", "body"], ["items"])
     if listed is not None:
         ids = listed.select(F.col("video_id").alias("request_id"))
-        p = p.join(ids, "request_id", "left_semi")
-    p = p.select("request_id", "fetched_at", "body", F.col("j.items").alias("items"))
-    return latest_per_key(p, ["request_id"], ["fetched_at", "body"], ["items"])
+        latest = latest.join(ids, "request_id", "left_semi")
+    return latest
 
 
 def extract_comments(
