@@ -92,13 +92,15 @@ def open_warehouse(
     root: str | None,
     base: str | None = None,
     exclude_batch: str | None = None,
+    keep_batches=None,
 ) -> Warehouse:
     """Declare-if-absent and scan: the tables as base rows plus stored batches.
 
     A missing table is a typed empty DataFrame, so every report runs on an
     empty warehouse.  ``exclude_batch`` hides one batch; loads use it to test
     keys against *other* batches only, which keeps a retry identical to the
-    first attempt.
+    first attempt.  ``keep_batches`` is an optional predicate on the
+    ``batch_id`` column choosing which batches to read.
     """
     tables = {}
     for t in WAREHOUSE_TABLES:
@@ -112,6 +114,8 @@ def open_warehouse(
             stored = read_batches(spark, root, t)
             if exclude_batch is not None:
                 stored = stored.filter(F.col(BATCH) != F.lit(exclude_batch))
+            if keep_batches is not None:
+                stored = stored.filter(keep_batches)
             parts.append(stored.select(*cols))
         frame = parts[0] if parts else _empty(spark, WAREHOUSE_SCHEMAS[t])
         for extra in parts[1:]:

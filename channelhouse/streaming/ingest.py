@@ -4,15 +4,19 @@ The four landing tables are read as streams and unioned (they share one
 layout) with their table name.  Each micro-batch
 
 1. appends its rows to a landing archive as its own ``epoch`` partition, and
-2. runs the batch ingest over everything archived so far, as warehouse batch
-   ``epoch-<n>``.
+2. plans the batch ingest over everything archived so far *against the
+   warehouse as it was before the stream*, then appends, as warehouse batch
+   ``epoch-<n>``, only what earlier micro-batches have not appended: new
+   channels with their playlists and bridge rows, videos not yet stored, and
+   the comments of videos that have none from the stream yet.
 
 A channel is loaded in the first micro-batch in which it is accepted; a
 playlist whose last page is still missing is simply not complete yet, and its
-channel is accepted once the page arrives.  Later re-fetches of a loaded
-channel add nothing, since its key is known.  A replayed micro-batch rewrites
-the same archive partition and finds its warehouse batch committed, so a
-restart from the checkpoint neither loses nor repeats rows.
+channel is accepted once the page arrives.  Video and comment responses that
+land after their channel still load.  Later re-fetches of a loaded channel,
+video or comment page add nothing.  A replayed micro-batch rewrites the same
+archive partition and finds its warehouse batch committed, so a restart from
+the checkpoint neither loses nor repeats rows.
 """
 
 from __future__ import annotations
@@ -24,10 +28,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from channelhouse.plans.ingest import ingest_channels
+from channelhouse.operators import extract as ex
+from channelhouse.operators import load
+from channelhouse.plans.ingest import BatchPlan
 from channelhouse.sources.landing import Landing
 from channelhouse.sources.schemas import LANDING_SCHEMA, LANDING_TABLES, WAREHOUSE_TABLES
-from channelhouse.sources.warehouse import open_warehouse, read_batches
+from channelhouse.sources.warehouse import (
+    is_committed,
+    mark_committed,
+    open_warehouse,
+    read_batches,
+    write_batch,
+)
 from channelhouse.streaming.sources import write_epoch
 
 BATCH_PREFIX = "epoch-"
@@ -57,13 +69,40 @@ def start_stream_ingest(
 
     def load(batch: DataFrame, epoch: int) -> None:
         write_epoch(batch, archive, epoch)
-        ingest_channels(spark, _archived(spark, archive), root, f"{BATCH_PREFIX}{epoch:09d}", base).collect()
+        load_epoch(spark, _archived(spark, archive), root, f"{BATCH_PREFIX}{epoch:09d}", base)
 
     writer = landed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(load)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
+def load_epoch(spark: SparkSession, landing: Landing, root: str, batch_id: str, base: str | None) -> None:
+    """Append what the landing so far adds beyond earlier micro-batches."""
+    if is_committed(spark, root, batch_id):
+        return
+    from_stream = F.col("batch_id").startswith(BATCH_PREFIX)
+    before = open_warehouse(spark, root, base, keep_batches=~from_stream)
+    earlier = open_warehouse(spark, root, None,
+                             keep_batches=from_stream & (F.col("batch_id") != F.lit(batch_id)))
+    stored = open_warehouse(spark, root, base, exclude_batch=batch_id)
+    plan = BatchPlan(spark, landing, before)
+    try:
+        channels = plan.accepted.join(earlier.channel_details.select("channel_id"), "channel_id", "left_anti")
+        write_batch(channels, root, "channel_details", batch_id)
+        playlists = ex.extract_playlists(channels)
+        after = open_warehouse(spark, root, base).channel_details
+        write_batch(load.new_playlists(playlists, stored, after), root, "playlist_table", batch_id)
+        write_batch(plan.bridge.join(playlists.select("playlist_id"), "playlist_id", "left_semi"),
+                    root, "primary_table", batch_id)
+        write_batch(plan.videos.join(stored.video_table.select("video_id"), "video_id", "left_anti"),
+                    root, "video_table", batch_id)
+        done = earlier.comment_table.select("video_id").distinct()
+        write_batch(plan.comments.join(done, "video_id", "left_anti"), root, "comment_table", batch_id)
+    finally:
+        plan.release()
+    mark_committed(spark, root, batch_id)
+
+
 def stream_summary(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
     """Per table: rows the stream appended in all and rows in the table now."""
     after = open_warehouse(spark, root, base)

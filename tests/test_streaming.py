@@ -90,3 +90,25 @@ def test_stream_ingest_matches_batch(spark, tmp_path):
         a = open_warehouse(spark, root).table(t).orderBy(F.col(open_warehouse(spark, root).table(t).columns[0]))
         b = open_warehouse(spark, batch_root).table(t).orderBy(F.col(a.columns[0]))
         assert [tuple(r) for r in a.collect()] == [tuple(r) for r in b.collect()]
+
+
+def test_stream_ingest_loads_late_videos_and_comments(spark, tmp_path):
+    batch = simple_batch(spark, cid="UCt", videos=("w1", "w2"))
+    late_ids = {"w2"}
+    first = {t: [r for r in batch[t] if not (t != "channel_responses" and t != "playlist_item_pages"
+                                             and (r[0] in late_ids or t == "comment_thread_pages"))]
+             for t in LANDING_TABLES}
+    second = {t: [r for r in batch[t] if r not in first[t]] for t in LANDING_TABLES}
+    assert second["video_responses"] and second["comment_thread_pages"]
+    root, archive, ck = str(tmp_path / "wh"), str(tmp_path / "archive"), str(tmp_path / "ck")
+    for part, rows in (("part-1.parquet", first), ("part-2.parquet", second)):
+        for t in LANDING_TABLES:
+            land_file(tmp_path / "landing" / t, part, rows[t])
+        streams = {t: landing_stream(spark, str(tmp_path / "landing" / t)) for t in LANDING_TABLES}
+        start_stream_ingest(spark, streams, root, archive, ck, available_now=True).awaitTermination()
+    batch_root = str(tmp_path / "batch")
+    ingest_channels(spark, landing(spark, **batch), batch_root, "b1").collect()
+    for t in ("channel_details", "playlist_table", "primary_table", "video_table", "comment_table"):
+        a = open_warehouse(spark, root).table(t)
+        b = open_warehouse(spark, batch_root).table(t)
+        assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str), t
