@@ -31,7 +31,7 @@ def channel_profiles(wh: Warehouse) -> DataFrame:
         F.count(F.lit(1)).alias("videos"),
         F.percentile_approx("video_vc", 0.5, 1000).alias("median_views"),
         F.avg("video_duration").alias("avg_duration"),
-        F.avg((F.col("video_captionsts") == "true").cast("double")).alias("captioned_share"),
+        F.avg(F.coalesce((F.col("video_captionsts") == "true").cast("double"), F.lit(0.0))).alias("captioned_share"),
         F.sum("video_likes").alias("likes"), F.sum("video_cmntc").alias("comments"),
         F.sum("video_vc").alias("views"),
         F.min("video_pubat").alias("first_upload"), F.max("video_pubat").alias("last_upload"),
@@ -87,7 +87,7 @@ def video_features(wh: Warehouse) -> DataFrame:
         F.log1p("video_vc").alias("label"),
         F.coalesce(F.col("video_duration") / 60.0, F.lit(-1.0)).alias("duration_min"),
         (F.expr("timestampdiff(HOUR, video_pubat, newest)").cast("double") / 24.0).alias("age_days"),
-        (F.col("video_captionsts") == "true").cast("double").alias("captioned"),
+        F.coalesce((F.col("video_captionsts") == "true").cast("double"), F.lit(0.0)).alias("captioned"),
         F.when(others > 0, (F.col("_sum") - F.log1p("video_vc")) / others).otherwise(F.lit(-1.0))
         .alias("channel_log_views"),
         others.cast("double").alias("channel_videos"),
