@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WHOLE_NUMBER = r"^[0-9]+$"
+WHOLE_NUMBER = r"^[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -353,3 +353,137 @@ def _video_rejects(vp: DataFrame, first: Column, base_cols, reason) -> DataFrame
                (has_item & ~F.col("complete"), "missing_field"),
                (has_item & ~F.col("numeric"), "bad_number")).alias("reason"),
     )
+
+
+# ------------------------------------------------- the same results in SQL
+# Each statement runs over the landing tables registered as views under their
+# own names; the tests run them in DuckDB, whose JSON functions share no
+# parsing code with Spark's.
+
+_DURATION_SQL = (
+    "CASE WHEN regexp_matches({t}, '^P(?:\\d+Y)?(?:\\d+M)?(?:\\d+D)?T') THEN "
+    + " + ".join(
+        f"coalesce(try_cast(nullif(regexp_extract({{t}}, "
+        f"'^P(?:\\d+Y)?(?:\\d+M)?(?:\\d+D)?T(?:(\\d+)H)?(?:(\\d+)M)?(?:(\\d+)S)?', {g}), '') AS BIGINT), 0) * {m}"
+        for g, m in ((1, 3600), (2, 60), (3, 1))
+    )
+    + " END"
+)
+
+
+def _whole(x: str) -> str:
+    return f"(regexp_full_match({x}, '[0-9]+') AND try_cast({x} AS BIGINT) IS NOT NULL)"
+
+
+NORMALIZE_DURATIONS_SQL = f"""
+WITH d AS (
+  SELECT DISTINCT unnest(json_extract_string(body, '$.items[*].contentDetails.duration')) AS duration_text
+  FROM video_responses WHERE ok AND json_valid(body)
+)
+SELECT duration_text, CAST({_DURATION_SQL.format(t='duration_text')} AS BIGINT) AS seconds
+FROM d WHERE duration_text IS NOT NULL
+"""
+
+_CHANNELS_CTE = f"""
+ch_first AS (
+  SELECT fetched_at, body, json_extract(body, '$.items[0]') AS it
+  FROM channel_responses WHERE ok AND json_valid(body)
+), ch_fields AS (
+  SELECT fetched_at, body,
+         json_extract_string(it, '$.id') AS channel_id,
+         json_extract_string(it, '$.snippet.title') AS channel_name,
+         json_extract_string(it, '$.snippet.description') AS channel_des,
+         json_extract_string(it, '$.snippet.publishedAt') AS pat,
+         json_extract_string(it, '$.contentDetails.relatedPlaylists.uploads') AS channel_plid,
+         json_extract_string(it, '$.statistics.subscriberCount') AS sub,
+         json_extract_string(it, '$.statistics.viewCount') AS vc
+  FROM ch_first WHERE it IS NOT NULL
+), ch_valid AS (
+  SELECT *, row_number() OVER (PARTITION BY channel_id ORDER BY fetched_at DESC, body DESC) AS rn
+  FROM ch_fields
+  WHERE channel_id IS NOT NULL AND channel_name IS NOT NULL AND channel_des IS NOT NULL
+    AND pat IS NOT NULL AND channel_plid IS NOT NULL AND {_whole('sub')} AND {_whole('vc')}
+), ch AS (
+  SELECT channel_id, channel_name, channel_des, try_cast(rtrim(pat, 'Z') AS TIMESTAMP) AS channel_pat,
+         channel_plid, CAST(sub AS BIGINT) AS channel_sub, CAST(vc AS BIGINT) AS channel_vc, fetched_at
+  FROM ch_valid WHERE rn = 1
+)"""
+
+EXTRACT_CHANNELS_SQL = f"WITH {_CHANNELS_CTE}\nSELECT * FROM ch"
+
+EXTRACT_PLAYLISTS_SQL = f"WITH {_CHANNELS_CTE}\nSELECT channel_id, channel_plid AS playlist_id FROM ch"
+
+_PAGES_CTE = """
+pg_usable AS (
+  SELECT request_id, page_token, fetched_at, body FROM playlist_item_pages WHERE ok AND json_valid(body)
+), pg AS (
+  SELECT request_id, page_token, body, json_extract_string(body, '$.nextPageToken') AS next_token,
+         coalesce(json_array_length(body, '$.items'), 0) AS n_items
+  FROM (SELECT *, row_number() OVER (PARTITION BY request_id, page_token ORDER BY fetched_at DESC, body DESC) AS rn
+        FROM pg_usable) x
+  WHERE rn = 1
+), pg_stats AS (
+  SELECT request_id, count(*) AS pages, sum(n_items) AS items, bool_or(page_token IS NULL) AS has_first
+  FROM pg GROUP BY request_id
+), pg_dangling AS (
+  SELECT DISTINCT a.request_id FROM pg a
+  WHERE a.next_token IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM pg b WHERE b.request_id = a.request_id AND b.page_token = a.next_token)
+), assembled AS (
+  SELECT l.request_id AS playlist_id, CAST(coalesce(s.pages, 0) AS BIGINT) AS pages,
+         CAST(coalesce(s.items, 0) AS BIGINT) AS items,
+         coalesce(s.has_first, false) AND d.request_id IS NULL AS complete
+  FROM (SELECT DISTINCT request_id FROM playlist_item_pages) l
+  LEFT JOIN pg_stats s ON s.request_id = l.request_id
+  LEFT JOIN pg_dangling d ON d.request_id = l.request_id
+), bridge AS (
+  SELECT json_extract_string(it, '$.snippet.channelId') AS channel_id,
+         json_extract_string(it, '$.snippet.playlistId') AS playlist_id,
+         json_extract_string(it, '$.snippet.resourceId.videoId') AS video_id
+  FROM (SELECT unnest(json_extract(body, '$.items[*]')) AS it FROM pg
+        WHERE request_id IN (SELECT playlist_id FROM assembled WHERE complete)) i
+)"""
+
+ASSEMBLE_PLAYLIST_PAGES_SQL = f"WITH {_PAGES_CTE}\nSELECT * FROM assembled"
+
+EXTRACT_PLAYLIST_VIDEOS_SQL = f"WITH {_PAGES_CTE}\nSELECT * FROM bridge WHERE video_id IS NOT NULL"
+
+_LISTED_CTE = f"""{_CHANNELS_CTE}, {_PAGES_CTE}, listed AS (
+  SELECT ch.channel_id, b.video_id FROM ch JOIN bridge b ON b.playlist_id = ch.channel_plid
+  WHERE b.video_id IS NOT NULL
+)"""
+
+LIST_CHANNEL_VIDEOS_SQL = f"WITH {_LISTED_CTE}\nSELECT channel_id, video_id FROM listed"
+
+_COUNTERS_SQL = {"video_vc": "vc", "video_likes": "lk", "video_favc": "fv", "video_cmntc": "cm"}
+
+EXTRACT_VIDEOS_SQL = f"""WITH {_LISTED_CTE}, vr AS (
+  SELECT fetched_at, body, unnest(json_extract(body, '$.items[*]')) AS it
+  FROM video_responses WHERE ok AND json_valid(body)
+), vf AS (
+  SELECT fetched_at, body,
+         json_extract_string(it, '$.id') AS video_id,
+         json_extract_string(it, '$.snippet.title') AS title,
+         json_extract_string(it, '$.snippet.description') AS description,
+         json_extract_string(it, '$.snippet.publishedAt') AS pat,
+         json_extract_string(it, '$.contentDetails.duration') AS duration,
+         json_extract_string(it, '$.contentDetails.caption') AS caption,
+         json_type(it, '$.statistics') AS stats,
+         json_extract_string(it, '$.statistics.viewCount') AS vc,
+         json_extract_string(it, '$.statistics.likeCount') AS lk,
+         json_extract_string(it, '$.statistics.favoriteCount') AS fv,
+         json_extract_string(it, '$.statistics.commentCount') AS cm
+  FROM vr
+), vv AS (
+  SELECT *, row_number() OVER (PARTITION BY video_id ORDER BY fetched_at DESC, body DESC) AS rn FROM vf
+  WHERE video_id IN (SELECT video_id FROM listed)
+    AND title IS NOT NULL AND description IS NOT NULL AND pat IS NOT NULL AND duration IS NOT NULL
+    AND caption IS NOT NULL AND stats = 'OBJECT'
+    AND {' AND '.join(f"({x} IS NULL OR {_whole(x)})" for x in _COUNTERS_SQL.values())}
+)
+SELECT video_id, title AS video_name, description AS video_desc, try_cast(rtrim(pat, 'Z') AS TIMESTAMP) AS video_pubat,
+       {', '.join(f"coalesce(try_cast({x} AS BIGINT), 0) AS {c}" for c, x in _COUNTERS_SQL.items())},
+       CAST({_DURATION_SQL.format(t='duration')} AS BIGINT) AS video_duration,
+       caption AS video_captionsts, fetched_at
+FROM vv WHERE rn = 1
+"""
