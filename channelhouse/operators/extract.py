@@ -487,3 +487,100 @@ SELECT video_id, title AS video_name, description AS video_desc, try_cast(rtrim(
        caption AS video_captionsts, fetched_at
 FROM vv WHERE rn = 1
 """
+
+_COMMENT_FIELDS = ["id", "snippet.videoId", "snippet.textDisplay", "snippet.authorDisplayName", "snippet.publishedAt"]
+
+
+def _comment_bad_sql(x: str) -> str:
+    return " OR ".join(
+        f"json_extract_string({x}, '$.snippet.topLevelComment.{f}') IS NULL" for f in _COMMENT_FIELDS
+    )
+
+
+EXTRACT_COMMENTS_SQL = f"""WITH {_LISTED_CTE}, cp AS (
+  SELECT request_id, fetched_at, body FROM comment_thread_pages
+  WHERE ok AND json_valid(body) AND page_token IS NULL
+), first_page AS (
+  SELECT request_id, json_extract(body, '$.items[*]') AS items
+  FROM (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY fetched_at DESC, body DESC) AS rn FROM cp) x
+  WHERE rn = 1 AND request_id IN (SELECT video_id FROM listed)
+), cut AS (
+  SELECT items, coalesce(list_position(list_transform(items, lambda x: {_comment_bad_sql('x')}), true), 0) AS bad_at
+  FROM first_page WHERE items IS NOT NULL
+), kept AS (
+  SELECT unnest(items[1:least(CASE WHEN bad_at > 0 THEN bad_at - 1 ELSE len(items) END, 50)]) AS it FROM cut
+)
+SELECT json_extract_string(it, '$.snippet.topLevelComment.id') AS comment_id,
+       json_extract_string(it, '$.snippet.topLevelComment.snippet.videoId') AS video_id,
+       json_extract_string(it, '$.snippet.topLevelComment.snippet.textDisplay') AS comment_text,
+       json_extract_string(it, '$.snippet.topLevelComment.snippet.authorDisplayName') AS comment_author,
+       try_cast(rtrim(json_extract_string(it, '$.snippet.topLevelComment.snippet.publishedAt'), 'Z') AS TIMESTAMP)
+         AS comment_pubdate
+FROM kept
+"""
+
+
+def _first_item_sql(table: str) -> str:
+    return (
+        f"SELECT DISTINCT request_id, page_token, ok, fetched_at, body, coalesce(json_valid(body), false) AS valid, "
+        f"CASE WHEN json_valid(body) THEN json_extract(body, '$.items[0]') END AS it FROM {table}"
+    )
+
+
+def _missing_sql(paths: list[str]) -> str:
+    return " OR ".join(f"json_extract_string(it, '$.{p}') IS NULL" for p in paths)
+
+
+def _bad_number_sql(paths: list[str]) -> str:
+    parts = []
+    for p in paths:
+        value = f"json_extract_string(it, '$.{p}')"
+        parts.append(f"({value} IS NOT NULL AND NOT {_whole(value)})")
+    return " OR ".join(parts)
+
+
+_CHANNEL_REQUIRED = ["id", "snippet.title", "snippet.description", "snippet.publishedAt",
+                     "contentDetails.relatedPlaylists.uploads", "statistics.subscriberCount", "statistics.viewCount"]
+_VIDEO_REQUIRED = ["id", "snippet.title", "snippet.description", "snippet.publishedAt",
+                   "contentDetails.duration", "contentDetails.caption"]
+_VIDEO_COUNTERS = ["statistics.viewCount", "statistics.likeCount", "statistics.favoriteCount",
+                   "statistics.commentCount"]
+
+LANDING_REJECTS_SQL = f"""
+WITH ch AS ({_first_item_sql('channel_responses')}),
+pl AS (SELECT DISTINCT request_id, page_token, ok, fetched_at, body, coalesce(json_valid(body), false) AS valid
+       FROM playlist_item_pages),
+vi AS ({_first_item_sql('video_responses')}),
+co AS (
+  SELECT DISTINCT request_id, page_token, ok, fetched_at, body, coalesce(json_valid(body), false) AS valid,
+         CASE WHEN json_valid(body) THEN json_extract(body, '$.items[*]') END AS items
+  FROM comment_thread_pages
+), reasons AS (
+  SELECT 'channel_responses' AS source, request_id, page_token, fetched_at,
+         CASE WHEN NOT ok THEN 'failed' WHEN NOT valid THEN 'invalid_json' WHEN it IS NULL THEN 'not_found'
+              WHEN {_missing_sql(_CHANNEL_REQUIRED)} THEN 'missing_field'
+              WHEN NOT ({_whole("json_extract_string(it, '$.statistics.subscriberCount')")}
+                        AND {_whole("json_extract_string(it, '$.statistics.viewCount')")}) THEN 'bad_number'
+         END AS reason
+  FROM ch
+  UNION ALL
+  SELECT 'playlist_item_pages', request_id, page_token, fetched_at,
+         CASE WHEN NOT ok THEN 'failed' WHEN NOT valid THEN 'invalid_json' END FROM pl
+  UNION ALL
+  SELECT 'video_responses', request_id, page_token, fetched_at,
+         CASE WHEN NOT ok THEN 'failed' WHEN NOT valid THEN 'invalid_json' WHEN it IS NULL THEN NULL
+              WHEN {_missing_sql(_VIDEO_REQUIRED)} OR coalesce(json_type(it, '$.statistics'), '') <> 'OBJECT'
+                THEN 'missing_field'
+              WHEN {_bad_number_sql(_VIDEO_COUNTERS)} THEN 'bad_number'
+         END
+  FROM vi
+  UNION ALL
+  SELECT 'comment_thread_pages', request_id, page_token, fetched_at,
+         CASE WHEN NOT ok THEN 'failed' WHEN NOT valid THEN 'invalid_json'
+              WHEN list_bool_or(list_transform(coalesce(items, []), lambda x: {_comment_bad_sql('x')}))
+                THEN 'missing_field'
+         END
+  FROM co
+)
+SELECT source, request_id, page_token, fetched_at, reason FROM reasons WHERE reason IS NOT NULL
+"""
