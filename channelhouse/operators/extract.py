@@ -457,7 +457,8 @@ LIST_CHANNEL_VIDEOS_SQL = f"WITH {_LISTED_CTE}\nSELECT channel_id, video_id FROM
 
 _COUNTERS_SQL = {"video_vc": "vc", "video_likes": "lk", "video_favc": "fv", "video_cmntc": "cm"}
 
-EXTRACT_VIDEOS_SQL = f"""WITH {_LISTED_CTE}, vr AS (
+# Every valid video record of every landed response, listed or not.
+_VIDEO_SNAPSHOTS_CTE = f"""vr AS (
   SELECT fetched_at, body, unnest(json_extract(body, '$.items[*]')) AS it
   FROM video_responses WHERE ok AND json_valid(body)
 ), vf AS (
@@ -474,20 +475,27 @@ EXTRACT_VIDEOS_SQL = f"""WITH {_LISTED_CTE}, vr AS (
          json_extract_string(it, '$.statistics.favoriteCount') AS fv,
          json_extract_string(it, '$.statistics.commentCount') AS cm
   FROM vr
-), vv AS (
-  SELECT *, row_number() OVER (PARTITION BY video_id ORDER BY fetched_at DESC, body DESC) AS rn FROM vf
-  WHERE video_id IN (SELECT video_id FROM listed)
-    AND title IS NOT NULL AND description IS NOT NULL AND pat IS NOT NULL AND duration IS NOT NULL
-    AND caption IS NOT NULL AND stats = 'OBJECT'
+), snap AS (
+  SELECT video_id, title AS video_name, description AS video_desc,
+         try_cast(rtrim(pat, 'Z') AS TIMESTAMP) AS video_pubat,
+         {', '.join(f"coalesce(try_cast({x} AS BIGINT), 0) AS {c}" for c, x in _COUNTERS_SQL.items())},
+         CAST({_DURATION_SQL.format(t='duration')} AS BIGINT) AS video_duration,
+         caption AS video_captionsts, fetched_at, body
+  FROM vf
+  WHERE video_id IS NOT NULL AND title IS NOT NULL AND description IS NOT NULL AND pat IS NOT NULL
+    AND duration IS NOT NULL AND caption IS NOT NULL AND stats = 'OBJECT'
     AND {' AND '.join(f"({x} IS NULL OR {_whole(x)})" for x in _COUNTERS_SQL.values())}
-)
-SELECT video_id, title AS video_name, description AS video_desc, try_cast(rtrim(pat, 'Z') AS TIMESTAMP) AS video_pubat,
-       {', '.join(f"coalesce(try_cast({x} AS BIGINT), 0) AS {c}" for c, x in _COUNTERS_SQL.items())},
-       CAST({_DURATION_SQL.format(t='duration')} AS BIGINT) AS video_duration,
-       caption AS video_captionsts, fetched_at
-FROM vv WHERE rn = 1
+), snap_latest AS (
+  SELECT * EXCLUDE (rn, body) FROM (
+    SELECT *, row_number() OVER (PARTITION BY video_id ORDER BY fetched_at DESC, body DESC) AS rn FROM snap
+  ) x WHERE rn = 1
+)"""
+
+EXTRACT_VIDEOS_SQL = f"""WITH {_LISTED_CTE}, {_VIDEO_SNAPSHOTS_CTE}
+SELECT * FROM snap_latest WHERE video_id IN (SELECT video_id FROM listed)
 """
 
+
 _COMMENT_FIELDS = ["id", "snippet.videoId", "snippet.textDisplay", "snippet.authorDisplayName", "snippet.publishedAt"]
 
 
@@ -497,27 +505,33 @@ def _comment_bad_sql(x: str) -> str:
     )
 
 
-EXTRACT_COMMENTS_SQL = f"""WITH {_LISTED_CTE}, cp AS (
+def comments_cte(listed: str) -> str:
+    """SQL common table expressions ending in ``comments``: the first-page
+    comments of the videos in the relation named ``listed`` (column ``video_id``)."""
+    return f"""cp AS (
   SELECT request_id, fetched_at, body FROM comment_thread_pages
   WHERE ok AND json_valid(body) AND page_token IS NULL
 ), first_page AS (
   SELECT request_id, json_extract(body, '$.items[*]') AS items
   FROM (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY fetched_at DESC, body DESC) AS rn FROM cp) x
-  WHERE rn = 1 AND request_id IN (SELECT video_id FROM listed)
+  WHERE rn = 1 AND request_id IN (SELECT video_id FROM {listed})
 ), cut AS (
   SELECT items, coalesce(list_position(list_transform(items, lambda x: {_comment_bad_sql('x')}), true), 0) AS bad_at
   FROM first_page WHERE items IS NOT NULL
 ), kept AS (
   SELECT unnest(items[1:least(CASE WHEN bad_at > 0 THEN bad_at - 1 ELSE len(items) END, 50)]) AS it FROM cut
-)
-SELECT json_extract_string(it, '$.snippet.topLevelComment.id') AS comment_id,
-       json_extract_string(it, '$.snippet.topLevelComment.snippet.videoId') AS video_id,
-       json_extract_string(it, '$.snippet.topLevelComment.snippet.textDisplay') AS comment_text,
-       json_extract_string(it, '$.snippet.topLevelComment.snippet.authorDisplayName') AS comment_author,
-       try_cast(rtrim(json_extract_string(it, '$.snippet.topLevelComment.snippet.publishedAt'), 'Z') AS TIMESTAMP)
-         AS comment_pubdate
-FROM kept
-"""
+), comments AS (
+  SELECT json_extract_string(it, '$.snippet.topLevelComment.id') AS comment_id,
+         json_extract_string(it, '$.snippet.topLevelComment.snippet.videoId') AS video_id,
+         json_extract_string(it, '$.snippet.topLevelComment.snippet.textDisplay') AS comment_text,
+         json_extract_string(it, '$.snippet.topLevelComment.snippet.authorDisplayName') AS comment_author,
+         try_cast(rtrim(json_extract_string(it, '$.snippet.topLevelComment.snippet.publishedAt'), 'Z') AS TIMESTAMP)
+           AS comment_pubdate
+  FROM kept
+)"""
+
+
+EXTRACT_COMMENTS_SQL = f"WITH {_LISTED_CTE}, {comments_cte('listed')}\nSELECT * FROM comments"
 
 
 def _first_item_sql(table: str) -> str:

@@ -176,3 +176,38 @@ def ingest_channel_ids(
     ingest_channels(spark, landing, root, batch_id, base, channel_ids=ids)
     ids.unpersist()
     return status
+
+
+# The summary of one load of the landing on top of the stored tables, in SQL.
+INGEST_CHANNELS_SQL = f"""WITH {ex._LISTED_CTE},
+accepted AS (
+  SELECT * FROM ch
+  WHERE NOT EXISTS (SELECT 1 FROM channel_details d WHERE d.channel_id = ch.channel_id)
+    AND channel_plid IN (SELECT playlist_id FROM assembled WHERE complete)
+), accepted_listed AS (
+  SELECT video_id FROM listed WHERE channel_id IN (SELECT channel_id FROM accepted)
+), {ex._VIDEO_SNAPSHOTS_CTE}, {ex.comments_cte('accepted_listed')},
+loaded AS (
+  SELECT 'channel_details' AS table_name, count(*) AS loaded FROM accepted
+  UNION ALL
+  SELECT 'playlist_table', count(DISTINCT channel_plid) FROM accepted a
+  WHERE NOT EXISTS (SELECT 1 FROM playlist_table p WHERE p.playlist_id = a.channel_plid)
+  UNION ALL
+  SELECT 'primary_table', count(*) FROM bridge
+  WHERE video_id IS NOT NULL AND playlist_id IN (SELECT channel_plid FROM accepted)
+  UNION ALL
+  SELECT 'video_table', count(*) FROM snap_latest s
+  WHERE video_id IN (SELECT video_id FROM accepted_listed)
+    AND NOT EXISTS (SELECT 1 FROM video_table v WHERE v.video_id = s.video_id)
+  UNION ALL
+  SELECT 'comment_table', count(*) FROM comments
+), stored AS (
+  SELECT 'channel_details' AS table_name, count(*) AS n FROM channel_details
+  UNION ALL SELECT 'playlist_table', count(*) FROM playlist_table
+  UNION ALL SELECT 'primary_table', count(*) FROM primary_table
+  UNION ALL SELECT 'video_table', count(*) FROM video_table
+  UNION ALL SELECT 'comment_table', count(*) FROM comment_table
+)
+SELECT l.table_name, CAST(l.loaded AS BIGINT) AS loaded, CAST(s.n + l.loaded AS BIGINT) AS total
+FROM loaded l JOIN stored s ON s.table_name = l.table_name
+"""
