@@ -105,3 +105,61 @@ def merge_channel_stats(channels: DataFrame, channel_responses: DataFrame) -> Da
     return _merge(stored, ex.extract_channels(channel_responses), "channel_id",
                   WAREHOUSE_SCHEMAS["channel_details"].fieldNames(),
                   ["channel_name", "channel_des", "channel_sub", "channel_vc"])
+
+
+# ------------------------------------------------- the same results in SQL
+
+_SNAPSHOT_SERIES_CTE = f"""{ex._VIDEO_SNAPSHOTS_CTE}, series AS (
+  SELECT video_id, fetched_at, video_vc, video_likes, video_favc, video_cmntc FROM (
+    SELECT *, row_number() OVER (PARTITION BY video_id, fetched_at ORDER BY body DESC) AS rn FROM snap
+  ) x WHERE rn = 1
+)"""
+
+VIDEO_VIEW_VELOCITY_SQL = f"""WITH {_SNAPSHOT_SERIES_CTE}, l AS (
+  SELECT *, lag(video_vc) OVER w AS prev_vc, lag(fetched_at) OVER w AS prev_at
+  FROM series WINDOW w AS (PARTITION BY video_id ORDER BY fetched_at)
+)
+SELECT video_id, fetched_at, CAST(video_vc - prev_vc AS BIGINT) AS views_gained,
+       CAST(video_vc - prev_vc AS DOUBLE) / ((epoch_us(fetched_at) - epoch_us(prev_at)) / 86400e6) AS views_per_day
+FROM l WHERE prev_at IS NOT NULL
+"""
+
+VIDEO_STATS_HISTORY_SQL = f"""WITH {_SNAPSHOT_SERIES_CTE}, l AS (
+  SELECT *, lag(fetched_at) OVER w AS prev_at,
+         lag(struct_pack(video_vc, video_likes, video_favc, video_cmntc)) OVER w AS prev
+  FROM series WINDOW w AS (PARTITION BY video_id ORDER BY fetched_at)
+), starts AS (
+  SELECT * FROM l
+  WHERE prev_at IS NULL OR prev IS DISTINCT FROM struct_pack(video_vc, video_likes, video_favc, video_cmntc)
+)
+SELECT video_id, fetched_at AS valid_from,
+       lead(fetched_at) OVER (PARTITION BY video_id ORDER BY fetched_at) AS valid_to,
+       video_vc, video_likes, video_favc, video_cmntc,
+       lead(fetched_at) OVER (PARTITION BY video_id ORDER BY fetched_at) IS NULL AS is_current
+FROM starts
+"""
+
+UPSERT_VIDEO_STATS_SQL = f"""WITH {ex._VIDEO_SNAPSHOTS_CTE}
+SELECT coalesce(v.video_id, s.video_id) AS video_id, v.plid,
+       CASE WHEN v.video_id IS NOT NULL THEN v.video_name ELSE s.video_name END AS video_name,
+       CASE WHEN v.video_id IS NOT NULL THEN v.video_desc ELSE s.video_desc END AS video_desc,
+       CASE WHEN v.video_id IS NOT NULL THEN v.video_pubat ELSE s.video_pubat END AS video_pubat,
+       CASE WHEN s.video_id IS NOT NULL THEN s.video_vc ELSE v.video_vc END AS video_vc,
+       CASE WHEN s.video_id IS NOT NULL THEN s.video_likes ELSE v.video_likes END AS video_likes,
+       CASE WHEN s.video_id IS NOT NULL THEN s.video_favc ELSE v.video_favc END AS video_favc,
+       CASE WHEN s.video_id IS NOT NULL THEN s.video_cmntc ELSE v.video_cmntc END AS video_cmntc,
+       CASE WHEN v.video_id IS NOT NULL THEN v.video_duration ELSE s.video_duration END AS video_duration,
+       CASE WHEN v.video_id IS NOT NULL THEN v.video_captionsts ELSE s.video_captionsts END AS video_captionsts
+FROM video_table v FULL JOIN snap_latest s ON s.video_id = v.video_id
+"""
+
+UPSERT_CHANNEL_STATS_SQL = f"""WITH {ex._CHANNELS_CTE}, stored AS (SELECT DISTINCT * FROM channel_details)
+SELECT CASE WHEN c.channel_id IS NOT NULL THEN c.channel_name ELSE d.channel_name END AS channel_name,
+       CASE WHEN c.channel_id IS NOT NULL THEN c.channel_des ELSE d.channel_des END AS channel_des,
+       CASE WHEN d.channel_id IS NOT NULL THEN d.channel_pat ELSE c.channel_pat END AS channel_pat,
+       CASE WHEN d.channel_id IS NOT NULL THEN d.channel_plid ELSE c.channel_plid END AS channel_plid,
+       CASE WHEN c.channel_id IS NOT NULL THEN c.channel_sub ELSE d.channel_sub END AS channel_sub,
+       CASE WHEN c.channel_id IS NOT NULL THEN c.channel_vc ELSE d.channel_vc END AS channel_vc,
+       coalesce(d.channel_id, c.channel_id) AS channel_id
+FROM stored d FULL JOIN ch c ON c.channel_id = d.channel_id
+"""

@@ -64,3 +64,25 @@ def trending_videos_daily(spark: SparkSession, out: str, k: int = 10) -> DataFra
     written = spark.read.schema(f"video_id string, day date, last {DAY_LAST}, epoch bigint").parquet(out)
     days = written.groupBy("video_id", "day").agg(F.max("last").alias("last"))
     return rank_daily_gains(days, k)
+
+
+# The final ranking after every landed row, in SQL over video_responses.
+def _trending_sql() -> str:
+    from channelhouse.operators.extract import _VIDEO_SNAPSHOTS_CTE
+    return f"""WITH {_VIDEO_SNAPSHOTS_CTE}, days AS (
+  SELECT video_id, CAST(fetched_at AS DATE) AS day, video_vc FROM (
+    SELECT *, row_number() OVER (PARTITION BY video_id, CAST(fetched_at AS DATE)
+                                 ORDER BY fetched_at DESC, body DESC) AS rn FROM snap
+  ) x WHERE rn = 1
+), gains AS (
+  SELECT video_id, day, video_vc - lag(video_vc) OVER w AS gain, lag(day) OVER w AS prev_day
+  FROM days WINDOW w AS (PARTITION BY video_id ORDER BY day)
+)
+SELECT day, CAST(rank AS INTEGER) AS rank, video_id, CAST(gain AS BIGINT) AS gain FROM (
+  SELECT *, row_number() OVER (PARTITION BY day ORDER BY gain DESC, video_id) AS rank
+  FROM gains WHERE prev_day IS NOT NULL
+) r WHERE rank <= 10
+"""
+
+
+TRENDING_VIDEOS_DAILY_SQL = _trending_sql()
