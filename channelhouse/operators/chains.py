@@ -61,3 +61,22 @@ def chain_positions(pages: DataFrame) -> DataFrame:
         F.col("g.request_id").alias("playlist_id"), F.col("g.page_token").alias("page_token"),
         F.col("p.pos").cast("int").alias("position"),
     )
+
+
+def _chain_sql() -> str:
+    from channelhouse.operators.extract import _PAGES_CTE
+    return f"""WITH RECURSIVE {_PAGES_CTE}, walk(request_id, page_token, next_token, pos, seen) AS (
+  SELECT request_id, page_token, next_token, 0, CAST([] AS VARCHAR[]) FROM pg WHERE page_token IS NULL
+  UNION ALL
+  SELECT p.request_id, p.page_token, p.next_token, w.pos + 1, list_append(w.seen, p.page_token)
+  FROM walk w JOIN pg p ON p.request_id = w.request_id AND p.page_token = w.next_token
+  WHERE NOT list_contains(w.seen, p.page_token)
+)
+SELECT g.request_id AS playlist_id, g.page_token, CAST(min(w.pos) AS INTEGER) AS position
+FROM pg g LEFT JOIN walk w ON w.request_id = g.request_id AND w.page_token IS NOT DISTINCT FROM g.page_token
+GROUP BY g.request_id, g.page_token
+"""
+
+
+# Positions by walking each chain page by page, in SQL over playlist_item_pages.
+PAGE_CHAIN_POSITIONS_SQL = _chain_sql()

@@ -63,3 +63,21 @@ def hourly_comment_counts(spark: SparkSession, out: str) -> DataFrame:
     """The current counts written by the stream."""
     written = spark.read.schema(RESULT_SCHEMA).parquet(out)
     return written.groupBy("video_id", "hour").agg(F.max("comments").alias("comments"))
+
+
+# The final counts after every landed page, in SQL over comment_thread_pages
+# (a comment landed twice carries the same video and time in both copies).
+HOURLY_COMMENT_COUNTS_STREAM_SQL = """
+WITH items AS (
+  SELECT unnest(json_extract(body, '$.items[*]')) AS it FROM comment_thread_pages WHERE ok AND json_valid(body)
+), c AS (
+  SELECT json_extract_string(it, '$.snippet.topLevelComment.id') AS comment_id,
+         json_extract_string(it, '$.snippet.topLevelComment.snippet.videoId') AS video_id,
+         try_cast(rtrim(json_extract_string(it, '$.snippet.topLevelComment.snippet.publishedAt'), 'Z') AS TIMESTAMP)
+           AS published
+  FROM items
+)
+SELECT video_id, date_trunc('hour', published) AS hour, CAST(count(DISTINCT comment_id) AS BIGINT) AS comments
+FROM c WHERE comment_id IS NOT NULL AND video_id IS NOT NULL AND published IS NOT NULL
+GROUP BY 1, 2
+"""
