@@ -264,3 +264,62 @@ def commenter_channel_components(wh: Warehouse) -> DataFrame:
     comp = connected_components(edges)
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return comp.join(sizes, "component").select(F.col("node").alias("channel_id"), "component", "size")
+
+
+# ------------------------------------------------- the same results in SQL
+# Text rules restated for DuckDB (RE2 patterns, nfc_normalize).  DuckDB's
+# lower() maps case one character at a time, so the two full-mapping cases
+# that occur in words are spelt out: dotted capital I and final sigma.
+
+_ENTITY = r"&(?:amp|lt|gt|quot|#39|#[0-9]{1,8}|#[xX][0-9a-fA-F]{1,8});"
+_WS = r"[\t\n\x0B\f\r\x{85}\p{Z}]+"
+
+
+def _decode_sql(e: str) -> str:
+    cp = (f"CASE WHEN lower(substr({e}, 3, 1)) = 'x' THEN try_cast('0x' || substr({e}, 4, length({e}) - 4) AS BIGINT) "
+          f"ELSE try_cast(substr({e}, 3, length({e}) - 3) AS BIGINT) END")
+    return (
+        f"CASE {e} WHEN '&amp;' THEN '&' WHEN '&lt;' THEN '<' WHEN '&gt;' THEN '>' WHEN '&quot;' THEN '\"' "
+        f"WHEN '&#39;' THEN '''' ELSE CASE WHEN ({cp}) BETWEEN 1 AND 1114111 AND NOT (({cp}) BETWEEN 55296 AND 57343) "
+        f"THEN chr(CAST({cp} AS INTEGER)) ELSE {e} END END"
+    )
+
+
+_CLEAN_CTE = f"""dc AS (SELECT DISTINCT * FROM comment_table),
+tagless AS (
+  SELECT *, regexp_replace(comment_text, '<[\\pL/][^>]*>', ' ', 'g') AS x FROM dc
+), decoded AS (
+  SELECT *, string_split_regex(x, '{_ENTITY}') AS pieces, regexp_extract_all(x, '{_ENTITY}') AS ents FROM tagless
+), cleaned AS (
+  SELECT comment_id, video_id, comment_text, comment_author, comment_pubdate,
+         CASE WHEN x IS NOT NULL THEN trim(regexp_replace(nfc_normalize(
+           pieces[1] || array_to_string(list_transform(ents, lambda e, i: ({_decode_sql('e')}) || pieces[i + 1]), '')
+         ), '{_WS}', ' ', 'g')) END AS clean_text,
+         row_number() OVER () AS rid
+  FROM decoded
+), worded AS (
+  SELECT *, list_transform(regexp_extract_all(clean_text, '[\\pL\\pM\\p{{Nd}}]+'),
+           lambda w: lower(regexp_replace(replace(w, 'İ', 'i̇'), '(\\pL)Σ$', '\\1ς'))) AS words
+  FROM cleaned
+)"""
+
+CLEAN_COMMENT_TEXT_SQL = f"WITH {_CLEAN_CTE}\nSELECT comment_id, video_id, clean_text FROM cleaned"
+
+COMMENT_WORD_COUNTS_SQL = f"""WITH {_CLEAN_CTE}, w AS (SELECT rid, unnest(words) AS word FROM worded)
+SELECT word, CAST(count(*) AS BIGINT) AS occurrences, CAST(count(DISTINCT rid) AS BIGINT) AS comments
+FROM w GROUP BY word
+"""
+
+COMMENT_SEARCH_SQL = f"""WITH {_CLEAN_CTE}
+SELECT comment_id, video_id, comment_author, comment_pubdate, clean_text FROM worded
+WHERE list_contains(words, 'recipe')
+"""
+
+REPEATED_COMMENT_TEXTS_SQL = f"""WITH {_CLEAN_CTE}, k AS (
+  SELECT lower(clean_text) AS text, comment_author, video_id FROM cleaned
+  WHERE clean_text IS NOT NULL AND clean_text <> ''
+)
+SELECT text, CAST(count(DISTINCT comment_author) AS BIGINT) AS authors, CAST(count(*) AS BIGINT) AS comments,
+       CAST(count(DISTINCT video_id) AS BIGINT) AS videos
+FROM k GROUP BY text HAVING count(DISTINCT comment_author) >= 3
+"""
