@@ -106,7 +106,9 @@ def normalize_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def landing_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ex.landing_rejects(read_landing(spark, tables_dir))
+    """Write the rejected landed rows to a quarantine table and read it back."""
+    rejects = ex.landing_rejects(read_landing(spark, tables_dir))
+    return _write_and_read(spark, rejects, "landing_rejects")
 
 
 # ---------------------------------------------------------------- loading

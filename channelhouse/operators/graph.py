@@ -24,7 +24,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         step = labels.join(node_min, "node", "left").select(
             "node", F.least("label", F.coalesce("via", "label")).alias("label")
         )
-        jumped = step.alias("a").join(
+        jumped = step.join(
             step.select(F.col("node").alias("label"), F.col("label").alias("up")), "label", "left"
         ).select("node", F.least("label", F.coalesce("up", "label")).alias("label"))
         new = jumped.checkpoint()

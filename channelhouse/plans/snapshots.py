@@ -17,7 +17,6 @@ from channelhouse.operators.latest import latest_per_key
 from channelhouse.operators.sequence import with_previous
 from channelhouse.sources.landing import Landing
 from channelhouse.sources.schemas import WAREHOUSE_SCHEMAS
-from channelhouse.sources.warehouse import Warehouse
 
 COUNTERS = ["video_vc", "video_likes", "video_favc", "video_cmntc"]
 

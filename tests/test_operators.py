@@ -3,7 +3,6 @@
 import datetime as dt
 import random
 
-from pyspark.sql import functions as F
 
 from channelhouse.operators.chains import chain_positions
 from channelhouse.operators.graph import connected_components
