@@ -323,3 +323,24 @@ SELECT text, CAST(count(DISTINCT comment_author) AS BIGINT) AS authors, CAST(cou
        CAST(count(DISTINCT video_id) AS BIGINT) AS videos
 FROM k GROUP BY text HAVING count(DISTINCT comment_author) >= 3
 """
+
+# Communities as the transitive closure of "shares an author" (small inputs only:
+# the closure lists every reachable pair).
+COMMENTER_CHANNEL_COMPONENTS_SQL = """
+WITH RECURSIVE vs AS (
+  SELECT DISTINCT pt.channel_id, vt.video_id FROM channel_details cd
+  JOIN playlist_table pt ON pt.channel_id = cd.channel_id
+  JOIN primary_table py ON py.playlist_id = pt.playlist_id
+  JOIN video_table vt ON vt.video_id = py.video_id
+), aud AS (
+  SELECT DISTINCT vs.channel_id, ct.comment_author AS author
+  FROM comment_table ct JOIN vs ON vs.video_id = ct.video_id WHERE ct.comment_author IS NOT NULL
+), links AS (
+  SELECT DISTINCT x.channel_id AS src, y.channel_id AS dst FROM aud x JOIN aud y ON x.author = y.author
+), reach(src, dst) AS (
+  SELECT src, dst FROM links
+  UNION
+  SELECT r.src, l.dst FROM reach r JOIN links l ON l.src = r.dst
+), comp AS (SELECT src AS channel_id, min(dst) AS component FROM reach GROUP BY src)
+SELECT channel_id, component, CAST(count(*) OVER (PARTITION BY component) AS BIGINT) AS size FROM comp
+"""
