@@ -14,7 +14,7 @@ from .conftest import make_warehouse, ts
 NAMED = {"&amp;": "&", "&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'"}
 
 
-def reference_clean(text):
+def plain_python_clean(text):
     if text is None:
         return None
     text = re.sub(r"<(?:[^\W\d_]|/)[^>]*>", " ", text)
@@ -46,10 +46,10 @@ SAMPLES = [
 ]
 
 
-def test_clean_text_matches_reference(spark):
+def test_clean_text_matches_plain_python(spark):
     df = spark.createDataFrame([(s,) for s in SAMPLES], "t string")
     got = [r[0] for r in df.select(clean_text("t")).collect()]
-    assert got == [reference_clean(s) for s in SAMPLES]
+    assert got == [plain_python_clean(s) for s in SAMPLES]
 
 
 def test_clean_text_examples(spark):
