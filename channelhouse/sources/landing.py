@@ -47,7 +47,10 @@ def parse_body(rows: DataFrame, endpoint: str) -> DataFrame:
     """Add ``j`` (parsed body) and ``valid`` (ok and well-formed JSON)."""
     schema = BODY_SCHEMAS[endpoint]
     parsed = F.from_json("body", schema, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
-    out = rows.withColumn("j", parsed)
+    # The parse is the output of a one-element generator.  A filter on ``j``
+    # can then not be pushed beneath it, where the optimizer would inline a
+    # copy of ``from_json`` for every reference and parse each body many times.
+    out = rows.select("*", F.explode(F.array(parsed)).alias("j"))
     return out.withColumn(
         "valid",
         F.coalesce(F.col("ok"), F.lit(False))
