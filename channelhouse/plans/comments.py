@@ -26,37 +26,49 @@ def distinct_comments(wh: Warehouse) -> DataFrame:
     return wh.comment_table.select(*COMMENT).distinct()
 
 
+def cleaned_comments(wh: Warehouse) -> DataFrame:
+    """Distinct comments with ``clean_text``, computed once per row.
+
+    The clean text is the output of a one-element generator, so later
+    filters on it cannot be pushed beneath it, where each would run the text
+    pipeline (and its Python NFC step) again.
+    """
+    return distinct_comments(wh).select("*", F.explode(F.array(clean_text("comment_text"))).alias("clean_text"))
+
+
 def clean_comment_text(wh: Warehouse) -> DataFrame:
     """Plain text of every distinct stored comment."""
-    return distinct_comments(wh).select("comment_id", "video_id", clean_text("comment_text").alias("clean_text"))
+    return cleaned_comments(wh).select("comment_id", "video_id", "clean_text")
 
 
 def comment_word_counts(wh: Warehouse) -> DataFrame:
     """Per word: occurrences over all comments and the number of comments using it.
 
-    One shuffle: each comment emits its words (occurrences) and its distinct
-    words (comments), tagged, and a single partially aggregated ``groupBy``
-    sums both.
+    Each comment emits one tagged array, its words (counting occurrences)
+    followed by its distinct words (counting comments), so a single explode
+    and a single partially aggregated ``groupBy`` produce both counts.
     """
-    ws = distinct_comments(wh).select(words(clean_text("comment_text")).alias("ws"))
-    every = ws.select(F.explode("ws").alias("word"), F.lit(1).alias("o"), F.lit(0).alias("c"))
-    once = ws.select(F.explode(F.array_distinct("ws")).alias("word"), F.lit(0).alias("o"), F.lit(1).alias("c"))
-    return every.unionByName(once).groupBy("word").agg(
+    ws = cleaned_comments(wh).select(words("clean_text").alias("ws"))
+    tagged = F.concat(
+        F.transform("ws", lambda w: F.struct(w.alias("word"), F.lit(1).alias("o"), F.lit(0).alias("c"))),
+        F.transform(F.array_distinct("ws"), lambda w: F.struct(w.alias("word"), F.lit(0).alias("o"), F.lit(1).alias("c"))),
+    )
+    return ws.select(F.inline(tagged)).groupBy("word").agg(
         F.sum("o").cast("bigint").alias("occurrences"), F.sum("c").cast("bigint").alias("comments")
     )
 
 
 def comment_search(wh: Warehouse, term: str = "recipe") -> DataFrame:
     """Distinct comments that contain a word equal to the term, ignoring case."""
-    c = distinct_comments(wh).withColumn("clean_text", clean_text("comment_text"))
+    c = cleaned_comments(wh)
     hit = F.array_contains(words("clean_text"), F.lower(F.lit(term)))
     return c.filter(hit).select("comment_id", "video_id", "comment_author", "comment_pubdate", "clean_text")
 
 
 def repeated_comment_texts(wh: Warehouse, min_authors: int = 3) -> DataFrame:
     """Lower-cased clean texts posted by at least ``min_authors`` distinct authors."""
-    c = distinct_comments(wh).select(
-        F.lower(clean_text("comment_text")).alias("text"), "comment_author", "video_id"
+    c = cleaned_comments(wh).select(
+        F.lower("clean_text").alias("text"), "comment_author", "video_id"
     ).filter((F.col("text").isNotNull()) & (F.col("text") != ""))
     g = c.groupBy("text").agg(
         F.count_distinct("comment_author").alias("authors"),
