@@ -16,3 +16,19 @@ def utc_timestamp(text: Column | str) -> Column:
     """
     text = F.col(text) if isinstance(text, str) else text
     return text.try_cast("timestamp_ntz")
+
+
+def hour_start(ts: Column | str) -> Column:
+    """The ``timestamp_ntz`` start of the hour of a zone-less timestamp.
+
+    Built from the wall-clock fields, because ``date_trunc`` goes through the
+    session time zone and, in a half-hour zone, lands on half hours.
+    """
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+
+
+def month_start(ts: Column | str) -> Column:
+    """The first day of the month of a zone-less timestamp, as a date."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    return F.make_date(F.year(ts), F.month(ts), F.lit(1))

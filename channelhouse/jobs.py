@@ -121,55 +121,40 @@ def _fresh_root(spark: SparkSession, name: str) -> str:
     return work_dir(spark, name)
 
 
-def _load_one(spark: SparkSession, tables_dir: str, table: str, rows_of) -> DataFrame:
-    """Append one table's rows for a batch on top of the given tables; read them back."""
-    from channelhouse.sources.warehouse import open_warehouse, read_batch, write_batch
-    root = _fresh_root(spark, table)
-    stored = open_warehouse(spark, root, tables_dir, exclude_batch=BATCH_ID)
-    landing = read_landing(spark, tables_dir)
-    write_batch(rows_of(landing, stored, root), root, table, BATCH_ID)
-    return read_batch(spark, root, table, BATCH_ID)
-
-
 def load_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from channelhouse.operators import load
-    return _load_one(spark, tables_dir, "channel_details",
-                     lambda landing, stored, root: load.new_channels(
-                         ex.extract_channels(landing.channel_responses), stored))
+    """Append the landed channels on top of the given tables; return the rows appended."""
+    from channelhouse.plans import ingest
+    channels = ex.extract_channels(read_landing(spark, tables_dir).channel_responses)
+    return ingest.load_channels(spark, channels, _fresh_root(spark, "channels"), BATCH_ID, tables_dir)
 
 
 def load_playlists(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from channelhouse.operators import load
-    from channelhouse.sources.warehouse import open_warehouse, write_batch
-
-    def rows(landing, stored, root):
-        channels = ex.extract_channels(landing.channel_responses)
-        write_batch(load.new_channels(channels, stored), root, "channel_details", BATCH_ID)
-        after = open_warehouse(spark, root, tables_dir).channel_details
-        return load.new_playlists(ex.extract_playlists(channels), stored, after)
-
-    return _load_one(spark, tables_dir, "playlist_table", rows)
+    """Load the landed channels, then append their uploads playlists."""
+    from channelhouse.plans import ingest
+    root = _fresh_root(spark, "playlists")
+    channels = ex.extract_channels(read_landing(spark, tables_dir).channel_responses)
+    ingest.load_channels(spark, channels, root, BATCH_ID, tables_dir)
+    return ingest.load_playlists(spark, ex.extract_playlists(channels), root, BATCH_ID, tables_dir)
 
 
 def load_playlist_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from channelhouse.operators import load
-    return _load_one(spark, tables_dir, "primary_table",
-                     lambda landing, stored, root: load.new_bridge_rows(
-                         ex.extract_playlist_videos(landing.playlist_item_pages)))
+    from channelhouse.plans import ingest
+    bridge = ex.extract_playlist_videos(read_landing(spark, tables_dir).playlist_item_pages)
+    return ingest.load_playlist_videos(spark, bridge, _fresh_root(spark, "bridge"), BATCH_ID)
 
 
 def load_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from channelhouse.operators import load
-    return _load_one(spark, tables_dir, "video_table",
-                     lambda landing, stored, root: load.new_videos(
-                         ex.extract_videos(landing.video_responses, _listed(landing)), stored))
+    from channelhouse.plans import ingest
+    landing = read_landing(spark, tables_dir)
+    videos = ex.extract_videos(landing.video_responses, _listed(landing))
+    return ingest.load_videos(spark, videos, _fresh_root(spark, "videos"), BATCH_ID, tables_dir)
 
 
 def load_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from channelhouse.operators import load
-    return _load_one(spark, tables_dir, "comment_table",
-                     lambda landing, stored, root: load.new_comments(
-                         ex.extract_comments(landing.comment_thread_pages, _listed(landing))))
+    from channelhouse.plans import ingest
+    landing = read_landing(spark, tables_dir)
+    comments = ex.extract_comments(landing.comment_thread_pages, _listed(landing))
+    return ingest.load_comments(spark, comments, _fresh_root(spark, "comments"), BATCH_ID)
 
 
 def ingest_channels(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from channelhouse.functions.timestamps import month_start
 from channelhouse.operators.joins import channel_video_set
 from channelhouse.operators.ranking import rank_within
 from channelhouse.sources.warehouse import Warehouse
@@ -127,7 +128,7 @@ def monthly_upload_trend(wh: Warehouse) -> DataFrame:
     """
     facts = channel_video_set(wh, ["video_pubat"]).filter(F.col("video_pubat").isNotNull())
     months = facts.groupBy(
-        "channel_id", F.date_trunc("month", "video_pubat").cast("date").alias("month")
+        "channel_id", month_start("video_pubat").alias("month")
     ).agg(F.count(F.lit(1)).alias("uploads"))
     w = Window.partitionBy("channel_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
     return months.select("channel_id", "month", "uploads", F.sum("uploads").over(w).cast("bigint").alias("cumulative"))

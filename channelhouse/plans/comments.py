@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from channelhouse.functions.text import clean_text, words
+from channelhouse.functions.timestamps import month_start
 from channelhouse.operators.graph import connected_components
 from channelhouse.operators.joins import channel_video_set
 from channelhouse.operators.sequence import sessionize
@@ -153,7 +154,7 @@ def commenter_cohorts(wh: Warehouse) -> DataFrame:
     """Authors of each first-month cohort active n calendar months later."""
     c = distinct_comments(wh).filter(F.col("comment_author").isNotNull() & F.col("comment_pubdate").isNotNull())
     active = c.select(
-        "comment_author", F.date_trunc("month", "comment_pubdate").cast("date").alias("month")
+        "comment_author", month_start("comment_pubdate").alias("month")
     ).distinct()
     cohort = active.groupBy("comment_author").agg(F.min("month").alias("cohort_month"))
     joined = active.join(cohort, "comment_author")

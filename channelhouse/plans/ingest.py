@@ -34,6 +34,44 @@ from channelhouse.sources.warehouse import (
 )
 
 
+def _append(spark: SparkSession, rows: DataFrame, root: str, table: str, batch_id: str) -> DataFrame:
+    write_batch(rows, root, table, batch_id)
+    return read_batch(spark, root, table, batch_id)
+
+
+def load_channels(spark: SparkSession, channels: DataFrame, root: str, batch_id: str,
+                  base: str | None = None) -> DataFrame:
+    """Append extracted channels with a new ``channel_id``; returns the rows appended."""
+    stored = open_warehouse(spark, root, base, exclude_batch=batch_id)
+    return _append(spark, load.new_channels(channels, stored), root, "channel_details", batch_id)
+
+
+def load_playlists(spark: SparkSession, playlists: DataFrame, root: str, batch_id: str,
+                   base: str | None = None) -> DataFrame:
+    """Append uploads playlists with a new key whose channel is stored (after this
+    batch's channel load); the name is NULL.  Returns the rows appended."""
+    stored = open_warehouse(spark, root, base, exclude_batch=batch_id)
+    channels_after = open_warehouse(spark, root, base).channel_details
+    return _append(spark, load.new_playlists(playlists, stored, channels_after), root, "playlist_table", batch_id)
+
+
+def load_playlist_videos(spark: SparkSession, bridge: DataFrame, root: str, batch_id: str) -> DataFrame:
+    """Append bridge rows as they are; a retry of the batch replaces them."""
+    return _append(spark, load.new_bridge_rows(bridge), root, "primary_table", batch_id)
+
+
+def load_videos(spark: SparkSession, videos: DataFrame, root: str, batch_id: str,
+                base: str | None = None) -> DataFrame:
+    """Append extracted videos with a new ``video_id`` and a NULL ``plid``."""
+    stored = open_warehouse(spark, root, base, exclude_batch=batch_id)
+    return _append(spark, load.new_videos(videos, stored), root, "video_table", batch_id)
+
+
+def load_comments(spark: SparkSession, comments: DataFrame, root: str, batch_id: str) -> DataFrame:
+    """Append extracted comments as they are; a retry of the batch replaces them."""
+    return _append(spark, load.new_comments(comments), root, "comment_table", batch_id)
+
+
 class BatchPlan:
     """Everything one batch would append, computed against the stored state."""
 

@@ -80,7 +80,8 @@ def video_features(wh: Warehouse) -> DataFrame:
     per_channel = vs.groupBy("channel_id").agg(
         F.sum(F.log1p("video_vc")).alias("_sum"), F.count(F.lit(1)).alias("_n")
     )
-    f = vs.join(per_channel, "channel_id").withColumn("newest", F.lit(newest).cast("timestamp_ntz"))
+    newest_text = newest.isoformat(sep=" ") if newest is not None else None
+    f = vs.join(per_channel, "channel_id").withColumn("newest", F.lit(newest_text).cast("timestamp_ntz"))
     others = F.col("_n") - 1
     return f.select(
         "channel_id", "video_id", "video_vc",

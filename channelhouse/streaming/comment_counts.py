@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from channelhouse.functions.timestamps import utc_timestamp
+from channelhouse.functions.timestamps import hour_start, utc_timestamp
 from channelhouse.sources.landing import parse_body
 from channelhouse.streaming.sources import write_epoch
 
@@ -40,7 +40,7 @@ def comment_items(pages: DataFrame) -> DataFrame:
     )
     items = items.filter(F.col("comment_id").isNotNull() & F.col("video_id").isNotNull()
                          & F.col("published").isNotNull())
-    return items.select("comment_id", "video_id", F.date_trunc("hour", "published").alias("hour"))
+    return items.select("comment_id", "video_id", hour_start("published").alias("hour"))
 
 
 def start_hourly_comment_counts(pages: DataFrame, out: str, checkpoint: str,

@@ -51,3 +51,18 @@ def test_clean_text_is_idempotent_without_decoded_markup(spark):
 
 def test_clean_text_null(spark):
     assert spark.createDataFrame([(None,)], "t string").select(clean_text(F.col("t"))).first()[0] is None
+
+
+def test_hour_and_month_starts_ignore_session_zone(spark):
+    import datetime as dt
+
+    from channelhouse.functions.timestamps import hour_start, month_start
+    df = spark.createDataFrame([(dt.datetime(2024, 3, 31, 10, 45, 12, 5),)], "t timestamp_ntz")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for z in ("UTC", "Asia/Kolkata", "America/St_Johns"):
+            spark.conf.set("spark.sql.session.timeZone", z)
+            got = df.select(hour_start("t"), month_start("t")).first()
+            assert tuple(got) == (dt.datetime(2024, 3, 31, 10, 0), dt.date(2024, 3, 1)), z
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -79,3 +79,15 @@ def test_year_filter_reaches_scan(spark, golden, tmp_path):
     wh = golden.replace(video_table=spark.read.parquet(path))
     plan = q.videos_published_in_year(wh)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(video_pubat), GreaterThanOrEqual(video_pubat" in plan
+
+
+def test_year_report_ignores_session_time_zone(spark, golden):
+    before = rows(q.videos_published_in_year(golden))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        assert rows(q.videos_published_in_year(golden)) == before
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        assert rows(q.videos_published_in_year(golden)) == before
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
