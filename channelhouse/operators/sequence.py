@@ -4,8 +4,10 @@ A window partitioned by key alone sends every row of a key to one task; a
 video fetched all the time, or an author posting around the clock, would
 then be scanned by one core.  These operators partition by ``(key, time
 bucket)`` instead and carry state across buckets through a small table with
-one row per non-empty bucket, whose per-key windows are bounded by the time
-span, not by the number of rows.
+one row per non-empty bucket.  A bucket task holds one key's rows of one
+bucket (one minute by default), and the carry table's per-key windows hold
+at most one row per minute of the key's time span, however many rows the
+key has.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ def with_previous(
     key: str,
     time: str,
     carry: Sequence[str],
-    bucket_seconds: int = 86400,
+    bucket_seconds: int = 60,
     descending: bool = False,
 ) -> DataFrame:
     """Add ``prev_<c>`` for ``time`` and each carried column: the row before in time.
@@ -53,40 +55,30 @@ def with_previous(
     return out.drop("_b", "_first", "_in")
 
 
-def sessionize(df: DataFrame, key: str, time: str, gap_seconds: int) -> DataFrame:
+def sessionize(df: DataFrame, key: str, time: str, gap_seconds: int, bucket_seconds: int = 60) -> DataFrame:
     """Add ``session_start``: the start of the row's session within its key.
 
     Rows of a key sorted by time belong to one session while each next row
     comes at most ``gap_seconds`` after the previous one.  A session starts at
-    a time with no row of the key in the ``gap`` before it; the session of a
-    row is the latest start at or before it.  Buckets are ``gap`` wide, so the
-    previous row that matters is in the same or the preceding bucket.
+    a time with no earlier row of the key within the gap; the session of a
+    row is the latest start at or before it, found within the row's bucket or
+    carried from the key's earlier buckets.
     """
-    gap = gap_seconds * 1_000_000
-    times = df.select(key, time).distinct().withColumn("_t", _micros(time))
-    times = times.withColumn("_b", F.floor(F.col("_t") / F.lit(gap)))
-    w = Window.partitionBy(key, "_b").orderBy("_t")
-    local = times.withColumn("_prev", F.lag("_t").over(w))
-    last = times.groupBy(key, "_b").agg(F.max("_t").alias("_last"))
-    before = last.select(key, (F.col("_b") + 1).alias("_b"), F.col("_last").alias("_prev_bucket"))
-    flagged = local.join(before, [key, "_b"], "left").withColumn(
-        "_p", F.coalesce("_prev", "_prev_bucket")
+    times = df.select(key, time).distinct()
+    prev = with_previous(times, key, time, [], bucket_seconds)
+    gap_micros = F.lit(gap_seconds * 1_000_000)
+    elapsed = F.expr(f"timestampdiff(MICROSECOND, prev_{time}, `{time}`)")
+    starts = prev.select(
+        key, time,
+        (F.col(f"prev_{time}").isNull() | (elapsed > gap_micros)).alias("_start"),
+        F.floor(_micros(time) / F.lit(bucket_seconds * 1_000_000)).alias("_b"),
     )
-    starts = flagged.withColumn("_start", F.col("_p").isNull() | (F.col("_t") - F.col("_p") > gap))
-    # latest start at or before each time: within the bucket, else carried from earlier buckets
-    sw = Window.partitionBy(key, "_b").orderBy("_t").rowsBetween(Window.unboundedPreceding, 0)
-    local_start = starts.withColumn(
-        "_ls", F.max(F.when(F.col("_start"), F.col(time))).over(sw)
-    )
-    bucket_start = starts.filter("_start").groupBy(key, "_b").agg(F.max(time).alias("_bs"))
-    cw = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    prior = (
-        times.select(key, "_b").distinct()
-        .join(bucket_start, [key, "_b"], "left")
-        .withColumn("_prior", F.max("_bs").over(cw))
-        .select(key, "_b", "_prior")
-    )
-    resolved = local_start.join(prior, [key, "_b"], "left").select(
+    within = Window.partitionBy(key, "_b").orderBy(time).rowsBetween(Window.unboundedPreceding, 0)
+    local = starts.withColumn("_ls", F.max(F.when(F.col("_start"), F.col(time))).over(within))
+    bucket_start = starts.groupBy(key, "_b").agg(F.max(F.when(F.col("_start"), F.col(time))).alias("_bs"))
+    earlier = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    prior = bucket_start.withColumn("_prior", F.max("_bs").over(earlier)).select(key, "_b", "_prior")
+    resolved = local.join(prior, [key, "_b"], "left").select(
         key, time, F.coalesce("_ls", "_prior").alias("session_start")
     )
     return df.join(resolved, [key, time])
