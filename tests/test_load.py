@@ -105,3 +105,23 @@ def test_audit_finds_planted_violations(spark):
     assert got[("video_table", "plid", "foreign_key")] == 1
     assert got[("video_table", "video_desc", "max_255_chars")] == 1
     assert got[("video_table", "video_id", "primary_key")] == 0
+
+
+def test_playlist_of_unknown_channel_is_refused(spark, root):
+    from channelhouse.plans.ingest import load_playlists
+    playlists = spark.createDataFrame([("UCghost", "UUghost")], "channel_id string, playlist_id string")
+    assert load_playlists(spark, playlists, root, "b1").count() == 0
+
+
+def test_long_text_and_large_counters_are_stored_in_full(spark, root):
+    from channelhouse.operators import extract as ex
+    from channelhouse.plans.ingest import load_channels
+    long_title = "t" * 300  # made up for the test
+    land = landing(spark, channel_responses=[
+        ("UCbig", None, True, at(0), channel_body("UCbig", title=long_title, views="3000000000"))])
+    loaded = load_channels(spark, ex.extract_channels(land.channel_responses), root, "b1").first()
+    assert loaded.channel_name == long_title and loaded.channel_vc == 3_000_000_000
+    again = load_channels(spark, ex.extract_channels(land.channel_responses), root, "b2")
+    assert again.count() == 0
+    got = {(r.column_name, r.rule): r.violations for r in audit_constraints(open_warehouse(spark, root)).collect()}
+    assert got[("channel_name", "max_255_chars")] == 1 and got[("channel_vc", "int32_range")] == 1
