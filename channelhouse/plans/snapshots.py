@@ -4,7 +4,7 @@ A *snapshot* is a valid video record from any landed response (listed by a
 playlist or not) with its ``fetched_at``; identical repeats count once and,
 at equal ``fetched_at``, the greater body stands.  Ordered scans per video
 use ``with_previous``, which spreads a video fetched all the time over one
-task per day instead of one task for the video.
+task per minute of snapshots instead of one task for the video.
 """
 
 from __future__ import annotations
