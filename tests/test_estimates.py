@@ -12,9 +12,9 @@ from channelhouse.plans import models
 from channelhouse.sources.warehouse import read_tables
 
 
-@pytest.fixture(scope="module")
-def wh(spark, data_dir):
-    return read_tables(spark, os.path.join(data_dir, "sf0.01"))
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def wh(request, spark, data_dir):
+    return read_tables(spark, os.path.join(data_dir, request.param))
 
 
 def test_approx_commenters_within_five_percent(wh):
