@@ -100,14 +100,25 @@ FROM channel_details cd LEFT JOIN per p ON p.channel_id = cd.channel_id
 
 
 def uploads_per_year(wh: Warehouse) -> DataFrame:
-    """Uploads per (channel, UTC year), per channel and overall, as one rollup."""
+    """Uploads per (channel, UTC year), per channel, and overall.
+
+    One aggregate over the facts gives the (channel, year) counts; the channel
+    and overall levels are sums over that small table.  The overall row is a
+    global aggregate, so it exists (with 0) even when no channel has videos.
+    """
     facts = channel_video_set(wh, ["video_pubat"]).withColumn("year", F.year("video_pubat"))
-    agg = facts.rollup("channel_id", "year").agg(
-        F.count(F.lit(1)).alias("videos"), F.grouping_id().alias("_g")
+    per_year = facts.groupBy("channel_id", "year").agg(F.count(F.lit(1)).alias("videos"))
+    per_channel = per_year.groupBy("channel_id").agg(F.sum("videos").alias("videos"))
+    overall = per_channel.agg(F.coalesce(F.sum("videos"), F.lit(0)).alias("videos"))
+    return (
+        per_year.select(F.lit("year").alias("level"), "channel_id", "year", "videos")
+        .unionByName(per_channel.select(F.lit("channel").alias("level"), "channel_id",
+                                        F.lit(None).cast("int").alias("year"), "videos"))
+        .unionByName(overall.select(F.lit("all").alias("level"), F.lit(None).cast("string").alias("channel_id"),
+                                    F.lit(None).cast("int").alias("year"), "videos"))
+        .select("level", "channel_id", F.col("year").cast("int").alias("year"),
+                F.col("videos").cast("bigint").alias("videos"))
     )
-    level = F.when(F.col("_g") == 0, "year").when(F.col("_g") == 1, "channel").otherwise("all")
-    return agg.select(level.alias("level"), "channel_id", F.col("year").cast("int").alias("year"),
-                      F.col("videos").cast("bigint").alias("videos"))
 
 
 UPLOADS_PER_YEAR_SQL = _SET_SQL + """

@@ -91,3 +91,11 @@ def test_year_report_ignores_session_time_zone(spark, golden):
         assert rows(q.videos_published_in_year(golden)) == before
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_uploads_per_year_levels(spark, golden, root):
+    from channelhouse.plans.channel_stats import uploads_per_year
+    got = sorted(rows(uploads_per_year(golden)), key=str)
+    assert ("all", None, None, 6) in got and ("channel", "UCb", None, 2) in got
+    assert ("year", "UCa", 2021, 1) in got and ("year", "UCa", 2022, 1) in got
+    assert rows(uploads_per_year(open_warehouse(spark, root))) == [("all", None, None, 0)]
