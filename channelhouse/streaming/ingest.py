@@ -3,9 +3,14 @@
 The four landing tables are read as streams and unioned (they share one
 layout) with their table name.  Each micro-batch
 
-1. appends its rows to a landing archive as its own ``epoch`` partition, and
-2. plans the batch ingest over everything archived so far *against the
-   warehouse as it was before the stream*, then appends, as warehouse batch
+1. folds its rows into a *reduced landing*: for each key the ingest reads
+   (channel id, playlist page, video id, video's first comment page) only the
+   latest usable row is kept, written as the ``epoch`` partition of a state
+   folder; choosing the latest is associative, so this equals reducing
+   everything landed so far, at a cost set by the number of keys rather than
+   by the number of repeated fetches, and
+2. plans the batch ingest over the reduced landing *against the warehouse as
+   it was before the stream*, then appends, as warehouse batch
    ``epoch-<n>``, only what earlier micro-batches have not appended: new
    channels with their playlists and bridge rows, videos not yet stored, and
    the comments of videos that have none from the stream yet.
@@ -16,7 +21,9 @@ channel is accepted once the page arrives.  Video and comment responses that
 land after their channel still load.  Later re-fetches of a loaded channel,
 video or comment page add nothing.  A replayed micro-batch rewrites the same
 archive partition and finds its warehouse batch committed, so a restart from
-the checkpoint neither loses nor repeats rows.
+the checkpoint neither loses nor repeats rows: a replayed micro-batch folds
+the same rows into the same previous state and finds its warehouse batch
+committed.
 """
 
 from __future__ import annotations
@@ -30,8 +37,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from channelhouse.operators import extract as ex
 from channelhouse.operators import load
+from channelhouse.operators.latest import latest_per_key
 from channelhouse.plans.ingest import BatchPlan
 from channelhouse.sources.landing import Landing
+from channelhouse.sources.landing import parse_body
 from channelhouse.sources.schemas import LANDING_SCHEMA, LANDING_TABLES, WAREHOUSE_TABLES
 from channelhouse.sources.warehouse import (
     is_committed,
@@ -45,13 +54,73 @@ from channelhouse.streaming.sources import write_epoch
 BATCH_PREFIX = "epoch-"
 
 
-def _archived(spark: SparkSession, archive: str) -> Landing:
-    schema = T.StructType(
-        LANDING_SCHEMA.fields + [T.StructField("source", T.StringType()), T.StructField("epoch", T.LongType())]
+_ARCHIVE_SCHEMA = T.StructType(
+    LANDING_SCHEMA.fields + [T.StructField("source", T.StringType()), T.StructField("epoch", T.LongType())]
+)
+_ROW = LANDING_SCHEMA.fieldNames()
+
+
+def _latest_rows(df: DataFrame, keys: list[str]) -> DataFrame:
+    """The landing row that is latest for each key (``fetched_at``, then body)."""
+    carry = [c for c in _ROW if c not in ("fetched_at", "body") and c not in keys]
+    picked = latest_per_key(df, keys, ["fetched_at", "body"], carry + ["fetched_at", "body"])
+    return picked.select(*_ROW)
+
+
+def reduce_landing(landing: Landing) -> Landing:
+    """Only the landed rows the ingest can still use: one latest row per key.
+
+    Channels: the latest valid record per channel id.  Playlist pages: the
+    standing page per (playlist, token).  Videos: the rows holding the latest
+    valid record of some video.  Comments: each video's latest usable first
+    page.  The batch plan over this landing equals the plan over all of it.
+    """
+    ch = ex.channel_records(landing.channel_responses).filter(
+        F.col("valid") & F.col("found") & F.col("complete") & F.col("numeric")
+    )
+    pages = parse_body(landing.playlist_item_pages, "playlist_item_pages").filter("valid")
+    video_rows = parse_body(landing.video_responses, "video_responses").filter("valid").select(
+        *_ROW, F.explode("j.items").alias("it")
+    )
+    videos = ex._video_fields(video_rows, F.col("it")).filter(F.col("complete") & F.col("numeric")).select(
+        *_ROW, F.col("video_id").alias("_vid")
+    )
+    firsts = parse_body(landing.comment_thread_pages, "comment_thread_pages").filter(
+        F.col("valid") & F.col("page_token").isNull()
+    )
+    return Landing(
+        channel_responses=_latest_rows(ch, ["channel_id"]),
+        playlist_item_pages=_latest_rows(pages.select(*_ROW), ["request_id", "page_token"]),
+        video_responses=_latest_rows(videos, ["_vid"]).distinct(),
+        comment_thread_pages=_latest_rows(firsts.select(*_ROW), ["request_id"]),
     )
-    rows = spark.read.schema(schema).parquet(archive)
-    cols = LANDING_SCHEMA.fieldNames()
-    return Landing(**{t: rows.filter(F.col("source") == t).select(*cols) for t in LANDING_TABLES})
+
+
+def _tagged(landing: Landing) -> DataFrame:
+    return reduce(DataFrame.unionByName, [landing.table(t).withColumn("source", F.lit(t)) for t in LANDING_TABLES])
+
+
+def _untagged(rows: DataFrame) -> Landing:
+    return Landing(**{t: rows.filter(F.col("source") == t).select(*_ROW) for t in LANDING_TABLES})
+
+
+def fold_epoch(spark: SparkSession, batch: DataFrame, state: str, epoch: int) -> Landing:
+    """Fold one micro-batch into the reduced landing of the previous epoch."""
+    earlier = spark.read.schema(_ARCHIVE_SCHEMA).parquet(state) if _has_files(spark, state) else None
+    rows = batch.select(*_ROW, "source")
+    if earlier is not None:
+        last = earlier.filter(F.col("epoch") < epoch).agg(F.max("epoch")).first()[0]
+        if last is not None:
+            rows = rows.unionByName(earlier.filter(F.col("epoch") == last).select(*_ROW, "source"))
+    write_epoch(_tagged(reduce_landing(_untagged(rows))), state, epoch)
+    return _untagged(spark.read.schema(_ARCHIVE_SCHEMA).parquet(state).filter(F.col("epoch") == epoch))
+
+
+def _has_files(spark: SparkSession, path: str) -> bool:
+    try:
+        return bool(spark.read.schema(_ARCHIVE_SCHEMA).parquet(path).inputFiles())
+    except Exception:
+        return False
 
 
 def start_stream_ingest(
@@ -63,13 +132,17 @@ def start_stream_ingest(
     base: str | None = None,
     available_now: bool = False,
 ) -> StreamingQuery:
-    """Start loading four landing streams (keyed by table name) into the warehouse at ``root``."""
+    """Start loading four landing streams (keyed by table name) into the warehouse at ``root``.
+
+    ``archive`` is the folder of the reduced landing, one partition per
+    micro-batch.
+    """
     tagged = [streams[t].withColumn("source", F.lit(t)) for t in LANDING_TABLES]
     landed = reduce(DataFrame.unionByName, tagged)
 
     def load(batch: DataFrame, epoch: int) -> None:
-        write_epoch(batch, archive, epoch)
-        load_epoch(spark, _archived(spark, archive), root, f"{BATCH_PREFIX}{epoch:09d}", base)
+        reduced = fold_epoch(spark, batch, archive, epoch)
+        load_epoch(spark, reduced, root, f"{BATCH_PREFIX}{epoch:09d}", base)
 
     writer = landed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(load)
     writer = writer.trigger(availableNow=True) if available_now else writer
