@@ -3,6 +3,7 @@
 All landed rows are made up for the tests."""
 
 import pyarrow as pa
+import pytest
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -112,3 +113,27 @@ def test_stream_ingest_loads_late_videos_and_comments(spark, tmp_path):
         a = open_warehouse(spark, root).table(t)
         b = open_warehouse(spark, batch_root).table(t)
         assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str), t
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_reduced_landing_extracts_the_same(spark, data_dir, folder):
+    import os
+
+    from channelhouse.operators import extract as ex
+    from channelhouse.sources.landing import read_landing
+    from channelhouse.streaming.ingest import reduce_landing
+
+    full = read_landing(spark, os.path.join(data_dir, folder))
+    small = reduce_landing(full)
+
+    def extracted(land):
+        channels = ex.extract_channels(land.channel_responses)
+        complete = ex.assemble_playlist_pages(land.playlist_item_pages).filter("complete")
+        bridge = ex.extract_playlist_videos(land.playlist_item_pages)
+        listed = ex.list_channel_videos(ex.extract_playlists(channels), bridge)
+        return [channels, complete, bridge, ex.extract_videos(land.video_responses, listed),
+                ex.extract_comments(land.comment_thread_pages, listed)]
+
+    for a, b in zip(extracted(full), extracted(small)):
+        assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str)
+    assert small.video_responses.count() < full.video_responses.count()
