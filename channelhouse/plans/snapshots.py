@@ -57,6 +57,28 @@ def video_stats_history(landing: Landing) -> DataFrame:
     )
 
 
+def channel_snapshots(channel_responses: DataFrame) -> DataFrame:
+    """One valid channel record per (channel_id, fetched_at), from every landed response."""
+    recs = ex.channel_records(channel_responses).filter(
+        F.col("valid") & F.col("found") & F.col("complete") & F.col("numeric")
+    )
+    return latest_per_key(recs, ["channel_id", "fetched_at"], ["body"], ["channel_sub", "channel_vc"])
+
+
+def channel_subscriber_growth(landing: Landing) -> DataFrame:
+    """Subscribers and views gained between consecutive snapshots of each channel."""
+    s = with_previous(channel_snapshots(landing.channel_responses), "channel_id", "fetched_at",
+                      ["channel_sub", "channel_vc"])
+    s = s.filter(F.col("prev_fetched_at").isNotNull())
+    days = F.expr("timestampdiff(MICROSECOND, prev_fetched_at, fetched_at)") / F.lit(86400e6)
+    gained = F.col("channel_sub") - F.col("prev_channel_sub")
+    return s.select(
+        "channel_id", "fetched_at", gained.alias("subscribers_gained"),
+        (F.col("channel_vc") - F.col("prev_channel_vc")).alias("views_gained"),
+        (gained.cast("double") / days).alias("subscribers_per_day"),
+    )
+
+
 def _merge(stored: DataFrame, snapshots: DataFrame, key: str, columns: list[str],
            refreshed: list[str], blank_on_insert: tuple[str, ...] = ()) -> DataFrame:
     """Full outer join of stored rows and snapshots on ``key``.
@@ -162,3 +184,18 @@ SELECT CASE WHEN c.channel_id IS NOT NULL THEN c.channel_name ELSE d.channel_nam
        coalesce(d.channel_id, c.channel_id) AS channel_id
 FROM stored d FULL JOIN ch c ON c.channel_id = d.channel_id
 """
+
+CHANNEL_SUBSCRIBER_GROWTH_SQL = f"""WITH {ex._CHANNELS_CTE}, series AS (
+  SELECT channel_id, fetched_at, CAST(sub AS BIGINT) AS channel_sub, CAST(vc AS BIGINT) AS channel_vc FROM (
+    SELECT *, row_number() OVER (PARTITION BY channel_id, fetched_at ORDER BY body DESC) AS r FROM ch_valid
+  ) x WHERE r = 1
+), l AS (
+  SELECT *, lag(channel_sub) OVER w AS prev_sub, lag(channel_vc) OVER w AS prev_vc, lag(fetched_at) OVER w AS prev_at
+  FROM series WINDOW w AS (PARTITION BY channel_id ORDER BY fetched_at)
+)
+SELECT channel_id, fetched_at, CAST(channel_sub - prev_sub AS BIGINT) AS subscribers_gained,
+       CAST(channel_vc - prev_vc AS BIGINT) AS views_gained,
+       CAST(channel_sub - prev_sub AS DOUBLE) / ((epoch_us(fetched_at) - epoch_us(prev_at)) / 86400e6)
+         AS subscribers_per_day
+FROM l WHERE prev_at IS NOT NULL
+"""

@@ -70,3 +70,15 @@ def test_merge_channel_stats(spark):
     assert (got["UCa"].channel_name, got["UCa"].channel_vc, got["UCa"].channel_plid) == ("New", 55, "UUkeep")
     assert got["UCa"].channel_pat == dt.datetime(2000, 1, 1)
     assert (got["UCn"].channel_name, got["UCn"].channel_plid) == ("Fresh", "UUn")
+
+
+def test_channel_subscriber_growth(spark):
+    land = landing(spark, channel_responses=[
+        ("UCg", None, True, at(0), channel_body("UCg", subs="100", views="1000")),
+        ("UCg", None, True, at(0), channel_body("UCg", subs="100", views="1000")),
+        ("UCg", None, True, at(60 * 12), channel_body("UCg", subs="150", views="900")),
+        ("UCg", None, True, at(60 * 13), channel_body("UCg", subs=None)),
+        ("UCh", None, True, at(5), channel_body("UCh")),
+    ])
+    got = [tuple(r) for r in sn.channel_subscriber_growth(land).collect()]
+    assert got == [("UCg", at(60 * 12), 50, -100, 100.0)]
