@@ -125,3 +125,9 @@ def test_long_text_and_large_counters_are_stored_in_full(spark, root):
     assert again.count() == 0
     got = {(r.column_name, r.rule): r.violations for r in audit_constraints(open_warehouse(spark, root)).collect()}
     assert got[("channel_name", "max_255_chars")] == 1 and got[("channel_vc", "int32_range")] == 1
+
+
+def test_audit_of_an_empty_warehouse_lists_every_rule(spark, root):
+    got = [tuple(r) for r in audit_constraints(open_warehouse(spark, root)).collect()]
+    assert len(got) == 27 and all(v == 0 for *_, v in got)
+    assert len({(t, c, r) for t, c, r, _ in got}) == 27
