@@ -326,6 +326,10 @@ def channel_subscriber_growth(spark: SparkSession, tables_dir: str) -> DataFrame
     return snapshots.channel_subscriber_growth(read_landing(spark, tables_dir))
 
 
+def subscriber_milestones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return snapshots.subscriber_milestones(read_landing(spark, tables_dir))
+
+
 def _write_and_read(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write a rewritten table to a new folder and return what was written."""
     out = _fresh_root(spark, name)

@@ -79,6 +79,24 @@ def channel_subscriber_growth(landing: Landing) -> DataFrame:
     )
 
 
+# Subscriber counts whose first crossing is reported.
+MILESTONES = (1_000, 10_000, 100_000, 1_000_000)
+
+
+def subscriber_milestones(landing: Landing, milestones=MILESTONES) -> DataFrame:
+    """When each channel's landed subscriber count first reached each milestone.
+
+    Every snapshot is tagged with the milestones it meets and the earliest
+    ``fetched_at`` per (channel, milestone) is kept: one grouped minimum with a
+    map-side partial step, so a channel fetched constantly is reduced in each task.
+    """
+    snaps = channel_snapshots(landing.channel_responses)
+    marks = F.array(*[F.lit(m).cast("bigint") for m in milestones])
+    met = snaps.select("channel_id", "fetched_at",
+                       F.explode(F.filter(marks, lambda m: F.col("channel_sub") >= m)).alias("milestone"))
+    return met.groupBy("channel_id", "milestone").agg(F.min("fetched_at").alias("reached_at"))
+
+
 def _merge(stored: DataFrame, snapshots: DataFrame, key: str, columns: list[str],
            refreshed: list[str], blank_on_insert: tuple[str, ...] = ()) -> DataFrame:
     """Full outer join of stored rows and snapshots on ``key``.
@@ -199,3 +217,9 @@ SELECT channel_id, fetched_at, CAST(channel_sub - prev_sub AS BIGINT) AS subscri
          AS subscribers_per_day
 FROM l WHERE prev_at IS NOT NULL
 """
+
+SUBSCRIBER_MILESTONES_SQL = f"""WITH {ex._CHANNELS_CTE}, m(milestone) AS (VALUES (1000), (10000), (100000), (1000000))
+SELECT v.channel_id, CAST(m.milestone AS BIGINT) AS milestone, min(v.fetched_at) AS reached_at
+FROM ch_valid v JOIN m ON CAST(v.sub AS BIGINT) >= m.milestone
+GROUP BY v.channel_id, m.milestone
+"""
