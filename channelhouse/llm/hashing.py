@@ -30,7 +30,7 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(maxsize=4)
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     def run(base: int) -> np.ndarray:
         steps = np.full(n, base, np.uint64)
         steps[0] = 1
@@ -91,7 +91,7 @@ def hash_words(texts: Sequence[bytes], kind: WordBytes) -> Words:
         low = start[done]
         upto = max(done + 1, int(np.searchsorted(end, low + SPAN_BYTES, "right")))
         part = joined[low : end[upto - 1]]
-        power, inverse = _powers(1 << max(20, int(len(part)).bit_length()))
+        power, inverse = powers(1 << max(20, int(len(part)).bit_length()))
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(kind.values[part] * power[: len(part)])])
         s, e = start[done:upto] - low, end[done:upto] - low
         hashes[done:upto] = (sums[e] - sums[s]) * inverse[s]
