@@ -21,7 +21,7 @@ by 64-bit hashes.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -30,10 +30,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from channelhouse.llm.hashing import BASE, SPAN_BYTES, blocks, mix, powers
+from channelhouse.session import work_dir
 
 LENGTH = 200
 SEED = 32
-REACH = LENGTH - SEED
 BUCKET_ROWS = 20_000
 
 
@@ -54,7 +54,7 @@ def string_hashes(data: np.ndarray, length: int) -> np.ndarray:
 VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE)) | np.uint64(1)
 
 
-def _extreme(of: Callable, values: np.ndarray, width: int) -> np.ndarray:
+def _extreme(of: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     """Least or greatest of ``width`` values in a row, by doubling."""
     done = 1
     while done * 2 <= width:
@@ -62,19 +62,37 @@ def _extreme(of: Callable, values: np.ndarray, width: int) -> np.ndarray:
     return values if done == width else of(values[: len(values) - width + done], values[width - done :])
 
 
-def sampled(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text, place and hash of each sampled position."""
-    data = np.frombuffer(b"".join(texts), np.uint8)
-    ends = np.cumsum([len(t) for t in texts])
+def sampled(texts: list[bytes]) -> pd.DataFrame:
+    """Runs of strings with one sample: text, first and last start, the sample's hash,
+    and whether it stands in the run more than once.
+
+    The sample of a string is the least hash of its short strings, so equal strings
+    have equal samples wherever they stand.
+    """
+    data, lengths = np.frombuffer(b"".join(texts), np.uint8), np.array([len(t) for t in texts], np.int64)
+    ends, width = np.cumsum(lengths), LENGTH - SEED + 1
     if len(data) < LENGTH:
-        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64)
+        return pd.DataFrame({"text": [], "first": [], "last": [], "seed": [], "twice": []}).astype("int64")
     seeds = string_hashes(data, SEED)
-    least = _extreme(np.minimum, seeds, REACH + 1)
-    text_of = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-    least[ends[text_of[: len(least)]] - np.arange(len(least)) < LENGTH] = 0  # strings end with their text
-    around = np.concatenate([np.zeros(REACH, np.uint64), least, np.zeros(REACH, np.uint64)])
-    at = np.flatnonzero(_extreme(np.maximum, around, REACH + 1) == seeds)
-    return text_of[at], at - (ends - [len(t) for t in texts])[text_of[at]], seeds[at]
+    least = _extreme(np.minimum, seeds, width)
+    text_of = np.repeat(np.arange(len(texts)), lengths)[: len(least)]
+    least[ends[text_of] - np.arange(len(least)) < LENGTH] = 0  # strings end with their text
+    first = np.flatnonzero(np.diff(least, prepend=np.uint64(0)))
+    last, twice = np.append(first[1:], len(least)) - 1, np.zeros(len(first) + 1, bool)
+
+    around = np.pad(least, width - 1)
+    at = np.flatnonzero(_extreme(np.maximum, around, width) == seeds)
+    again = at[:-1][(seeds[at[1:]] == seeds[at[:-1]]) & (np.diff(at) < width)]
+    start = np.minimum(again, ends[np.searchsorted(ends, again, "right")] - LENGTH)
+    twice[np.searchsorted(first, start, "right") - 1] = True
+
+    real = np.flatnonzero(least[first])
+    first, last = first[real], last[real]
+    text = text_of[first]
+    begins = (ends - lengths)[text]
+    return pd.DataFrame({
+        "text": text, "first": first - begins, "last": last - begins, "seed": _signed(least[first]), "twice": twice[real],
+    })
 
 
 def _signed(hashes: np.ndarray) -> np.ndarray:
@@ -85,21 +103,19 @@ def _samples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         keys = batch["text_key"].to_numpy()
         for begin, texts in blocks(batch["text"].tolist()):
-            text, place, seed = sampled(texts)
-            yield pd.DataFrame({"text_key": keys[begin + text], "place": place, "seed": _signed(seed)})
+            runs = sampled(texts)
+            yield runs.assign(text_key=keys[begin + runs["text"].to_numpy()]).drop(columns="text")
 
 
 def _surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The text around each shared sample, wide enough for every string that holds it."""
+    """The text of each run of strings whose sample is shared."""
     unpack = zstandard.ZstdDecompressor().decompress
     for batch in batches:
         for at in range(0, len(batch), 500):
             rows = []
-            for key, packed, places, seeds in batch.iloc[at : at + 500].itertuples(index=False, name=None):
+            for key, packed, runs in batch.iloc[at : at + 500].itertuples(index=False, name=None):
                 text = unpack(packed)
-                for place, seed in zip(places, seeds):
-                    start = max(0, place - REACH)
-                    rows.append((seed, key, start, text[start : place + LENGTH]))
+                rows += [(r["seed"], key, r["first"], text[r["first"] : r["last"] + LENGTH]) for r in runs]
             yield pd.DataFrame(rows, columns=["seed", "text_key", "start", "around"])
 
 
@@ -164,25 +180,33 @@ def _each_string(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"string": _signed(hashes), "spot": spot, "around_key": keys, "first": place})
 
 
+def _written(df: DataFrame) -> DataFrame:
+    """The rows as a compressed table in the shared folder; much smaller than a checkpoint."""
+    path = work_dir(df.sparkSession, "strings")
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def repeated_runs(docs: DataFrame) -> DataFrame:
     """(text_key, runs) for texts that hold strings found elsewhere: first and last start of each run."""
-    samples = docs.select("text_key", "text").mapInPandas(_samples, "text_key long, place int, seed long")
-    where = F.xxhash64("text_key", "place")
-    shared = samples.groupBy("seed").agg(F.min(where).alias("a"), F.max(where).alias("b")).filter("a != b").select("seed")
-    places = samples.join(shared, "seed").distinct().groupBy("text_key").agg(
-        F.collect_list("place").alias("places"), F.collect_list("seed").alias("seeds")
+    samples = docs.select("text_key", "text").mapInPandas(
+        _samples, "text_key long, first int, last int, seed long, twice boolean"
     )
-    texts = docs.select("text_key", F.pandas_udf(_pack, "binary")("text").alias("packed")).join(places, "text_key")
-    texts = texts.groupBy("text_key").agg(F.first("packed"), F.first("places"), F.first("seeds"))  # copies once
+    where = F.xxhash64("text_key", "first")
+    shared = samples.groupBy("seed").agg((F.max("twice") | (F.min(where) != F.max(where))).alias("shared"))
+    shared = shared.filter("shared").select("seed")
+    runs = samples.join(shared, "seed").groupBy("text_key").agg(F.collect_set(F.struct("seed", "first", "last")).alias("runs"))
+    texts = docs.select("text_key", F.pandas_udf(_pack, "binary")("text").alias("packed")).join(runs, "text_key")
+    texts = texts.groupBy("text_key").agg(F.first("packed"), F.first("runs"))  # copies once
     around = texts.mapInPandas(_surroundings, "seed long, text_key long, start int, around binary")
-    around = around.withColumn("around_key", F.xxhash64("seed", "around")).checkpoint()
+    around = _written(around.withColumn("around_key", F.xxhash64("seed", "around")))
 
     at = F.struct("text_key", "start")
     rows = around.groupBy("seed", "around_key").agg(
         F.first("around").alias("around"), F.min(at).alias("at"), (F.min(at) != F.max(at)).alias("many")
     )
-    rows = rows.select("seed", "around_key", "around", "at.*", "many").checkpoint()
-    sizes = rows.groupBy("seed").agg(F.count("*").alias("size"))
+    rows = rows.select("seed", "around_key", "around", "at.*", "many")
+    sizes = around.select("seed", "around_key").distinct().groupBy("seed").agg(F.count("*").alias("size"))
     large = sizes.filter(F.col("size") > BUCKET_ROWS).select("seed").checkpoint()
     in_bucket = Window.partitionBy("seed").orderBy("around_key")
     runs = (
