@@ -27,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from channelhouse.llm.hashing import LETTERS_AND_DIGITS, WordBytes, blocks, hash_words
@@ -82,25 +82,39 @@ def fit_log_ratios(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOC
     counts = (
         rows.mapInPandas(_ngram_rows, "part int, bucket int, beside long, n long")
         .groupBy("part", "bucket", "beside").agg(F.sum("n").alias("n"))
-        .groupBy("part", "bucket").agg(F.sum("n").alias("n"), F.count("*").alias("neighbours"))
-        .toPandas()
     )
-    seen, varied = np.zeros((3, BUCKETS)), np.zeros((3, BUCKETS))
-    seen[counts["part"], counts["bucket"]] = counts["n"]
-    varied[counts["part"], counts["bucket"]] = counts["neighbours"]
-    total, ratios = np.maximum(seen.sum(axis=1), 1), np.zeros((BUCKETS, 2), np.float32)
-    for column, raw in enumerate((LOW_QUALITY, TOXIC)):
-        if not seen[raw].any() or not seen[TARGET].any():
-            continue
-        ratio = np.log((seen[TARGET] + 0.5) / total[TARGET]) - np.log((seen[raw] + 0.5) / total[raw])
-        more = np.where(ratio > 0, TARGET, raw)
-        here, neighbours = (np.choose(more, x) for x in (seen, varied))
-        typical = (neighbours >= 200) | (neighbours >= 5) & (neighbours >= 0.3 * here)
-        ratios[:, column] = np.where(typical & (abs(ratio) > 2), ratio, 0)
+    columns = [
+        F.coalesce(value(F.when(F.col("part") == p, F.col("n"))), F.lit(0)).alias(f"{name}_{p}")
+        for p in (TARGET, LOW_QUALITY, TOXIC) for name, value in (("seen", F.sum), ("beside", F.count))
+    ]
+    by_bucket = counts.groupBy("bucket").agg(*columns).checkpoint()
+    total = by_bucket.agg(*[F.sum(f"seen_{p}") for p in (TARGET, LOW_QUALITY, TOXIC)]).first()
+    ratios = np.zeros((BUCKETS, 2), np.float32)
+    if total[TARGET]:
+        telling = [_ratio(raw, total) for raw in (LOW_QUALITY, TOXIC)]
+        found = by_bucket.select("bucket", telling[0].alias("low"), telling[1].alias("toxic")).filter("low != 0 OR toxic != 0")
+        for row in found.toLocalIterator():
+            ratios[row.bucket] = row.low, row.toxic
     return ratios
 
 
-def log_weight(docs: DataFrame, ratios: np.ndarray, column: str = "text") -> F.Column:
+def _ratio(raw: int, total: Row) -> Column:
+    """Log ratio of an n-gram's shares in target and raw text; 0 unless it is typical of one."""
+    if not total[raw]:
+        return F.lit(0.0)
+
+    def share(part: int) -> Column:
+        return (F.col(f"seen_{part}") + 0.5) / total[part]
+
+    def varied(part: int) -> Column:
+        beside = F.col(f"beside_{part}")
+        return (beside >= 200) | (beside >= 5) & (beside >= 0.3 * F.col(f"seen_{part}"))
+
+    ratio = F.log(share(TARGET)) - F.log(share(raw))
+    return F.when((ratio > 2) & varied(TARGET) | (ratio < -2) & varied(raw), ratio).otherwise(0.0)
+
+
+def log_weight(docs: DataFrame, ratios: np.ndarray, column: str = "text") -> Column:
     """Log importance weight of each whole text."""
     shared = docs.sparkSession.sparkContext.broadcast(ratios)
 
@@ -117,7 +131,7 @@ def log_weight(docs: DataFrame, ratios: np.ndarray, column: str = "text") -> F.C
     return weigh(F.col(column))
 
 
-def gumbel(key: str, seed: int = 1) -> F.Column:
+def gumbel(key: str, seed: int = 1) -> Column:
     """Standard Gumbel noise, the same for a key on every run."""
     uniform = (F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     return -F.log(-F.log(uniform))

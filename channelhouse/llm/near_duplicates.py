@@ -149,6 +149,7 @@ def candidate_pairs(sets: DataFrame, percent: int) -> DataFrame:
         here = (
             small.select("node", "doc_id", "tokens", F.row_number().over(in_node).alias("place"))
             .mapInPandas(_compare_nodes((percent - SLACK) / 100), "a long, b long, best boolean")
+            .checkpoint()
         )
         pairs = here if pairs is None else pairs.union(here)
         nodes = shared.filter(F.col("size") > NODE_DOCUMENTS).select("doc_id", "tree", "node").checkpoint()
