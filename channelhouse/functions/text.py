@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 # An HTML tag: '<', then a letter or '/', through the next '>'.
 TAG_PATTERN = r"<[\p{L}/][^>]*>"
 # The entities that are decoded: five named ones and numeric decimal or hex.
-ENTITY_PATTERN = r"&(?:amp|lt|gt|quot|#39|#[0-9]{1,8}|#[xX][0-9a-fA-F]{1,8});"
+ENTITY_PATTERN = r"&(?:amp|lt|gt|quot|#39|#[0-9]+|#[xX][0-9a-fA-F]+);"
 NAMED_ENTITIES = {"&amp;": "&", "&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'"}
 WHITE_SPACE = r"[\p{IsWhite_Space}]+"
 WORD_PATTERN = r"[\p{L}\p{M}\p{Nd}]+"
@@ -42,12 +42,11 @@ def _decode_entity(entity: Column) -> Column:
     named = None
     for name, value in NAMED_ENTITIES.items():
         named = (F.when if named is None else named.when)(entity == name, F.lit(value))
-    body = F.substring(entity, 3, 64)
-    body = F.substring(body, 1, F.length(body) - 1)
     is_hex = F.lower(F.substring(entity, 3, 1)) == "x"
-    cp = F.when(
-        is_hex, F.conv(F.substring(body, 2, 64), 16, 10).try_cast("bigint")
-    ).otherwise(body.try_cast("bigint"))
+    digits = F.regexp_extract(entity, "^&#[xX]?0*(.*);$", 1)
+    # No character has more than 7 digits; a longer number stays as text.
+    short = F.when(F.length(digits) <= 7, digits)
+    cp = F.when(is_hex, F.conv(short, 16, 10)).otherwise(short).try_cast("bigint")
     valid = (cp >= 1) & (cp <= 0x10FFFF) & ~((cp >= 0xD800) & (cp <= 0xDFFF))
     return named.when(valid, _code_point_text(cp)).otherwise(entity)
 

@@ -32,3 +32,9 @@ def month_start(ts: Column | str) -> Column:
     """The first day of the month of a zone-less timestamp, as a date."""
     ts = F.col(ts) if isinstance(ts, str) else ts
     return F.make_date(F.year(ts), F.month(ts), F.lit(1))
+
+
+def elapsed_micros(start: str, end: str) -> Column:
+    """Microseconds between two zone-less timestamps, whatever the session's zone."""
+    seconds = f"CAST(CAST(({end}) - ({start}) AS INTERVAL SECOND) AS DECIMAL(20, 6))"
+    return F.expr(f"CAST({seconds} * 1000000 AS BIGINT)")

@@ -17,9 +17,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from channelhouse.functions.timestamps import elapsed_micros
+
 
 def _micros(ts: str) -> Column:
-    return F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', `{ts}`)")
+    return elapsed_micros("TIMESTAMP_NTZ'1970-01-01 00:00:00'", f"`{ts}`")
 
 
 def with_previous(
@@ -67,7 +69,7 @@ def sessionize(df: DataFrame, key: str, time: str, gap_seconds: int, bucket_seco
     times = df.select(key, time).distinct()
     prev = with_previous(times, key, time, [], bucket_seconds)
     gap_micros = F.lit(gap_seconds * 1_000_000)
-    elapsed = F.expr(f"timestampdiff(MICROSECOND, prev_{time}, `{time}`)")
+    elapsed = elapsed_micros(f"prev_{time}", f"`{time}`")
     starts = prev.select(
         key, time,
         (F.col(f"prev_{time}").isNull() | (elapsed > gap_micros)).alias("_start"),

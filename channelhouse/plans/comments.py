@@ -284,12 +284,12 @@ def commenter_channel_components(wh: Warehouse) -> DataFrame:
 # lower() maps case one character at a time, so the two full-mapping cases
 # that occur in words are spelt out: dotted capital I and final sigma.
 
-_ENTITY = r"&(?:amp|lt|gt|quot|#39|#[0-9]{1,8}|#[xX][0-9a-fA-F]{1,8});"
+_ENTITY = r"&(?:amp|lt|gt|quot|#39|#[0-9]+|#[xX][0-9a-fA-F]+);"
 _WS = r"[\t\n\x0B\f\r\x{85}\p{Z}]+"
 
 
 def _decode_sql(e: str) -> str:
-    cp = (f"CASE WHEN lower(substr({e}, 3, 1)) = 'x' THEN try_cast('0x' || substr({e}, 4, length({e}) - 4) AS BIGINT) "
+    cp = (f"CASE WHEN lower(substr({e}, 3, 1)) = 'x' THEN try_cast('0x' || ltrim(substr({e}, 4, length({e}) - 4), '0') AS BIGINT) "
           f"ELSE try_cast(substr({e}, 3, length({e}) - 3) AS BIGINT) END")
     return (
         f"CASE {e} WHEN '&amp;' THEN '&' WHEN '&lt;' THEN '<' WHEN '&gt;' THEN '>' WHEN '&quot;' THEN '\"' "

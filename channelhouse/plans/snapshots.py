@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from channelhouse.functions.timestamps import elapsed_micros
 from channelhouse.operators import extract as ex
 from channelhouse.operators.latest import latest_per_key
 from channelhouse.operators.sequence import with_previous
@@ -32,7 +33,7 @@ def video_view_velocity(landing: Landing) -> DataFrame:
     s = with_previous(video_snapshots(landing.video_responses), "video_id", "fetched_at", ["video_vc"])
     s = s.filter(F.col("prev_fetched_at").isNotNull())
     gained = (F.col("video_vc") - F.col("prev_video_vc")).alias("views_gained")
-    micros = F.expr("timestampdiff(MICROSECOND, prev_fetched_at, fetched_at)")
+    micros = elapsed_micros("prev_fetched_at", "fetched_at")
     per_day = ((F.col("video_vc") - F.col("prev_video_vc")).cast("double") / (micros / F.lit(86400e6))).alias(
         "views_per_day"
     )
@@ -70,7 +71,7 @@ def channel_subscriber_growth(landing: Landing) -> DataFrame:
     s = with_previous(channel_snapshots(landing.channel_responses), "channel_id", "fetched_at",
                       ["channel_sub", "channel_vc"])
     s = s.filter(F.col("prev_fetched_at").isNotNull())
-    days = F.expr("timestampdiff(MICROSECOND, prev_fetched_at, fetched_at)") / F.lit(86400e6)
+    days = elapsed_micros("prev_fetched_at", "fetched_at") / F.lit(86400e6)
     gained = F.col("channel_sub") - F.col("prev_channel_sub")
     return s.select(
         "channel_id", "fetched_at", gained.alias("subscribers_gained"),

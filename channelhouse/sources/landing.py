@@ -2,8 +2,10 @@
 
 Each row is ``request_id, page_token, ok, fetched_at, body``.  ``parse_body``
 adds ``j``, the body parsed with the endpoint's fixed schema, and ``valid``,
-true for an ``ok`` row whose body is well-formed JSON.  A truncated body can
-be partly parsed by ``from_json``; the corrupt-record column catches it.
+true for an ``ok`` row whose body is well-formed JSON.  The parser is content with
+a well-formed beginning, so syntax is judged on the body as the only element of an
+array, where text after the body is an error.  A well-formed body with a field of
+an unexpected type is valid, and that field is NULL.
 """
 
 from __future__ import annotations
@@ -46,14 +48,21 @@ def read_landing(spark: SparkSession, paths: dict[str, str] | str) -> Landing:
 def parse_body(rows: DataFrame, endpoint: str) -> DataFrame:
     """Add ``j`` (parsed body) and ``valid`` (ok and well-formed JSON)."""
     schema = BODY_SCHEMAS[endpoint]
-    parsed = F.from_json("body", schema, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
+    strict = {
+        "allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
+        "columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE",
+    }
+    parsed = F.from_json("body", schema, strict)
+    alone = F.from_json(F.concat(F.lit('{"body":['), "body", F.lit("]}")), "body array<string>, _corrupt string", strict)
     # The parse is the output of a one-element generator.  A filter on ``j``
     # can then not be pushed beneath it, where the optimizer would inline a
     # copy of ``from_json`` for every reference and parse each body many times.
-    out = rows.select("*", F.explode(F.array(parsed)).alias("j"))
+    both = F.struct(parsed.alias("j"), alone.alias("alone"))
+    out = rows.select("*", F.explode(F.array(both)).alias("_parsed")).select(*rows.columns, "_parsed.*")
+    alone = F.col("alone")
     return out.withColumn(
         "valid",
         F.coalesce(F.col("ok"), F.lit(False))
         & F.col("j").isNotNull()
-        & F.col("j._corrupt").isNull(),
-    )
+        & F.coalesce(alone["_corrupt"].isNull() & (F.size(alone["body"]) == 1), F.lit(False)),
+    ).drop("alone")

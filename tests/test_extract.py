@@ -122,3 +122,15 @@ def test_normalize_durations(spark):
     ])
     assert collect_sorted(ex.normalize_durations(land.video_responses), "duration_text", "seconds") == [
         ("P0D", None), ("PT4M13S", 253)]
+
+
+def test_body_syntax_is_strict(spark):
+    from channelhouse.sources.landing import parse_body
+    from channelhouse.sources.schemas import LANDING_SCHEMA
+    bodies = {  # made up to be well-formed or not
+        '{"items": []}': True, '{"items":[{"id":"a","snippet":"x"}]}': True, '{"items": []} xx{': False,
+        '{"items": []}{"items"': False, "{'items': []}": False, '{"items": []}, {"items": []}': False, '{"items": [': False,
+    }
+    rows = [(str(i), None, True, None, b) for i, b in enumerate(bodies)]
+    got = parse_body(spark.createDataFrame(rows, LANDING_SCHEMA), "channel_responses").collect()
+    assert {r.body: r.valid for r in got} == bodies

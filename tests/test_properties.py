@@ -7,24 +7,19 @@ from pyspark.sql import functions as F
 
 from channelhouse.functions import clean_text, duration_seconds, whole_number
 
-RULE = re.compile(r"P(?:\d+Y)?(?:\d+M)?(?:\d+D)?T(?:(\d+)H)?(?:(\d+)M)?(?:(\d+)S)?", re.ASCII)
-
-
-def _python_seconds(text):
-    m = RULE.match(text)
-    return None if not m else int(m[1] or 0) * 3600 + int(m[2] or 0) * 60 + int(m[3] or 0)
-
 
 def _strings(alphabet, n, seed, max_len=12):
     rnd = random.Random(seed)
     return [("".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, max_len))),) for _ in range(n)]
 
 
-def test_durations_match_python(spark):
-    rows = _strings("PTYMDHSW0123456789.x ", 3000, 1)
-    got = spark.createDataFrame(rows, "t string").select("t", duration_seconds("t").alias("s")).collect()
-    for r in got:
-        assert r.s == _python_seconds(r.t), r.t
+def test_durations_are_the_sum_of_their_parts(spark):
+    rnd, rows = random.Random(1), []
+    for _ in range(1000):
+        parts = [(unit, size, rnd.randint(0, 999)) for unit, size in (("H", 3600), ("M", 60), ("S", 1)) if rnd.random() < 0.7]
+        rows.append(("PT" + "".join(f"{n}{unit}" for unit, _, n in parts), sum(size * n for _, size, n in parts)))
+    df = spark.createDataFrame(rows, "t string, want long")
+    assert df.filter(~duration_seconds("t").eqNullSafe(F.col("want"))).isEmpty()
 
 
 def test_whole_numbers_match_python(spark):

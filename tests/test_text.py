@@ -91,3 +91,13 @@ def test_repeated_texts(spark):
 def test_html_unescape_agrees_on_named_entities():
     for e, ch in NAMED.items():
         assert html.unescape(e) == ch
+
+
+def test_numeric_entities_of_any_length(spark):
+    cases = {
+        "&#000000038;": "&", "&#x0000000026;": "&", "&#38;": "&", "&#x1F600;": "\U0001F600",
+        "&#99999999999999999999;": "&#99999999999999999999;", "&#xFFFFFFFFFFFFFFFFFFFF;": "&#xFFFFFFFFFFFFFFFFFFFF;",
+        "&#0;": "&#0;", "&#x110000;": "&#x110000;",
+    }
+    df = spark.createDataFrame([(t,) for t in cases], "t string").select("t", clean_text("t").alias("c"))
+    assert {r.t: r.c for r in df.collect()} == cases
