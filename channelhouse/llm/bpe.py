@@ -37,7 +37,7 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 # str.split() takes these four for white space; Unicode does not.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 # A worker forgets its pieces beyond this many and encodes them again.
-PIECES_KEPT = 700_000
+PIECES_KEPT = 250_000
 
 
 class WordPairs:

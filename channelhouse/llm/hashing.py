@@ -17,7 +17,7 @@ import numpy as np
 
 BASE = 0x9E3779B97F4A7C15
 # Texts are joined up to this many bytes; a longer text stands alone.
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 1_000_000
 # Running sums start anew after this many bytes, at the next word.
 SPAN_BYTES = 1 << 20
 
