@@ -60,9 +60,12 @@ def audit_constraints(wh: Warehouse) -> DataFrame:
         checks += [
             (c, "int32_range", (F.col(c) < INT32_MIN) | (F.col(c) > INT32_MAX)) for c in INT32.get(table, [])
         ]
-        counts = wh.table(table).agg(*[F.count_if(cond).alias(f"c{i}") for i, (_, _, cond) in enumerate(checks)])
-        for i, (column, rule, _) in enumerate(checks):
-            parts.append(_row(table, column, rule, counts.select(F.col(f"c{i}").alias("v"))))
+        counts = F.array(*[
+            F.struct(F.lit(column).alias("column_name"), F.lit(rule).alias("rule"), F.count_if(broken).alias("violations"))
+            for column, rule, broken in checks
+        ])
+        rows = wh.table(table).agg(counts.alias("counts"))
+        parts.append(rows.select(F.lit(table).alias("table_name"), F.inline("counts")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

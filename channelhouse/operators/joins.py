@@ -22,6 +22,20 @@ CHANNEL_VIDEO_COLUMNS = [
 ]
 
 
+# The join path in SQL, as common tables that other statements select from: every
+# joined row, and each video once for each channel that reaches it.
+CHANNEL_VIDEOS_CTE = """channel_videos AS (
+  SELECT channel_id, channel_name, playlist_id, video_id, video_name, video_pubat, video_vc, video_likes,
+         video_cmntc, video_duration, video_captionsts
+  FROM channel_details
+  JOIN (SELECT channel_id, playlist_id FROM playlist_table) USING (channel_id)
+  JOIN (SELECT playlist_id, video_id FROM primary_table) USING (playlist_id)
+  JOIN video_table USING (video_id)
+)"""
+CHANNEL_VIDEO_SET_CTE = CHANNEL_VIDEOS_CTE + """,
+vs AS (SELECT DISTINCT * EXCLUDE (channel_name, playlist_id) FROM channel_videos)"""
+
+
 def joined_videos(
     wh: Warehouse,
     video_columns: Sequence[str] = ("video_name", "video_pubat", "video_vc", "video_likes",

@@ -15,21 +15,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from channelhouse.functions.timestamps import month_start
-from channelhouse.operators.joins import channel_video_set
+from channelhouse.operators.joins import CHANNEL_VIDEO_SET_CTE, channel_video_set
 from channelhouse.operators.ranking import rank_within
 from channelhouse.sources.warehouse import Warehouse
 
-# The distinct (channel, video) pairs of the join path, in SQL.
-_SET_SQL = """
-WITH vs AS (
-  SELECT DISTINCT pt.channel_id, vt.video_id, vt.video_name, vt.video_pubat, vt.video_vc, vt.video_likes,
-         vt.video_cmntc, vt.video_duration, vt.video_captionsts
-  FROM channel_details cd
-  JOIN playlist_table pt ON pt.channel_id = cd.channel_id
-  JOIN primary_table py ON py.playlist_id = pt.playlist_id
-  JOIN video_table vt ON vt.video_id = py.video_id
-)
-"""
+_SET_SQL = f"WITH {CHANNEL_VIDEO_SET_CTE}"
 
 _TRUE = "true"
 
@@ -238,6 +228,7 @@ FROM vs GROUP BY channel_id
 def upload_cube(wh: Warehouse) -> DataFrame:
     """Videos and views for every combination of channel, year and caption status.
 
+    Videos are summed to the finest combinations first; only those are cubed.
     ``grouping_id`` has bit 4 for channel, 2 for year and 1 for captions when
     that dimension is rolled up.
     """
@@ -245,10 +236,12 @@ def upload_cube(wh: Warehouse) -> DataFrame:
         "channel_id", F.year("video_pubat").alias("year"),
         (F.col("video_captionsts") == F.lit(_TRUE)).alias("captioned"), "video_vc",
     )
-    cube = facts.cube("channel_id", "year", "captioned").agg(
+    finest = facts.groupBy("channel_id", "year", "captioned").agg(
+        F.count(F.lit(1)).alias("videos"), F.sum(F.coalesce("video_vc", F.lit(0))).alias("views")
+    )
+    cube = finest.cube("channel_id", "year", "captioned").agg(
         F.grouping_id().cast("int").alias("grouping_id"),
-        F.count(F.lit(1)).alias("videos"),
-        F.sum(F.coalesce("video_vc", F.lit(0))).cast("bigint").alias("views"),
+        F.sum("videos").cast("bigint").alias("videos"), F.sum("views").cast("bigint").alias("views"),
     )
     return cube.select("channel_id", F.col("year").cast("int"), "captioned", "grouping_id", "videos", "views")
 
@@ -264,11 +257,14 @@ GROUP BY CUBE (channel_id, year, captioned)
 
 def same_name_channels(wh: Warehouse) -> DataFrame:
     """Channel names held by two or more distinct channels, with their ids."""
-    named = wh.channel_details.filter(F.col("channel_name").isNotNull()).select("channel_name", "channel_id").distinct()
-    groups = named.groupBy("channel_name").agg(
+    channels = wh.channel_details.select("channel_name", "channel_id").dropna()
+    shared = channels.groupBy("channel_name").agg(
+        F.min("channel_id").alias("least"), F.max("channel_id").alias("greatest")
+    ).filter("least != greatest")
+    groups = channels.join(shared.select("channel_name"), "channel_name", "left_semi").distinct().groupBy("channel_name").agg(
         F.count(F.lit(1)).alias("channels"), F.sort_array(F.collect_list("channel_id")).alias("channel_ids")
     )
-    return groups.filter(F.col("channels") >= 2)
+    return groups
 
 
 SAME_NAME_CHANNELS_SQL = """

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from channelhouse.functions.text import clean_text, words
 from channelhouse.functions.timestamps import month_start
 from channelhouse.operators.graph import connected_components
-from channelhouse.operators.joins import channel_video_set
+from channelhouse.operators.joins import CHANNEL_VIDEO_SET_CTE, channel_video_set
 from channelhouse.operators.sequence import sessionize
 from channelhouse.sources.warehouse import Warehouse
 
@@ -93,13 +93,8 @@ def distinct_commenters_per_channel(wh: Warehouse) -> DataFrame:
     )
 
 
-DISTINCT_COMMENTERS_PER_CHANNEL_SQL = """
-WITH vs AS (
-  SELECT DISTINCT pt.channel_id, vt.video_id FROM channel_details cd
-  JOIN playlist_table pt ON pt.channel_id = cd.channel_id
-  JOIN primary_table py ON py.playlist_id = pt.playlist_id
-  JOIN video_table vt ON vt.video_id = py.video_id
-)
+DISTINCT_COMMENTERS_PER_CHANNEL_SQL = f"""
+WITH {CHANNEL_VIDEO_SET_CTE}
 SELECT vs.channel_id, CAST(count(DISTINCT ct.comment_author) AS BIGINT) AS commenters,
        CAST(count(DISTINCT ct.comment_id) AS BIGINT) AS comments
 FROM comment_table ct JOIN vs ON vs.video_id = ct.video_id GROUP BY vs.channel_id
@@ -117,13 +112,8 @@ def top_commenters_per_channel(wh: Warehouse, k: int = 5) -> DataFrame:
     return ranked.select("channel_id", F.col("rank").cast("int"), "comment_author", "comments")
 
 
-TOP_COMMENTERS_PER_CHANNEL_SQL = """
-WITH vs AS (
-  SELECT DISTINCT pt.channel_id, vt.video_id FROM channel_details cd
-  JOIN playlist_table pt ON pt.channel_id = cd.channel_id
-  JOIN primary_table py ON py.playlist_id = pt.playlist_id
-  JOIN video_table vt ON vt.video_id = py.video_id
-), per AS (
+TOP_COMMENTERS_PER_CHANNEL_SQL = f"""
+WITH {CHANNEL_VIDEO_SET_CTE}, per AS (
   SELECT vs.channel_id, ct.comment_author, count(DISTINCT ct.comment_id) AS comments
   FROM comment_table ct JOIN vs ON vs.video_id = ct.video_id
   WHERE ct.comment_author IS NOT NULL GROUP BY 1, 2
@@ -232,11 +222,14 @@ FROM d
 """
 
 
-def approx_distinct_commenters(wh: Warehouse, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct authors per channel (standard error ``rsd``)."""
+def approx_distinct_commenters(wh: Warehouse, sketch_bits: int = 14) -> DataFrame:
+    """Distinct authors per channel from HyperLogLog sketches of ``2 ** sketch_bits`` cells.
+
+    The sketch counts small channels all but exactly; its standard error stays under 1%.
+    """
     c = _channel_comments(wh).filter(F.col("comment_author").isNotNull())
     return c.groupBy("channel_id").agg(
-        F.approx_count_distinct("comment_author", rsd).cast("double").alias("approx_commenters")
+        F.hll_sketch_estimate(F.hll_sketch_agg("comment_author", sketch_bits)).cast("double").alias("approx_commenters")
     )
 
 
@@ -339,13 +332,8 @@ FROM k GROUP BY text HAVING count(DISTINCT comment_author) >= 3
 
 # Communities as the transitive closure of "shares an author" (small inputs only:
 # the closure lists every reachable pair).
-COMMENTER_CHANNEL_COMPONENTS_SQL = """
-WITH RECURSIVE vs AS (
-  SELECT DISTINCT pt.channel_id, vt.video_id FROM channel_details cd
-  JOIN playlist_table pt ON pt.channel_id = cd.channel_id
-  JOIN primary_table py ON py.playlist_id = pt.playlist_id
-  JOIN video_table vt ON vt.video_id = py.video_id
-), aud AS (
+COMMENTER_CHANNEL_COMPONENTS_SQL = f"""
+WITH RECURSIVE {CHANNEL_VIDEO_SET_CTE}, aud AS (
   SELECT DISTINCT vs.channel_id, ct.comment_author AS author
   FROM comment_table ct JOIN vs ON vs.video_id = ct.video_id WHERE ct.comment_author IS NOT NULL
 ), links AS (

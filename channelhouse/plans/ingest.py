@@ -123,9 +123,10 @@ def _summary(spark: SparkSession, root: str, base: str | None, batch_id: str, ap
     return out
 
 
-def _write_plan(spark: SparkSession, plan: BatchPlan, root: str, base: str | None, batch_id: str) -> None:
+def write_plan(plan: BatchPlan, root: str, batch_id: str) -> None:
+    """Write all that a plan appends as one batch of the five tables."""
     write_batch(plan.accepted, root, "channel_details", batch_id)
-    channels_after = open_warehouse(spark, root, base).channel_details
+    channels_after = plan.stored.channel_details.select("channel_id").union(plan.accepted.select("channel_id"))
     write_batch(load.new_playlists(plan.playlists, plan.stored, channels_after), root, "playlist_table", batch_id)
     write_batch(plan.bridge, root, "primary_table", batch_id)
     write_batch(plan.videos, root, "video_table", batch_id)
@@ -152,7 +153,7 @@ def ingest_channels(
     stored = open_warehouse(spark, root, base, exclude_batch=batch_id)
     plan = BatchPlan(spark, landing, stored, channel_ids)
     try:
-        _write_plan(spark, plan, root, base, batch_id)
+        write_plan(plan, root, batch_id)
     finally:
         plan.release()
     mark_committed(spark, root, batch_id)
@@ -188,9 +189,12 @@ def ingest_channel_ids(
     """Load only the named channels; returns ``channel_id, status`` per requested id.
 
     Status: ``known`` (already stored), ``missing`` (no valid landed record),
-    ``incomplete`` (valid record, playlist not complete) or ``loaded``.
+    ``incomplete`` (valid record, playlist not complete) or ``loaded``.  The same
+    ``batch_id`` with other ids is another batch, so ``loaded`` channels are stored.
     """
     ids = requested_ids(spark, channel_ids).persist(StorageLevel.MEMORY_AND_DISK)
+    digest = ids.agg(F.expr("bit_xor(xxhash64(channel_id))")).first()[0] or 0
+    batch_id = f"{batch_id}-{digest & (1 << 64) - 1:016x}"
     stored = open_warehouse(spark, root, base, exclude_batch=batch_id)
     channels = ex.extract_channels(landing.channel_responses)
     assembled = ex.assemble_playlist_pages(landing.playlist_item_pages)

@@ -1,16 +1,19 @@
 """The five-table warehouse on plain Parquet.
 
 Layout under a root directory: ``<root>/<table>/batch_id=<id>/part-*.parquet``.
-Each load writes only its own ``batch_id`` partition with dynamic partition
-overwrite, so retrying a batch replaces its own output and nothing else.
+Each load writes only its own ``batch_id`` partition, so retrying a batch replaces
+its own output and nothing else, also when the retry has no rows.
 ``<root>/_commits/batch_id=<id>`` marks a batch whose five writes all
 finished.  A warehouse may also sit on a read-only *base*: a directory with one
 ``<table>.parquet`` per table, such as an export from an earlier system.  The
-tables seen by readers are the base rows plus every batch.
+tables seen by readers are the base rows plus every batch.  A stream writes all it
+has loaded as a new *version* (``epoch-<n>``) each time; readers see the newest
+committed version only.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -21,6 +24,7 @@ from pyspark.sql import types as T
 from channelhouse.sources.schemas import WAREHOUSE_SCHEMAS, WAREHOUSE_TABLES
 
 BATCH = "batch_id"
+VERSION_PREFIX = "epoch-"
 _COMMITS = "_commits"
 _COMMIT_SCHEMA = T.StructType(
     [T.StructField("committed_at", T.TimestampNTZType()), T.StructField(BATCH, T.StringType())]
@@ -47,23 +51,17 @@ class Warehouse:
 
 
 def _empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The partitioned table at ``path``, or a typed empty one when it holds no files.
-
-    A folder that exists but is empty would fix an empty partition schema on
-    the relation; a later write to the same path refreshes cached plans that
-    read it, and their partition values would no longer line up.
-    """
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The partitioned table at ``path``, or a typed empty one when there is none yet."""
     try:
-        frame = spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return _empty(spark, schema)
         raise
-    return frame if frame.inputFiles() else _empty(spark, schema)
 
 
 def read_tables(spark: SparkSession, directory: str) -> Warehouse:
@@ -84,7 +82,7 @@ def table_path(root: str, table: str) -> str:
 def read_batches(spark: SparkSession, root: str, table: str) -> DataFrame:
     """All batches of one table, with their ``batch_id`` column."""
     schema = T.StructType(WAREHOUSE_SCHEMAS[table].fields + [T.StructField(BATCH, T.StringType())])
-    return _read_or_empty(spark, table_path(root, table), schema)
+    return read_or_empty(spark, table_path(root, table), schema)
 
 
 def open_warehouse(
@@ -103,6 +101,7 @@ def open_warehouse(
     ``batch_id`` column choosing which batches to read.
     """
     tables = {}
+    current = _newest_version(spark, root) if root is not None else None
     for t in WAREHOUSE_TABLES:
         cols = WAREHOUSE_SCHEMAS[t].fieldNames()
         parts = []
@@ -111,7 +110,8 @@ def open_warehouse(
                 spark.read.schema(WAREHOUSE_SCHEMAS[t]).parquet(f"{base.rstrip('/')}/{t}.parquet")
             )
         if root is not None:
-            stored = read_batches(spark, root, t)
+            is_version = F.col(BATCH).startswith(VERSION_PREFIX)
+            stored = read_batches(spark, root, t).filter(~is_version | (F.col(BATCH) == F.lit(current).cast("string")))
             if exclude_batch is not None:
                 stored = stored.filter(F.col(BATCH) != F.lit(exclude_batch))
             if keep_batches is not None:
@@ -127,14 +127,9 @@ def open_warehouse(
 def write_batch(rows: DataFrame, root: str, table: str, batch_id: str) -> None:
     """Write ``rows`` as the ``batch_id`` partition of a table, replacing only it."""
     cols = WAREHOUSE_SCHEMAS[table].fieldNames()
-    (
-        rows.select(*cols)
-        .withColumn(BATCH, F.lit(batch_id))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH)
-        .parquet(table_path(root, table))
-    )
+    # Characters that a partition's folder name can't hold are written as %XX.
+    name = re.sub(r"(?![\w.-])[\x00-\x7F]", lambda c: f"%{ord(c[0]):02X}", batch_id)
+    rows.select(*cols).write.mode("overwrite").parquet(f"{table_path(root, table)}/{BATCH}={name}")
 
 
 def read_batch(spark: SparkSession, root: str, table: str, batch_id: str) -> DataFrame:
@@ -143,8 +138,13 @@ def read_batch(spark: SparkSession, root: str, table: str, batch_id: str) -> Dat
     return read_batches(spark, root, table).filter(F.col(BATCH) == F.lit(batch_id)).select(*cols)
 
 
+def _newest_version(spark: SparkSession, root: str) -> str | None:
+    marks = read_or_empty(spark, table_path(root, _COMMITS), _COMMIT_SCHEMA)
+    return marks.filter(F.col(BATCH).startswith(VERSION_PREFIX)).agg(F.max(BATCH)).first()[0]
+
+
 def is_committed(spark: SparkSession, root: str, batch_id: str) -> bool:
-    marks = _read_or_empty(spark, table_path(root, _COMMITS), _COMMIT_SCHEMA)
+    marks = read_or_empty(spark, table_path(root, _COMMITS), _COMMIT_SCHEMA)
     return marks.filter(F.col(BATCH) == F.lit(batch_id)).limit(1).count() > 0
 
 

@@ -9,21 +9,19 @@ layout) with their table name.  Each micro-batch
    folder; choosing the latest is associative, so this equals reducing
    everything landed so far, at a cost set by the number of keys rather than
    by the number of repeated fetches, and
-2. plans the batch ingest over the reduced landing *against the warehouse as
-   it was before the stream*, then appends, as warehouse batch
-   ``epoch-<n>``, only what earlier micro-batches have not appended: new
-   channels with their playlists and bridge rows, videos not yet stored, and
-   the comments of videos that have none from the stream yet.
-
-A channel is loaded in the first micro-batch in which it is accepted; a
-playlist whose last page is still missing is simply not complete yet, and its
-channel is accepted once the page arrives.  Video and comment responses that
-land after their channel still load.  Later re-fetches of a loaded channel,
-video or comment page add nothing.  A replayed micro-batch rewrites the same
-archive partition and finds its warehouse batch committed, so a restart from
-the checkpoint neither loses nor repeats rows: a replayed micro-batch folds
-the same rows into the same previous state and finds its warehouse batch
-committed.
+2. plans the batch ingest over the reduced landing against the warehouse as it was
+   before the stream, and writes all it gives as a new version of the stream's rows,
+   warehouse batch ``epoch-<n>``.  Readers see the newest committed version only.
+
+So the warehouse always holds what one batch ingest of everything landed so far gives:
+a playlist whose last page is missing holds its channel back, and a later response
+replaces what an earlier one gave.  Rows from before the stream never change.  A
+replayed micro-batch folds the same rows into the same previous state and writes the
+same version again, so a restart neither loses nor repeats rows.
+
+A micro-batch costs in proportion to the keys landed so far, so give a busy stream a
+long trigger interval.  Versions and states older than the last two are never read
+again and may be removed by the storage's own retention rules.
 """
 
 from __future__ import annotations
@@ -36,24 +34,20 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from channelhouse.operators import extract as ex
-from channelhouse.operators import load
 from channelhouse.operators.latest import latest_per_key
-from channelhouse.plans.ingest import BatchPlan
+from channelhouse.plans.ingest import BatchPlan, write_plan
 from channelhouse.sources.landing import Landing
 from channelhouse.sources.landing import parse_body
 from channelhouse.sources.schemas import LANDING_SCHEMA, LANDING_TABLES, WAREHOUSE_TABLES
 from channelhouse.sources.warehouse import (
+    VERSION_PREFIX,
     is_committed,
     mark_committed,
     open_warehouse,
-    read_batches,
-    write_batch,
+    read_or_empty,
 )
 from channelhouse.streaming.sources import write_epoch
 
-BATCH_PREFIX = "epoch-"
-
-
 _ARCHIVE_SCHEMA = T.StructType(
     LANDING_SCHEMA.fields + [T.StructField("source", T.StringType()), T.StructField("epoch", T.LongType())]
 )
@@ -106,23 +100,15 @@ def _untagged(rows: DataFrame) -> Landing:
 
 def fold_epoch(spark: SparkSession, batch: DataFrame, state: str, epoch: int) -> Landing:
     """Fold one micro-batch into the reduced landing of the previous epoch."""
-    earlier = spark.read.schema(_ARCHIVE_SCHEMA).parquet(state) if _has_files(spark, state) else None
+    earlier = read_or_empty(spark, state, _ARCHIVE_SCHEMA)
     rows = batch.select(*_ROW, "source")
-    if earlier is not None:
-        last = earlier.filter(F.col("epoch") < epoch).agg(F.max("epoch")).first()[0]
-        if last is not None:
-            rows = rows.unionByName(earlier.filter(F.col("epoch") == last).select(*_ROW, "source"))
+    last = earlier.filter(F.col("epoch") < epoch).agg(F.max("epoch")).first()[0]
+    if last is not None:
+        rows = rows.unionByName(earlier.filter(F.col("epoch") == last).select(*_ROW, "source"))
     write_epoch(_tagged(reduce_landing(_untagged(rows))), state, epoch)
     return _untagged(spark.read.schema(_ARCHIVE_SCHEMA).parquet(state).filter(F.col("epoch") == epoch))
 
 
-def _has_files(spark: SparkSession, path: str) -> bool:
-    try:
-        return bool(spark.read.schema(_ARCHIVE_SCHEMA).parquet(path).inputFiles())
-    except Exception:
-        return False
-
-
 def start_stream_ingest(
     spark: SparkSession,
     streams: dict[str, DataFrame],
@@ -142,7 +128,7 @@ def start_stream_ingest(
 
     def load(batch: DataFrame, epoch: int) -> None:
         reduced = fold_epoch(spark, batch, archive, epoch)
-        load_epoch(spark, reduced, root, f"{BATCH_PREFIX}{epoch:09d}", base)
+        load_epoch(spark, reduced, root, f"{VERSION_PREFIX}{epoch:09d}", base)
 
     writer = landed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(load)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -150,27 +136,13 @@ def start_stream_ingest(
 
 
 def load_epoch(spark: SparkSession, landing: Landing, root: str, batch_id: str, base: str | None) -> None:
-    """Append what the landing so far adds beyond earlier micro-batches."""
+    """Write what the landing so far gives as the stream's newest version."""
     if is_committed(spark, root, batch_id):
         return
-    from_stream = F.col("batch_id").startswith(BATCH_PREFIX)
-    before = open_warehouse(spark, root, base, keep_batches=~from_stream)
-    earlier = open_warehouse(spark, root, None,
-                             keep_batches=from_stream & (F.col("batch_id") != F.lit(batch_id)))
-    stored = open_warehouse(spark, root, base, exclude_batch=batch_id)
+    before = open_warehouse(spark, root, base, keep_batches=~F.col("batch_id").startswith(VERSION_PREFIX))
     plan = BatchPlan(spark, landing, before)
     try:
-        channels = plan.accepted.join(earlier.channel_details.select("channel_id"), "channel_id", "left_anti")
-        write_batch(channels, root, "channel_details", batch_id)
-        playlists = ex.extract_playlists(channels)
-        after = open_warehouse(spark, root, base).channel_details
-        write_batch(load.new_playlists(playlists, stored, after), root, "playlist_table", batch_id)
-        write_batch(plan.bridge.join(playlists.select("playlist_id"), "playlist_id", "left_semi"),
-                    root, "primary_table", batch_id)
-        write_batch(plan.videos.join(stored.video_table.select("video_id"), "video_id", "left_anti"),
-                    root, "video_table", batch_id)
-        done = earlier.comment_table.select("video_id").distinct()
-        write_batch(plan.comments.join(done, "video_id", "left_anti"), root, "comment_table", batch_id)
+        write_plan(plan, root, batch_id)
     finally:
         plan.release()
     mark_committed(spark, root, batch_id)
@@ -179,11 +151,10 @@ def load_epoch(spark: SparkSession, landing: Landing, root: str, batch_id: str,
 def stream_summary(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
     """Per table: rows the stream appended in all and rows in the table now."""
     after = open_warehouse(spark, root, base)
+    streamed = open_warehouse(spark, root, keep_batches=F.col("batch_id").startswith(VERSION_PREFIX))
     parts = []
     for t in WAREHOUSE_TABLES:
-        loaded = read_batches(spark, root, t).filter(F.col("batch_id").startswith(BATCH_PREFIX)).agg(
-            F.count(F.lit(1)).alias("loaded")
-        )
+        loaded = streamed.table(t).agg(F.count(F.lit(1)).alias("loaded"))
         total = after.table(t).agg(F.count(F.lit(1)).alias("total"))
         parts.append(loaded.crossJoin(total).select(F.lit(t).alias("table_name"), "loaded", "total"))
     return reduce(DataFrame.unionByName, parts)

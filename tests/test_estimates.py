@@ -11,6 +11,8 @@ from channelhouse.plans import comments as cm
 from channelhouse.plans import models
 from channelhouse.sources.warehouse import read_tables
 
+from .conftest import make_warehouse
+
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def wh(request, spark, data_dir):
@@ -27,6 +29,19 @@ def test_approx_commenters_within_five_percent(wh):
             assert est == 1
 
 
+def test_approx_commenters_of_many_small_channels(spark):
+    ids = spark.range(20_000).select(F.col("id").cast("string"))
+    empty = make_warehouse(spark)
+    one = ids.select(F.col("id").alias("channel_id"), F.col("id").alias("playlist_id"), F.col("id").alias("video_id"))
+    comments = ids.select(F.col("id").alias("video_id"), F.explode(F.sequence(F.lit(1), F.lit(10))).alias("n")).select(
+        "video_id", F.concat_ws("-", "video_id", "n").alias("comment_id"), F.concat_ws("@", "n", "video_id").alias("comment_author"))
+    wh = empty.replace(channel_details=one.withColumn("channel_name", F.lit("n")), playlist_table=one,
+                       primary_table=one, video_table=one, comment_table=comments)
+    got = cm.approx_distinct_commenters(wh)
+    assert got.count() == 20_000
+    assert got.filter("abs(approx_commenters - 10) > 0.5").count() == 0
+
+
 def test_view_percentiles_rank_tolerance(wh):
     views = {}
     for r in channel_video_set(wh, ["video_vc"]).filter(F.col("video_vc").isNotNull()).collect():

@@ -88,6 +88,25 @@ def test_named_channels(spark, root):
     assert [tuple(r) for r in again.collect()] == [("UCa", "known")]
 
 
+def test_one_batch_id_with_other_channels_loads_them(spark, root):
+    a, b = simple_batch(spark, cid="UCa"), simple_batch(spark, cid="UCb", videos=("v9",))
+    land = landing(spark, **{k: a[k] + b[k] for k in a})
+    for cid in ("UCa", "UCb", "UCb"):
+        status = ingest_channel_ids(spark, land, root, "b1", [cid])
+        assert [tuple(r) for r in status.collect()] == [(cid, "loaded")]
+    assert sorted(r.channel_id for r in open_warehouse(spark, root).channel_details.collect()) == ["UCa", "UCb"]
+
+
+def test_a_retry_without_rows_clears_its_batch(spark, root):
+    rows = spark.createDataFrame([("UC1", "UU1", "v1")], "channel_id string, playlist_id string, video_id string")
+    for batch in ("b1", "2026-01-01 10:00/é=%"):
+        write_batch(rows, root, "primary_table", batch)
+        assert open_warehouse(spark, root).primary_table.count() == 1
+        assert open_warehouse(spark, root, exclude_batch=batch).primary_table.count() == 0
+        write_batch(rows.filter("false"), root, "primary_table", batch)
+        assert open_warehouse(spark, root).primary_table.count() == 0
+
+
 def test_audit_finds_planted_violations(spark):
     wh = make_warehouse(
         spark,

@@ -12,7 +12,7 @@ from channelhouse.sources.schemas import LANDING_TABLES
 from channelhouse.sources.warehouse import open_warehouse
 from channelhouse.streaming import comment_counts as cc
 from channelhouse.streaming import trending as tr
-from channelhouse.streaming.ingest import start_stream_ingest, stream_summary
+from channelhouse.streaming.ingest import fold_epoch, start_stream_ingest, stream_summary
 from channelhouse.streaming.sources import landing_stream
 
 from .landing_rows import at, comment, comment_body, landing, page_body, simple_batch, video_body
@@ -115,6 +115,37 @@ def test_stream_ingest_loads_late_videos_and_comments(spark, tmp_path):
         assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str), t
 
 
+def test_stream_ingest_follows_a_changed_playlist(spark, tmp_path):
+    batch = simple_batch(spark, cid="UCr", videos=("v1", "v2"))
+    pages = {"first": [("UUr", None, True, at(1), page_body("UUr", "UCr", ["v1"]))],
+             "again": [("UUr", None, True, at(50), page_body("UUr", "UCr", ["v2"]))],
+             "broken": [("UUr", None, True, at(90), page_body("UUr", "UCr", ["v2"], "gone"))]}
+    root, archive, ck = str(tmp_path / "wh"), str(tmp_path / "archive"), str(tmp_path / "ck")
+    landed = {t: [] for t in LANDING_TABLES}
+    for part, rows in pages.items():
+        new = {t: batch[t] if part == "first" else [] for t in LANDING_TABLES} | {"playlist_item_pages": rows}
+        for t in LANDING_TABLES:
+            landed[t] = landed[t] + new[t]
+            land_file(tmp_path / "landing" / t, f"{part}.parquet", new[t])
+        streams = {t: landing_stream(spark, str(tmp_path / "landing" / t)) for t in LANDING_TABLES}
+        start_stream_ingest(spark, streams, root, archive, ck, available_now=True).awaitTermination()
+        at_once = str(tmp_path / part)
+        ingest_channels(spark, landing(spark, **landed), at_once, "b1")
+        for t in ("channel_details", "playlist_table", "primary_table", "video_table", "comment_table"):
+            a, b = open_warehouse(spark, root).table(t), open_warehouse(spark, at_once).table(t)
+            assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str), (part, t)
+        assert open_warehouse(spark, root).video_table.count() == (0 if part == "broken" else 1)
+
+
+def test_unreadable_state_stops_the_stream(spark, tmp_path):
+    state = tmp_path / "state"
+    (state / "epoch=0").mkdir(parents=True)
+    (state / "epoch=0" / "part-0.parquet").write_text("not Parquet; made up for the test")
+    batch = landing(spark, **simple_batch(spark)).channel_responses.withColumn("source", F.lit("channel_responses"))
+    with pytest.raises(Exception, match="part-0.parquet"):
+        fold_epoch(spark, batch, str(state), 1).channel_responses.collect()
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_reduced_landing_extracts_the_same(spark, data_dir, folder):
     import os
