@@ -4,13 +4,20 @@ A document is the set of its word shingles.  Sets that are equal are joined firs
 For the others, independent trees branch the documents by chosen minwise tokens: a
 node's documents agree on every token chosen so far, and a node goes on branching
 until it has at most ``NODE_DOCUMENTS`` documents.  Small nodes are compared
-exhaustively, by the share of equal tokens in their signatures.  Documents that
-still stand together when the chosen tokens run out are nearly equal and are
-compared with one of them, another in each tree.  At every level, a large node's
-documents are also compared in handfuls, so that a document on the edge of a very
-large group meets some of the group before they part.  A pair of the least similarity
-that counts is missed by one tree with probability 0.15-0.2 for each level, so
-``TREES`` trees together miss next to nothing.
+exhaustively, by the share of equal tokens in their signatures.  The first ``LEVELS``
+tokens are chosen one by one.  In their nodes, a large node's documents are also
+compared in handfuls, so that a document on the edge of a very large group meets some
+of the group before they part, and what is left in large nodes is compared with one
+document of the node, another in each tree.  These documents then branch on by all
+other tokens of their signatures.  A pair of the least similarity that counts is missed
+by one tree with probability 0.15-0.2 for each level, so ``TREES`` trees together miss
+next to nothing among documents that part early.
+
+In a large family that shares most of its text, nodes stay large for many levels and
+few pairs last that long.  Two of its documents that are closer to each other than to
+the family have text in common that the family lacks.  So documents of large nodes are
+also compared with all that share a shingle with them which at most ``NODE_DOCUMENTS``
+of these documents hold; this reads whole sets and leaves nothing to chance.
 
 Every link is confirmed on the full sets.  As documents that are linked already
 need no second link, each document's best partner in each node is confirmed
@@ -33,7 +40,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from channelhouse.llm.hashing import SPACED, blocks, hash_words, mix
+from channelhouse.llm.hashing import BASE, SPACED, blocks, hash_words, mix
 from channelhouse.operators.graph import connected_components
 
 SHINGLE_WORDS = 5
@@ -41,6 +48,8 @@ PERCENT = 80
 TOKENS = 64
 TREES = 16
 LEVELS = 8
+# Documents in nodes that are large after this many tokens belong to a large family.
+FAMILY_LEVELS = 4
 NODE_DOCUMENTS = 64
 HANDFUL = 8
 # Signatures may fall short of the true similarity by this many percent.
@@ -125,8 +134,77 @@ def _compare_nodes(least: float):
     return compare
 
 
-def candidate_pairs(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs that some tree brings together: (a, b, best), a < b, from (doc_id, tokens)."""
+def _near_in_nodes(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b, best) of documents in one node, from members (node, doc_id)."""
+    # The window keeps each node whole and in order; a plain repartition may be planned away.
+    in_node = Window.partitionBy("node").orderBy("doc_id")
+    return (
+        members.join(sets, "doc_id").select("node", "doc_id", "tokens", F.row_number().over(in_node).alias("place"))
+        .mapInPandas(_compare_nodes((percent - SLACK) / 100), "a long, b long, best boolean")
+        .checkpoint()
+    )
+
+
+def _with_one(nodes: DataFrame) -> DataFrame:
+    """Each document of a node with one of them."""
+    one = nodes.groupBy("node").agg(F.min_by("doc_id", F.xxhash64("node", "doc_id")).alias("one"))
+    return nodes.join(one, "node").filter("doc_id != one").select(
+        F.least("doc_id", "one").alias("a"), F.greatest("doc_id", "one").alias("b"), F.lit(True).alias("best")
+    )
+
+
+def _further_nodes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The nodes of each document at all levels from ``LEVELS`` on."""
+    for batch in batches:
+        for at in range(0, len(batch), 2_000):
+            rows = batch.iloc[at : at + 2_000]
+            tokens = np.frombuffer(b"".join(rows["tokens"]), np.uint16).reshape(-1, TOKENS).astype(np.uint64)
+            tree, node, each = rows["tree"].to_numpy(), rows["node"].to_numpy().view(np.uint64), np.arange(len(rows))
+            for level in range(LEVELS, TOKENS):
+                place = (tree * (TOKENS // TREES) + level * 7) % TOKENS
+                above, node = node, mix(node * np.uint64(BASE) + tokens[each, place] + np.uint64(1))
+                yield pd.DataFrame({
+                    "doc_id": rows["doc_id"].to_numpy(), "level": level, "above": above.view(np.int64), "node": node.view(np.int64),
+                })
+
+
+def _branch_to_the_end(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs in the small nodes below large ones (doc_id, tree, node), by all tokens that are left."""
+    below = nodes.join(sets, "doc_id").mapInPandas(_further_nodes, "doc_id long, level int, above long, node long").checkpoint()
+    sizes = below.groupBy("node").agg(F.count("*").alias("size"), F.first("above").alias("above"), F.first("level").alias("level"))
+    sizes = sizes.filter("size > 1").checkpoint()
+    large = sizes.filter(F.col("size") > NODE_DOCUMENTS)
+    small = sizes.filter(F.col("size") <= NODE_DOCUMENTS)
+    # Only the highest small node on each path: those below it hold the same pairs.
+    top = small.filter(F.col("level") == LEVELS).select("node").union(
+        small.join(large.select(F.col("node").alias("above")), "above", "left_semi").select("node")
+    )
+    equal = large.filter(F.col("level") == TOKENS - 1).select("node")
+    members = below.select("node", "doc_id")
+    return _near_in_nodes(members.join(top, "node"), sets, percent).union(_with_one(members.join(equal, "node")))
+
+
+def _pairs_with_rare_shingles(family: DataFrame, sets: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Pairs of the family's documents that share a shingle which few of them hold."""
+
+    def shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            ids = batch["doc_id"].to_numpy()
+            for begin, texts in blocks(batch["text"].tolist()):
+                own = shingle_sets(texts, size)
+                held = np.repeat(ids[begin : begin + len(texts)], [len(s) for s in own])
+                yield pd.DataFrame({"node": np.concatenate(own).view(np.int64), "doc_id": held})
+
+    held = docs.dropna().join(family, "doc_id").select("doc_id", "text").mapInPandas(shingles, "node long, doc_id long")
+    held = held.distinct().checkpoint()
+    rare = held.groupBy("node").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("doc_id")).alias("members"))
+    # Shingles in a row are often held by the same documents, which need one comparison.
+    rare = rare.filter(F.col("size").between(2, NODE_DOCUMENTS)).groupBy("members").agg(F.min("node").alias("node"))
+    return _near_in_nodes(held.join(rare.select("node"), "node"), sets, percent)
+
+
+def candidate_pairs(sets: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Pairs that may be similar: (a, b, best), a < b, from (doc_id, tokens) and (doc_id, text)."""
     pairs = None
     nodes = sets.select("doc_id", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("node"))
     nodes = nodes.withColumn("node", F.col("node").cast("long"))
@@ -143,24 +221,15 @@ def candidate_pairs(sets: DataFrame, percent: int) -> DataFrame:
         # A large node is dealt into handfuls for a first comparison, then branches on.
         handful = F.xxhash64("node", F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("size") / HANDFUL)))
         at = F.when(F.col("size") <= NODE_DOCUMENTS, F.col("node")).otherwise(handful)
-        small = shared.select(at.alias("node"), "doc_id").join(sets, "doc_id")
-        # The window keeps each node whole and in order; a plain repartition may be planned away.
-        in_node = Window.partitionBy("node").orderBy("doc_id")
-        here = (
-            small.select("node", "doc_id", "tokens", F.row_number().over(in_node).alias("place"))
-            .mapInPandas(_compare_nodes((percent - SLACK) / 100), "a long, b long, best boolean")
-            .checkpoint()
-        )
+        here = _near_in_nodes(shared.select(at.alias("node"), "doc_id"), sets, percent)
         pairs = here if pairs is None else pairs.union(here)
         nodes = shared.filter(F.col("size") > NODE_DOCUMENTS).select("doc_id", "tree", "node").checkpoint()
         if nodes.isEmpty():
             break
+        if level == FAMILY_LEVELS - 1:
+            pairs = pairs.union(_pairs_with_rare_shingles(nodes.select("doc_id").distinct(), sets, docs, size, percent))
     else:
-        one = nodes.groupBy("node").agg(F.min_by("doc_id", F.xxhash64("node", "doc_id")).alias("one"))
-        stars = nodes.join(one, "node").filter("doc_id != one")
-        pairs = pairs.union(stars.select(
-            F.least("doc_id", "one").alias("a"), F.greatest("doc_id", "one").alias("b"), F.lit(True).alias("best")
-        ))
+        pairs = pairs.union(_with_one(nodes)).union(_branch_to_the_end(nodes, sets, percent))
     return pairs.filter("a != b").groupBy("a", "b").agg(F.max("best").alias("best"))
 
 
@@ -195,7 +264,7 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = P
     known = described.dropna()
     same = known.groupBy("set_key").agg(F.min("doc_id").alias("first"), F.first("tokens").alias("tokens"))
     sets = same.select(F.col("first").alias("doc_id"), "tokens").dropDuplicates(["doc_id"]).checkpoint()
-    pairs = candidate_pairs(sets, percent).checkpoint()
+    pairs = candidate_pairs(sets, docs, size, percent).checkpoint()
 
     ends = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     texts = docs.dropna().join(ends, "doc_id").checkpoint()

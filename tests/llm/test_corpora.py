@@ -58,6 +58,27 @@ def test_near_duplicates(spark):
     assert [(r.n_shingles, r.component_id, r.kept) for r in got] == [(len(s), c, c == i) for i, (s, c) in enumerate(zip(sets, label))]
 
 
+def test_close_pairs_in_a_large_family(spark):
+    """Documents about 0.78 alike, and among them pairs that are 0.86 alike."""
+    rnd = random.Random(8)
+    base = [f"w{i}" for i in range(400)]
+
+    def changed(words, n):
+        words = list(words)
+        for at in rnd.sample(range(0, 400, 4), n):
+            words[at] = f"x{rnd.getrandbits(40)}"
+        return words
+
+    rows = [changed(base, 8) for _ in range(2800)]
+    for _ in range(100):
+        both = changed(base, 3)
+        rows += [changed(both, 5), changed(both, 5)]
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(rows)], "doc_id long, text string")
+    sets = near_duplicates.with_sets(docs, 3).select("doc_id", "tokens").checkpoint()
+    pairs = near_duplicates.candidate_pairs(sets, docs, 3, 85).filter("a >= 2800 AND b = a + 1 AND a % 2 = 0")
+    assert pairs.count() == 100
+
+
 def test_nearest_codes(spark):
     rnd = random.Random(7)
     codes = [rnd.getrandbits(64) - 2**63 for _ in range(150)]
