@@ -99,13 +99,39 @@ def with_credentials(docs: DataFrame, column: str = "text") -> DataFrame:
     return joined.withColumn("linked", F.coalesce("linked", F.array().cast(SPANS))).drop("part_of", "weak")
 
 
+def _cut_out(text: Column, spans: Column) -> Column:
+    """The text with ``[removed]`` for each span; names of assigned values stay."""
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("pieces"))
+
+    def step(so_far: Column, span: Column) -> Column:
+        name = F.regexp_extract(text.substr(span["start"] + 1, span["end"] - span["start"]), ASSIGNMENT, 1)
+        mark = F.when(span["kind"] == KINDS.index("assign"), F.concat(name, F.lit("=[removed]"))).otherwise("[removed]")
+        before = text.substr(so_far["at"] + 1, span["start"] - so_far["at"])
+        # A span that begins inside the one before only makes it longer.
+        pieces = F.when(span["start"] >= so_far["at"], F.concat(so_far["pieces"], F.array(before, mark)))
+        return F.struct(
+            F.greatest(so_far["at"], span["end"]).alias("at"), pieces.otherwise(so_far["pieces"]).alias("pieces")
+        )
+
+    def joined(done: Column) -> Column:
+        return F.concat(F.array_join(done["pieces"], ""), text.substr(done["at"] + 1, F.length(text)))
+
+    return F.aggregate(F.array_sort(spans), start, step, joined)
+
+
 def redact(docs: DataFrame, column: str = "text") -> DataFrame:
-    """All documents; telling parts and nothing else replaced by ``[removed]``."""
+    """All documents; telling parts, and weak parts that others confirm, replaced by ``[removed]``."""
+    part_of = F.concat_ws(":", F.col("doc_id").cast("string"), F.xxhash64(column), F.length(column))
+    found = find_parts(docs.select("doc_id", column).withColumn("part_of", part_of), column)
+    found = found.select("part_of", "telling", "weak").filter("size(telling) > 0 AND size(weak) > 0").distinct().checkpoint()
+    linked = found.join(link_parts(found), "part_of").select("part_of", F.concat("telling", "linked").alias("spans"))
     text = F.col(column)
     value = F.regexp_replace(text, ASSIGNMENT.replace("]+)", "]{12,})"), "$1=[removed]")
     for pattern in (ACCESS_ID, HEXADECIMAL):
         value = F.regexp_replace(value, pattern, "[removed]")
-    return docs.withColumn(column, value)
+    value = F.when(F.col("spans").isNull(), value).otherwise(_cut_out(text, F.col("spans")))
+    joined = docs.withColumn("part_of", part_of).join(linked, "part_of", "left")
+    return joined.withColumn(column, value).select(*docs.columns)
 
 
 def listed(spans: Column) -> Column:

@@ -114,5 +114,20 @@ def test_credentials_and_their_links(spark):
     assert access not in credentials.redact(docs).filter("doc_id = 1").first().text
 
 
+def test_redaction_cuts_linked_parts(spark):
+    # All keys, passwords and hosts here are made up for the test.
+    access, key = "AKIA" + "Q7" * 8, "aB3/" * 10
+    rows = [
+        (f"é {access} with {key}, end", "é [removed] with [removed], end"),
+        (f"{key} alone", f"{key} alone"),
+        (f"Secret: {'z9' * 7} at 10.1.2.3", "Secret=[removed] at [removed]"),
+        (f"token=ab-{key} {access}", "token=[removed] [removed]"),
+        (f"token={'k' * 12}!", "token=[removed]!"), (None, None), ("", ""),
+    ]
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(rows)] * 2, "doc_id long, text string")
+    got = credentials.redact(docs).orderBy("doc_id").collect()
+    assert [r.text for r in got] == [want for _, want in rows for _ in range(2)]
+
+
 def test_digests_are_of_little_endian_ids():
     assert hashlib.sha256(bpe.little_endian(bpe.array("I", [1, 258]))).digest() == hashlib.sha256(b"\1\0\0\0\2\1\0\0").digest()
