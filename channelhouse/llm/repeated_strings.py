@@ -82,7 +82,7 @@ def sampled(texts: list[bytes]) -> pd.DataFrame:
 
     around = np.pad(least, width - 1)
     at = np.flatnonzero(_extreme(np.maximum, around, width) == seeds)
-    again = at[:-1][(seeds[at[1:]] == seeds[at[:-1]]) & (np.diff(at) < width)]
+    again = at[:-1][(seeds[at[1:]] == seeds[at[:-1]]) & (np.diff(at) <= width)]
     start = np.minimum(again, ends[np.searchsorted(ends, again, "right")] - LENGTH)
     twice[np.searchsorted(first, start, "right") - 1] = True
 

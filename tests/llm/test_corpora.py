@@ -31,6 +31,14 @@ def test_repeated_strings(spark, monkeypatch):
         assert [bytes(r.kept) for r in left] == want
 
 
+def test_strings_that_repeat_at_a_fixed_distance(spark):
+    rnd = random.Random(4)
+    periods = range(repeated_strings.LENGTH - repeated_strings.SEED - 1, repeated_strings.LENGTH - repeated_strings.SEED + 4)
+    rows = [(n, "".join(rnd.choice("abcdefgh") for _ in range(n)) * 4) for n in periods]
+    left = repeated_strings.without_repeats(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: bytes(r.kept) for r in left.collect()} == dict.fromkeys(periods, b"")
+
+
 def test_near_duplicates(spark):
     rnd = random.Random(6)
     words = [f"w{i}" for i in range(3000)]
