@@ -2,6 +2,8 @@
 
 Two bag-of-n-grams models are set against each other: one of target text (good
 and not toxic) and one of raw text, itself in two parts, low quality and toxic.
+For n-grams that labelled text does not decide, both parts take the corpus as a whole,
+so junk of kinds that no label names counts as raw text too.
 The n-grams are hashed words, runs of signs, and two marks, for words in capitals
 and words said twice in a row.  A document's weight is the log ratio of its
 probability under the target model and under the likelier raw part, plus the log
@@ -14,8 +16,9 @@ A few copied texts can make any word look typical of a class.  An n-gram counts
 only if it occurs beside many different words, and much more often in one class
 than in the other; the other n-grams have ratio 0.
 
-The models are fitted on at most ``TRAINING_DOCUMENTS`` labelled documents, taken
-by a hash of their ids; labels with a NULL are not used.  Texts that are NULL,
+The corpus model counts every document.  The others are fitted on at most
+``TRAINING_DOCUMENTS`` labelled documents, taken by a hash of their ids; labels with a
+NULL are not used.  Texts that are NULL,
 empty or without n-grams have the prior weight and are kept.  Repeated rows get
 the same answer each.  Without labels every n-gram has ratio 0 and all documents
 are kept.
@@ -36,7 +39,9 @@ TRAINING_DOCUMENTS = 20_000
 BUCKETS = 1 << 18
 PRIOR = 4.0
 SHARPNESS = 20.0
-TARGET, LOW_QUALITY, TOXIC = range(3)
+TARGET, LOW_QUALITY, TOXIC, CORPUS = range(4)
+# Words beside an n-gram of the corpus are told apart by this many 64-bit masks.
+MASKS = 8
 SIGNS = WordBytes([*range(0x21), *range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x7F, 0x100)])
 SAID_TWICE, IN_CAPITALS = 7, 8
 
@@ -71,6 +76,31 @@ def _ngram_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 yield counts.rename("n").reset_index().assign(part=int(part))[["part", "bucket", "beside", "n"]]
 
 
+def _corpus_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Counts of all n-grams of a task, and a bit for each hash of a word beside them."""
+    seen, bits = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS * MASKS, np.uint64)
+    for batch in batches:
+        for _, texts in blocks(batch["text"].tolist()):
+            bucket, _, beside = ngrams(texts)
+            seen += np.bincount(bucket, minlength=BUCKETS)
+            spots = np.unique(bucket * (MASKS * 64) + (beside % np.uint64(MASKS * 64)).astype(np.int64))
+            np.bitwise_or.at(bits, spots // 64, np.uint64(1) << (spots % 64).astype(np.uint64))
+    masks, found = bits.view(np.int64).reshape(BUCKETS, MASKS), np.flatnonzero(seen)
+    for at in range(0, len(found), 10_000):
+        some = found[at : at + 10_000]
+        yield pd.DataFrame({"bucket": some, "n": seen[some], **{f"mask_{k}": masks[some, k] for k in range(MASKS)}})
+
+
+def count_corpus(docs: DataFrame) -> DataFrame:
+    """(bucket, seen, beside) of every n-gram of the corpus; ``beside`` is estimated from the bits set."""
+    masks = [f"mask_{k}" for k in range(MASKS)]
+    counts = docs.select("text").mapInPandas(_corpus_rows, ", ".join(["bucket int", "n long", *(f"{m} long" for m in masks)]))
+    whole = counts.groupBy("bucket").agg(F.sum("n").alias("seen"), *[F.bit_or(m).alias(m) for m in masks])
+    free = F.lit(MASKS * 64) - sum((F.bit_count(m) for m in masks), F.lit(0))
+    beside = F.log(F.lit(MASKS * 64.0) / F.greatest(free, F.lit(1))) * (MASKS * 64)
+    return whole.select("bucket", F.col("seen").alias(f"seen_{CORPUS}"), beside.alias(f"beside_{CORPUS}"))
+
+
 def fit_log_ratios(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS) -> np.ndarray:
     """Log ratio of each n-gram under target text and under each raw part (BUCKETS x 2)."""
     part = F.when(F.col("toxic") == 1, TOXIC).when(F.col("quality") == 1, TARGET).otherwise(LOW_QUALITY)
@@ -87,13 +117,16 @@ def fit_log_ratios(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOC
         F.coalesce(value(F.when(F.col("part") == p, F.col("n"))), F.lit(0)).alias(f"{name}_{p}")
         for p in (TARGET, LOW_QUALITY, TOXIC) for name, value in (("seen", F.sum), ("beside", F.count))
     ]
-    by_bucket = counts.groupBy("bucket").agg(*columns).checkpoint()
-    total = by_bucket.agg(*[F.sum(f"seen_{p}") for p in (TARGET, LOW_QUALITY, TOXIC)]).first()
+    by_bucket = counts.groupBy("bucket").agg(*columns).join(count_corpus(docs), "bucket", "full").fillna(0).checkpoint()
+    total = by_bucket.agg(*[F.sum(f"seen_{p}") for p in (TARGET, LOW_QUALITY, TOXIC, CORPUS)]).first()
     ratios = np.zeros((BUCKETS, 2), np.float32)
     if total[TARGET]:
-        telling = [_ratio(raw, total) for raw in (LOW_QUALITY, TOXIC)]
-        found = by_bucket.select("bucket", telling[0].alias("low"), telling[1].alias("toxic")).filter("low != 0 OR toxic != 0")
-        for row in found.toLocalIterator():
+        low, toxic, corpus = (_ratio(raw, total) for raw in (LOW_QUALITY, TOXIC, CORPUS))
+        undecided = (low == 0) & (toxic == 0)
+        found = by_bucket.select("bucket", *[
+            F.when(undecided, corpus).otherwise(part).alias(name) for name, part in (("low", low), ("toxic", toxic))
+        ])
+        for row in found.filter("low != 0 OR toxic != 0").toLocalIterator():
             ratios[row.bucket] = row.low, row.toxic
     return ratios
 

@@ -72,6 +72,20 @@ def test_quality_keeps_good_and_drops_bad_documents(spark, data_dir):
     assert importance.keep_quality(table(spark, ODD), labels.limit(0)).count() == len(ODD)
 
 
+def test_quality_drops_common_junk_of_an_unlabelled_kind(spark):
+    rnd = random.Random(9)
+
+    def made_up(letter):
+        return " ".join(f"{letter}{rnd.choice('abcdefghij')}{rnd.choice('abcdefghij')}" for _ in range(80))
+
+    kinds = ["g"] * 400 + ["l"] * 60 + ["j"] * 150  # good, low quality, and junk without labels
+    docs = spark.createDataFrame([(i, made_up(k)) for i, k in enumerate(kinds)], "doc_id long, text string")
+    labels = [(i, int(k == "g"), 0) for i, k in enumerate(kinds) if k != "j" and i % 2]
+    labels = spark.createDataFrame(labels, "doc_id long, quality int, toxic int")
+    kept = {r.doc_id for r in importance.keep_quality(docs, labels).collect()}
+    assert kept == set(range(400))
+
+
 def test_kth_largest(spark):
     values = [1.5, 1.5, -3.0, 1e9, 0.0, 7.25] * 3
     df = spark.createDataFrame([(v,) for v in values], "v double")
