@@ -27,12 +27,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from channelhouse.llm.terms import count_terms, text_blocks
+
 BETWEEN_TERMS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 MIN_DOCUMENTS = 10
 TOP_TERMS = 10
 SCALE_STEPS = 3  # shares are in units of 1000 ** -3
-# Texts split at a time, rows of counts that a task holds, and counts in a shard's table.
-BLOCK_BYTES = 4_000_000
+# Rows of counts that a task holds, and counts in a shard's table.
 HELD_ROWS = 400_000
 SHARD_CELLS = 1_000_000
 
@@ -42,16 +43,6 @@ DIVERGED = pa.schema([("lang", pa.string()), ("source", pa.string()), ("part", p
                       ("item", pa.string()), ("value", pa.int64())])
 
 
-def _blocks(batch: pa.RecordBatch) -> Iterator[pa.Table]:
-    """The batch in runs of rows with about ``BLOCK_BYTES`` of text."""
-    table = pa.table({name: pc.fill_null(batch.column(name), "") for name in ("lang", "source", "text")})
-    block = np.cumsum(pc.binary_length(table["text"]).to_numpy(), dtype=np.int64) // BLOCK_BYTES
-    edges = [0, *(np.flatnonzero(np.diff(block)) + 1), len(block)]
-    for first, end in zip(edges, edges[1:]):
-        if end > first:
-            yield table.slice(first, end - first).combine_chunks()
-
-
 def _count(texts: pa.Table) -> pa.Table:
     """Occurrences and documents for each language, source and term, and a row with the
     term '' for each language and source."""
@@ -59,21 +50,16 @@ def _count(texts: pa.Table) -> pa.Table:
     seen = groups.append_column("term", pa.repeat("", len(groups)))
     for name in ("n", "docs"):
         seen = seen.append_column(name, pa.repeat(pa.scalar(0, pa.int64()), len(groups)))
-    split = pc.split_pattern_regex(pc.ascii_lower(texts["text"].chunk(0)), BETWEEN_TERMS)
-    coded = pc.list_flatten(split).dictionary_encode()
-    pairs = pa.table({"doc": pc.list_parent_indices(split), "term": coded.indices})
-    by_doc = pairs.group_by(["doc", "term"]).aggregate([([], "count_all")])
+    by_doc, dictionary = count_terms(texts["text"].chunk(0), BETWEEN_TERMS)
     owner = {name: texts[name].chunk(0).dictionary_encode() for name in ("lang", "source")}
     counts = pa.table({
         **{name: codes.indices.take(by_doc["doc"]) for name, codes in owner.items()},
-        "term": by_doc["term"], "n": by_doc["count_all"],
+        "term": by_doc["term"], "n": by_doc["n"],
     }).group_by(["lang", "source", "term"]).aggregate([("n", "sum"), ([], "count_all")])
     named = pa.table({
         **{name: codes.dictionary.take(counts[name]) for name, codes in owner.items()},
-        "term": coded.dictionary.take(counts["term"]), "n": counts["n_sum"], "docs": counts["count_all"],
+        "term": dictionary.take(counts["term"]), "n": counts["n_sum"], "docs": counts["count_all"],
     })
-    # Splitting leaves an empty piece where a text begins or ends between terms.
-    named = named.filter(pc.not_equal(named["term"], ""))
     return pa.concat_tables([seen.select(COUNTED.names).cast(COUNTED), named.cast(COUNTED)])
 
 
@@ -86,7 +72,8 @@ def _merged(tables: list[pa.Table]) -> pa.Table:
 def _partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held: list[pa.Table] = []
     for batch in batches:
-        for block in _blocks(batch):
+        table = pa.table({name: pc.fill_null(batch.column(name), "") for name in ("lang", "source", "text")})
+        for block in text_blocks(table):
             held.append(_count(block))
             if sum(map(len, held)) > HELD_ROWS:
                 held = [_merged(held)]

@@ -39,7 +39,6 @@ def test_counts_are_merged_within_a_task(spark, monkeypatch):
     batches = [b for b in docs.toArrow().to_batches(max_chunksize=7)]
     for held in (1, 30, 10_000):
         monkeypatch.setattr(sd, "HELD_ROWS", held)
-        monkeypatch.setattr(sd, "BLOCK_BYTES", held)
         parts = [sd.pa.Table.from_batches([b]) for b in sd._partial_counts(iter(batches))]
         sums = {(r["lang"], r["source"], r["term"]): r["n"] for r in sd._merged(parts).to_pylist()}
         assert {(lang, term, *((s, sums[lang, s, term]) for s, _ in found)) for lang, term, *found in want} == want
