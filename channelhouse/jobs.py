@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from channelhouse.operators import extract as ex
 from channelhouse.plans import channel_stats, comments, quality, reports, snapshots
+from channelhouse.session import write_and_read
 from channelhouse.sources.landing import read_landing
 from channelhouse.sources.warehouse import read_tables
 
@@ -108,7 +109,7 @@ def normalize_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def landing_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the rejected landed rows to a quarantine table and read it back."""
     rejects = ex.landing_rejects(read_landing(spark, tables_dir))
-    return _write_and_read(spark, rejects, "landing_rejects")
+    return write_and_read(rejects, "landing_rejects")
 
 
 # ---------------------------------------------------------------- loading
@@ -330,31 +331,24 @@ def subscriber_milestones(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snapshots.subscriber_milestones(read_landing(spark, tables_dir))
 
 
-def _write_and_read(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Write a rewritten table to a new folder and return what was written."""
-    out = _fresh_root(spark, name)
-    df.write.parquet(out)
-    return spark.read.schema(df.schema).parquet(out)
-
-
 def video_stats_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the history table and read it back."""
     history = snapshots.video_stats_history(read_landing(spark, tables_dir))
-    return _write_and_read(spark, history, "video_stats_history")
+    return write_and_read(history, "video_stats_history")
 
 
 def upsert_video_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rewrite video_table with the latest landed counters and new videos."""
     merged = snapshots.merge_video_stats(read_tables(spark, tables_dir).video_table,
                                          read_landing(spark, tables_dir).video_responses)
-    return _write_and_read(spark, merged, "video_table")
+    return write_and_read(merged, "video_table")
 
 
 def upsert_channel_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rewrite channel_details with the latest landed names and counters."""
     merged = snapshots.merge_channel_stats(read_tables(spark, tables_dir).channel_details,
                                            read_landing(spark, tables_dir).channel_responses)
-    return _write_and_read(spark, merged, "channel_details")
+    return write_and_read(merged, "channel_details")
 
 
 # -------------------------------------------------------------- streaming

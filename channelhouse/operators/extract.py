@@ -15,6 +15,7 @@ from channelhouse.functions.durations import duration_seconds
 from channelhouse.functions.numbers import whole_number
 from channelhouse.functions.timestamps import utc_timestamp
 from channelhouse.operators.latest import latest_per_key
+from channelhouse.session import write_and_read
 from channelhouse.sources.landing import parse_body
 
 CHANNEL_COLUMNS = [
@@ -82,10 +83,8 @@ def extract_channels(channel_responses: DataFrame) -> DataFrame:
     recs = channel_records(channel_responses).filter(
         F.col("valid") & F.col("found") & F.col("complete") & F.col("numeric")
     )
-    return latest_per_key(
-        recs, ["channel_id"], ["fetched_at", "body"],
-        [c for c in CHANNEL_COLUMNS if c != "channel_id"],
-    ).select(*CHANNEL_COLUMNS)
+    values = [c for c in CHANNEL_COLUMNS if c != "channel_id"]
+    return latest_per_key(recs, ["channel_id"], values).select(*CHANNEL_COLUMNS)
 
 
 def extract_playlists(channels: DataFrame) -> DataFrame:
@@ -107,9 +106,8 @@ def usable_pages(playlist_item_pages: DataFrame) -> DataFrame:
         "request_id", "page_token", "fetched_at", "body",
         F.col("j.nextPageToken").alias("next_token"), F.col("j.items").alias("items"),
     )
-    return latest_per_key(
-        p, ["request_id", "page_token"], ["fetched_at", "body"], ["next_token", "items"]
-    )
+    # Stored, since completeness and items are both read from it, each more than once.
+    return write_and_read(latest_per_key(p, ["request_id", "page_token"], ["next_token", "items"]), "usable-pages")
 
 
 def assemble_playlist_pages(playlist_item_pages: DataFrame, pages: DataFrame | None = None) -> DataFrame:
@@ -229,12 +227,9 @@ def extract_videos(video_responses: DataFrame, listed: DataFrame | None = None)
     responses for other videos are ignored.  ``None`` keeps every video.
     """
     snaps = video_snapshots(video_responses)
-    # Latest first, then the listed filter: the filter is on the key, so the
-    # order does not change the result, and the aggregate's map-side step
-    # shrinks a video fetched all the time before anything is shuffled.
-    latest = latest_per_key(
-        snaps, ["video_id"], ["fetched_at", "body"], [c for c in VIDEO_COLUMNS if c != "video_id"]
-    ).select(*VIDEO_COLUMNS)
+    # Latest first, then the listed filter: the filter is on the key, so the order does
+    # not change the result, and few rows are left of a video fetched all the time.
+    latest = latest_per_key(snaps, ["video_id"], [c for c in VIDEO_COLUMNS if c != "video_id"]).select(*VIDEO_COLUMNS)
     if listed is not None:
         latest = latest.join(listed.select("video_id"), "video_id", "left_semi")
     return latest
@@ -265,7 +260,7 @@ def first_comment_pages(comment_thread_pages: DataFrame, listed: DataFrame | Non
         F.col("valid") & F.col("page_token").isNull()
     )
     p = p.select("request_id", "fetched_at", "body", F.col("j.items").alias("items"))
-    latest = latest_per_key(p, ["request_id"], ["fetched_at", "body"], ["items"])
+    latest = latest_per_key(p, ["request_id"], ["items"])
     if listed is not None:
         ids = listed.select(F.col("video_id").alias("request_id"))
         latest = latest.join(ids, "request_id", "left_semi")

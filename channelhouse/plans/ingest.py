@@ -80,7 +80,7 @@ class BatchPlan:
         self.spark = spark
         self._cached: list[DataFrame] = []
         self.channels = self._keep(ex.extract_channels(landing.channel_responses))
-        self.pages = self._keep(ex.usable_pages(landing.playlist_item_pages))
+        self.pages = ex.usable_pages(landing.playlist_item_pages)
         self.assembled = self._keep(ex.assemble_playlist_pages(landing.playlist_item_pages, self.pages))
         complete = self.assembled.filter("complete").select(F.col("playlist_id").alias("channel_plid"))
         accepted = load.new_channels(self.channels, stored).join(complete, "channel_plid", "left_semi")

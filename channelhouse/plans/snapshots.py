@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from channelhouse.functions.timestamps import elapsed_micros
 from channelhouse.operators import extract as ex
-from channelhouse.operators.latest import latest_per_key
+from channelhouse.operators.latest import one_per_time
 from channelhouse.operators.sequence import with_previous
 from channelhouse.sources.landing import Landing
 from channelhouse.sources.schemas import WAREHOUSE_SCHEMAS
@@ -25,7 +25,7 @@ COUNTERS = ["video_vc", "video_likes", "video_favc", "video_cmntc"]
 def video_snapshots(video_responses: DataFrame) -> DataFrame:
     """One snapshot per (video_id, fetched_at) with its counters."""
     snaps = ex.video_snapshots(video_responses)
-    return latest_per_key(snaps, ["video_id", "fetched_at"], ["body"], COUNTERS)
+    return one_per_time(snaps, "video_id", COUNTERS)
 
 
 def video_view_velocity(landing: Landing) -> DataFrame:
@@ -63,7 +63,7 @@ def channel_snapshots(channel_responses: DataFrame) -> DataFrame:
     recs = ex.channel_records(channel_responses).filter(
         F.col("valid") & F.col("found") & F.col("complete") & F.col("numeric")
     )
-    return latest_per_key(recs, ["channel_id", "fetched_at"], ["body"], ["channel_sub", "channel_vc"])
+    return one_per_time(recs, "channel_id", ["channel_sub", "channel_vc"])
 
 
 def channel_subscriber_growth(landing: Landing) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -25,3 +25,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint folder for one run."""
     return f"{checkpoint_root(spark)}/channelhouse/{name}-{uuid.uuid4().hex}"
+
+
+def write_and_read(df: DataFrame, name: str) -> DataFrame:
+    """Store a result under the checkpoint folder and read it back, so that it is computed
+    once, survives lost executors, and has a size that Spark knows when it plans joins."""
+    out = work_dir(df.sparkSession, name)
+    df.write.parquet(out)
+    return df.sparkSession.read.schema(df.schema).parquet(out)

@@ -3,9 +3,9 @@
 Each row is ``request_id, page_token, ok, fetched_at, body``.  ``parse_body``
 adds ``j``, the body parsed with the endpoint's fixed schema, and ``valid``,
 true for an ``ok`` row whose body is well-formed JSON.  The parser is content with
-a well-formed beginning, so syntax is judged on the body as the only element of an
-array, where text after the body is an error.  A well-formed body with a field of
-an unexpected type is valid, and that field is NULL.
+a well-formed beginning, so syntax is judged on an array of the body and a mark that
+follows it: only a body that ends where its text ends leaves exactly these two.  A
+well-formed body with a field of an unexpected type is valid, and that field is NULL.
 """
 
 from __future__ import annotations
@@ -53,16 +53,13 @@ def parse_body(rows: DataFrame, endpoint: str) -> DataFrame:
         "columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE",
     }
     parsed = F.from_json("body", schema, strict)
-    alone = F.from_json(F.concat(F.lit('{"body":['), "body", F.lit("]}")), "body array<string>, _corrupt string", strict)
+    mark = F.xxhash64("body").cast("string")  # no text holds its own hash
+    marked = F.from_json(F.concat(F.lit("["), "body", F.lit(',"'), mark, F.lit('"]')), "array<string>", strict)
     # The parse is the output of a one-element generator.  A filter on ``j``
     # can then not be pushed beneath it, where the optimizer would inline a
     # copy of ``from_json`` for every reference and parse each body many times.
-    both = F.struct(parsed.alias("j"), alone.alias("alone"))
+    ends = F.coalesce(F.slice(marked, 2, 2) == F.array(mark), F.lit(False))
+    both = F.struct(parsed.alias("j"), ends.alias("well_formed"))
     out = rows.select("*", F.explode(F.array(both)).alias("_parsed")).select(*rows.columns, "_parsed.*")
-    alone = F.col("alone")
-    return out.withColumn(
-        "valid",
-        F.coalesce(F.col("ok"), F.lit(False))
-        & F.col("j").isNotNull()
-        & F.coalesce(alone["_corrupt"].isNull() & (F.size(alone["body"]) == 1), F.lit(False)),
-    ).drop("alone")
+    valid = F.coalesce(F.col("ok"), F.lit(False)) & F.col("j").isNotNull() & F.col("well_formed")
+    return out.withColumn("valid", valid).drop("well_formed")

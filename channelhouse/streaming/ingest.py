@@ -56,9 +56,7 @@ _ROW = LANDING_SCHEMA.fieldNames()
 
 def _latest_rows(df: DataFrame, keys: list[str]) -> DataFrame:
     """The landing row that is latest for each key (``fetched_at``, then body)."""
-    carry = [c for c in _ROW if c not in ("fetched_at", "body") and c not in keys]
-    picked = latest_per_key(df, keys, ["fetched_at", "body"], carry + ["fetched_at", "body"])
-    return picked.select(*_ROW)
+    return latest_per_key(df, keys, [c for c in _ROW if c not in keys]).select(*_ROW)
 
 
 def reduce_landing(landing: Landing) -> Landing:

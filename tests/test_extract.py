@@ -128,6 +128,7 @@ def test_body_syntax_is_strict(spark):
     from channelhouse.sources.landing import parse_body
     from channelhouse.sources.schemas import LANDING_SCHEMA
     bodies = {  # made up to be well-formed or not
+        '{"items": []}]}': False, '{"items": []}]} junk': False, '{"items": []},"end"]': False, '{"items": []} ': True,
         '{"items": []}': True, '{"items":[{"id":"a","snippet":"x"}]}': True, '{"items": []} xx{': False,
         '{"items": []}{"items"': False, "{'items': []}": False, '{"items": []}, {"items": []}': False, '{"items": [': False,
     }

@@ -68,6 +68,21 @@ def test_text_pipeline_runs_python_once(spark, tables):
         assert plan_of(spark, tables, name).count("ArrowEvalPython") == 1, name
 
 
-def test_latest_record_reduces_before_shuffle(spark, tables):
-    plan = plan_of(spark, tables, "extract_videos")
-    assert plan.index("partial_max") > plan.index("Exchange hashpartitioning(video_id")
+def ancestors(lines, i):
+    """The operators above a line of a plan, nearest first."""
+    depth = {n: re.match(r"[ :+-]*", line).end() for n, line in enumerate(lines)}
+    for n in range(i - 1, -1, -1):
+        if depth[n] < depth[i]:
+            i = n
+            yield lines[n]
+
+
+@pytest.mark.parametrize("name", ["extract_videos", "extract_comments", "video_view_velocity", "video_stats_history"])
+def test_only_standing_bodies_leave_their_task(spark, tables, name):
+    lines = plan_of(spark, tables, name).split("\n")
+    for i, line in enumerate(lines):
+        if re.search(r"FileScan parquet \[[^]]*\bbody#", line):
+            above = list(ancestors(lines, i))
+            semi = next(n for n, op in enumerate(above) if "LeftSemi" in op)
+            shuffle = next((n for n, op in enumerate(above) if "Exchange" in op), len(above))
+            assert semi < shuffle
