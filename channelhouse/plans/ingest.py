@@ -5,10 +5,11 @@ rows, videos and comments from the landing; keep only *accepted* channels
 (new ``channel_id`` and a complete uploads playlist) and their children;
 append the five tables as one ``batch_id``; then mark the batch committed.
 
-Retry safety: every key test reads the warehouse *without* this batch, so a
-run stopped midway recomputes the same rows and overwrites its own
-partitions; a committed batch is not written again.  Running the same
-landing under a new batch id appends nothing, since its channels are known.
+Retry safety: readers, and every key test, see committed batches only, so a run
+stopped midway recomputes the same rows and overwrites its own partitions, and a load
+under another batch id brings its channels whole; a committed batch is not written
+again.  Running the same landing under a new batch id appends nothing, since its
+channels are known.
 """
 
 from __future__ import annotations
@@ -26,8 +27,8 @@ from channelhouse.sources.landing import Landing
 from channelhouse.sources.schemas import WAREHOUSE_TABLES
 from channelhouse.sources.warehouse import (
     Warehouse,
+    commit,
     is_committed,
-    mark_committed,
     open_warehouse,
     read_batch,
     write_batch,
@@ -35,7 +36,9 @@ from channelhouse.sources.warehouse import (
 
 
 def _append(spark: SparkSession, rows: DataFrame, root: str, table: str, batch_id: str) -> DataFrame:
-    write_batch(rows, root, table, batch_id)
+    if not is_committed(spark, root, batch_id, [table]):
+        write_batch(rows, root, table, batch_id)
+        commit(spark, root, batch_id, [table])
     return read_batch(spark, root, table, batch_id)
 
 
@@ -56,7 +59,7 @@ def load_playlists(spark: SparkSession, playlists: DataFrame, root: str, batch_i
 
 
 def load_playlist_videos(spark: SparkSession, bridge: DataFrame, root: str, batch_id: str) -> DataFrame:
-    """Append bridge rows as they are; a retry of the batch replaces them."""
+    """Append bridge rows as they are; a retry of the batch appends nothing."""
     return _append(spark, load.new_bridge_rows(bridge), root, "primary_table", batch_id)
 
 
@@ -68,7 +71,7 @@ def load_videos(spark: SparkSession, videos: DataFrame, root: str, batch_id: str
 
 
 def load_comments(spark: SparkSession, comments: DataFrame, root: str, batch_id: str) -> DataFrame:
-    """Append extracted comments as they are; a retry of the batch replaces them."""
+    """Append extracted comments as they are; a retry of the batch appends nothing."""
     return _append(spark, load.new_comments(comments), root, "comment_table", batch_id)
 
 
@@ -156,7 +159,7 @@ def ingest_channels(
         write_plan(plan, root, batch_id)
     finally:
         plan.release()
-    mark_committed(spark, root, batch_id)
+    commit(spark, root, batch_id)
     return _summary(spark, root, base, batch_id, appended=True)
 
 

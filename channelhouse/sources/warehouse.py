@@ -2,22 +2,27 @@
 
 Layout under a root directory: ``<root>/<table>/batch_id=<id>/part-*.parquet``.
 Each load writes only its own ``batch_id`` partition, so retrying a batch replaces
-its own output and nothing else, also when the retry has no rows.
-``<root>/_commits/batch_id=<id>`` marks a batch whose five writes all
-finished.  A warehouse may also sit on a read-only *base*: a directory with one
-``<table>.parquet`` per table, such as an export from an earlier system.  The
-tables seen by readers are the base rows plus every batch.  A stream writes all it
-has loaded as a new *version* (``epoch-<n>``) each time; readers see the newest
-committed version only.
+its own output and nothing else, also when the retry has no rows.  ``<root>/_commits``
+is the log: one file for each commit, which names a batch and the tables that it wrote.
+Readers see committed batches only, so a load that stopped between two tables shows
+nothing, and all that one commit names appears at once.  A commit may also *replace* its
+tables: their earlier batches, and the base, are then no longer read.  One writer
+commits at a time.
+
+A warehouse may sit on a read-only *base*: a directory with one ``<table>.parquet``
+per table, such as an export from an earlier system.  The tables seen by readers are
+the base rows plus every committed batch.  A stream writes all it has loaded as a new
+*version* (``epoch-<n>``) each time; readers see the newest committed version only.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,9 +31,7 @@ from channelhouse.sources.schemas import WAREHOUSE_SCHEMAS, WAREHOUSE_TABLES
 BATCH = "batch_id"
 VERSION_PREFIX = "epoch-"
 _COMMITS = "_commits"
-_COMMIT_SCHEMA = T.StructType(
-    [T.StructField("committed_at", T.TimestampNTZType()), T.StructField(BATCH, T.StringType())]
-)
+_LOG_SCHEMA = "number bigint, batch_id string, tables array<string>, replaces boolean, committed_at timestamp_ntz"
 
 
 @dataclass(frozen=True)
@@ -85,42 +88,57 @@ def read_batches(spark: SparkSession, root: str, table: str) -> DataFrame:
     return read_or_empty(spark, table_path(root, table), schema)
 
 
+def _log(spark: SparkSession, root: str) -> list[Row]:
+    """All commits, oldest first: a row for each load, however large."""
+    try:
+        marks = spark.read.schema(_LOG_SCHEMA).option("recursiveFileLookup", True).parquet(table_path(root, _COMMITS))
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err):
+            return []
+        raise
+    return marks.orderBy("number").collect()
+
+
+def _visible(log: list[Row], table: str) -> tuple[list[str], bool]:
+    """The batches to read of a table, and whether the base belongs to it too."""
+    batches: list[str] = []
+    on_base = True
+    for commit in log:
+        if table in commit.tables:
+            if commit.replaces:
+                batches, on_base = [], False
+            batches.append(commit.batch_id)
+    versions = [b for b in batches if b.startswith(VERSION_PREFIX)]
+    return [b for b in dict.fromkeys(batches) if b not in versions or b == max(versions)], on_base
+
+
 def open_warehouse(
     spark: SparkSession,
     root: str | None,
     base: str | None = None,
     exclude_batch: str | None = None,
-    keep_batches=None,
+    keep_batches: Callable[[str], bool] | None = None,
 ) -> Warehouse:
-    """Declare-if-absent and scan: the tables as base rows plus stored batches.
+    """Declare-if-absent and scan: the tables as base rows plus committed batches.
 
     A missing table is a typed empty DataFrame, so every report runs on an
-    empty warehouse.  ``exclude_batch`` hides one batch; loads use it to test
+    empty warehouse.  The result stays at the state of this call, also while other
+    batches are committed.  ``exclude_batch`` hides one batch; loads use it to test
     keys against *other* batches only, which keeps a retry identical to the
-    first attempt.  ``keep_batches`` is an optional predicate on the
-    ``batch_id`` column choosing which batches to read.
+    first attempt.  ``keep_batches`` optionally chooses which batches to read, by id.
     """
     tables = {}
-    current = _newest_version(spark, root) if root is not None else None
+    log = _log(spark, root) if root is not None else []
     for t in WAREHOUSE_TABLES:
-        cols = WAREHOUSE_SCHEMAS[t].fieldNames()
-        parts = []
-        if base is not None:
-            parts.append(
-                spark.read.schema(WAREHOUSE_SCHEMAS[t]).parquet(f"{base.rstrip('/')}/{t}.parquet")
-            )
-        if root is not None:
-            is_version = F.col(BATCH).startswith(VERSION_PREFIX)
-            stored = read_batches(spark, root, t).filter(~is_version | (F.col(BATCH) == F.lit(current).cast("string")))
-            if exclude_batch is not None:
-                stored = stored.filter(F.col(BATCH) != F.lit(exclude_batch))
-            if keep_batches is not None:
-                stored = stored.filter(keep_batches)
-            parts.append(stored.select(*cols))
-        frame = parts[0] if parts else _empty(spark, WAREHOUSE_SCHEMAS[t])
-        for extra in parts[1:]:
-            frame = frame.unionByName(extra)
-        tables[t] = frame
+        batches, on_base = _visible(log, t)
+        batches = [b for b in batches if b != exclude_batch and (keep_batches is None or keep_batches(b))]
+        frame = None
+        if base is not None and on_base:
+            frame = spark.read.schema(WAREHOUSE_SCHEMAS[t]).parquet(f"{base.rstrip('/')}/{t}.parquet")
+        if batches:
+            stored = read_batches(spark, root, t).filter(F.col(BATCH).isin(batches)).drop(BATCH)
+            frame = stored if frame is None else frame.unionByName(stored)
+        tables[t] = _empty(spark, WAREHOUSE_SCHEMAS[t]) if frame is None else frame
     return Warehouse(**tables)
 
 
@@ -138,23 +156,34 @@ def read_batch(spark: SparkSession, root: str, table: str, batch_id: str) -> Dat
     return read_batches(spark, root, table).filter(F.col(BATCH) == F.lit(batch_id)).select(*cols)
 
 
-def _newest_version(spark: SparkSession, root: str) -> str | None:
-    marks = read_or_empty(spark, table_path(root, _COMMITS), _COMMIT_SCHEMA)
-    return marks.filter(F.col(BATCH).startswith(VERSION_PREFIX)).agg(F.max(BATCH)).first()[0]
+def is_committed(spark: SparkSession, root: str, batch_id: str, tables: Iterable[str] = WAREHOUSE_TABLES) -> bool:
+    """Whether the batch is committed in all of the given tables."""
+    done = {t for commit in _log(spark, root) if commit.batch_id == batch_id for t in commit.tables}
+    return done.issuperset(tables)
 
 
-def is_committed(spark: SparkSession, root: str, batch_id: str) -> bool:
-    marks = read_or_empty(spark, table_path(root, _COMMITS), _COMMIT_SCHEMA)
-    return marks.filter(F.col(BATCH) == F.lit(batch_id)).limit(1).count() > 0
-
-
-def mark_committed(spark: SparkSession, root: str, batch_id: str) -> None:
+def commit(spark: SparkSession, root: str, batch_id: str, tables: Iterable[str] = WAREHOUSE_TABLES,
+           replaces: bool = False) -> None:
+    """Show readers what the batch wrote to the given tables, all at once."""
+    number = 1 + max((c.number for c in _log(spark, root)), default=0)
+    names = F.array(*[F.lit(t) for t in tables])
     mark = spark.range(1).select(
-        F.localtimestamp().alias("committed_at"), F.lit(batch_id).alias(BATCH)
-    )
-    (
-        mark.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH)
-        .parquet(table_path(root, _COMMITS))
+        F.lit(number).cast("bigint").alias("number"), F.lit(batch_id).alias("batch_id"), names.alias("tables"),
+        F.lit(replaces).alias("replaces"), F.localtimestamp().alias("committed_at"),
     )
+    mark.write.mode("overwrite").parquet(f"{table_path(root, _COMMITS)}/{number:09d}")
+
+
+def replace_tables(spark: SparkSession, root: str, batch_id: str, tables: dict[str, DataFrame]) -> None:
+    """Put new contents in the place of whole tables, as one change.
+
+    The old files stay for readers that opened the warehouse before.  A batch that is
+    committed already is left as it is.  Not for a warehouse that a stream loads, whose
+    next version would bring its rows back.
+    """
+    if any(c.batch_id.startswith(VERSION_PREFIX) for c in _log(spark, root)):
+        raise ValueError(f"{root} is loaded by a stream; its tables can't be replaced")
+    if not is_committed(spark, root, batch_id, tables):
+        for name, rows in tables.items():
+            write_batch(rows, root, name, batch_id)
+        commit(spark, root, batch_id, tables, replaces=True)

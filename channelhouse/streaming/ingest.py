@@ -41,8 +41,8 @@ from channelhouse.sources.landing import parse_body
 from channelhouse.sources.schemas import LANDING_SCHEMA, LANDING_TABLES, WAREHOUSE_TABLES
 from channelhouse.sources.warehouse import (
     VERSION_PREFIX,
+    commit,
     is_committed,
-    mark_committed,
     open_warehouse,
     read_or_empty,
 )
@@ -137,19 +137,19 @@ def load_epoch(spark: SparkSession, landing: Landing, root: str, batch_id: str,
     """Write what the landing so far gives as the stream's newest version."""
     if is_committed(spark, root, batch_id):
         return
-    before = open_warehouse(spark, root, base, keep_batches=~F.col("batch_id").startswith(VERSION_PREFIX))
+    before = open_warehouse(spark, root, base, keep_batches=lambda b: not b.startswith(VERSION_PREFIX))
     plan = BatchPlan(spark, landing, before)
     try:
         write_plan(plan, root, batch_id)
     finally:
         plan.release()
-    mark_committed(spark, root, batch_id)
+    commit(spark, root, batch_id)
 
 
 def stream_summary(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
     """Per table: rows the stream appended in all and rows in the table now."""
     after = open_warehouse(spark, root, base)
-    streamed = open_warehouse(spark, root, keep_batches=F.col("batch_id").startswith(VERSION_PREFIX))
+    streamed = open_warehouse(spark, root, keep_batches=lambda b: b.startswith(VERSION_PREFIX))
     parts = []
     for t in WAREHOUSE_TABLES:
         loaded = streamed.table(t).agg(F.count(F.lit(1)).alias("loaded"))

@@ -1,8 +1,9 @@
+import pytest
 from pyspark.sql import functions as F
 
 from channelhouse.operators.audit import audit_constraints
 from channelhouse.plans.ingest import ingest_channel_ids, ingest_channels
-from channelhouse.sources.warehouse import open_warehouse, write_batch
+from channelhouse.sources.warehouse import commit, open_warehouse, replace_tables, write_batch
 
 from .conftest import make_warehouse
 from .landing_rows import at, channel_body, landing, page_body, simple_batch
@@ -49,15 +50,45 @@ def test_restart_after_partial_write(spark, root, tmp_path):
     write_batch(plan.accepted, root, "channel_details", "b1")
     write_batch(plan.bridge, root, "primary_table", "b1")
     plan.release()
+    assert set(_totals(spark, root).values()) == {0}
+    # Another batch brings the channel whole; the stopped one then has nothing to add.
+    ingest_channels(spark, land, root, "b2")
+    assert _totals(spark, root) == _totals(spark, clean_root)
     ingest_channels(spark, land, root, "b1")
     assert _totals(spark, root) == _totals(spark, clean_root)
 
 
+def test_a_stopped_load_ends_in_the_same_state(spark, root, tmp_path):
+    land = landing(spark, **simple_batch(spark))
+    rows = spark.createDataFrame([("UCx", "UUx", "v1")], "channel_id string, playlist_id string, video_id string")
+    write_batch(rows, root, "primary_table", "b1")
+    ingest_channels(spark, land, root, "b1")
+    ingest_channels(spark, land, str(tmp_path / "clean"), "b1")
+    assert _totals(spark, root) == _totals(spark, str(tmp_path / "clean"))
+
+
+def test_tables_are_replaced_together(spark, root):
+    ingest_channels(spark, landing(spark, **simple_batch(spark)), root, "b1")
+    before = open_warehouse(spark, root)
+    new = {"video_table": before.video_table.limit(1), "comment_table": before.comment_table.limit(0)}
+    write_batch(new["video_table"], root, "video_table", "r1")  # stopped after the first table
+    assert open_warehouse(spark, root).video_table.count() == 2
+    for _ in range(2):
+        replace_tables(spark, root, "r1", new)
+        totals = _totals(spark, root)
+        assert (totals["video_table"], totals["comment_table"], totals["primary_table"]) == (1, 0, 2)
+    assert (before.video_table.count(), before.comment_table.count()) == (2, 2)
+    commit(spark, root, "epoch-000000001")
+    with pytest.raises(ValueError, match="stream"):
+        replace_tables(spark, root, "r2", new)
+
+
 def test_known_channel_and_incomplete_playlist(spark, root):
     known = simple_batch(spark, cid="UCknown")
     write_batch(spark.createDataFrame([("Old", None, None, "UUknown", 1, 1, "UCknown")],
                                       open_warehouse(spark, root).channel_details.schema),
                 root, "channel_details", "b0")
+    commit(spark, root, "b0", ["channel_details"])
     broken = dict(
         channel_responses=[("UCbroken", None, True, at(0), channel_body("UCbroken"))],
         playlist_item_pages=[("UUbroken", None, True, at(0), page_body("UUbroken", "UCbroken", ["x"], "gone"))],
@@ -101,6 +132,8 @@ def test_a_retry_without_rows_clears_its_batch(spark, root):
     rows = spark.createDataFrame([("UC1", "UU1", "v1")], "channel_id string, playlist_id string, video_id string")
     for batch in ("b1", "2026-01-01 10:00/é=%"):
         write_batch(rows, root, "primary_table", batch)
+        assert open_warehouse(spark, root).primary_table.count() == 0
+        commit(spark, root, batch, ["primary_table"])
         assert open_warehouse(spark, root).primary_table.count() == 1
         assert open_warehouse(spark, root, exclude_batch=batch).primary_table.count() == 0
         write_batch(rows.filter("false"), root, "primary_table", batch)
