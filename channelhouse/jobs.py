@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from channelhouse.operators import extract as ex
-from channelhouse.plans import channel_stats, comments, quality, reports, snapshots
+from channelhouse.plans import channel_stats, comments, quality, refresh, reports, requests, snapshots
 from channelhouse.session import write_and_read
 from channelhouse.sources.landing import read_landing
 from channelhouse.sources.warehouse import read_tables
@@ -165,6 +165,47 @@ def ingest_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest(spark, read_landing(spark, tables_dir), root, BATCH_ID, base=tables_dir)
 
 
+def load_and_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the landed batch, then answer all ten reports from the tables as they stand then."""
+    from channelhouse.plans.ingest import ingest_channels as ingest
+    from channelhouse.sources.warehouse import open_warehouse
+    root = _fresh_root(spark, "warehouse")
+    ingest(spark, read_landing(spark, tables_dir), root, BATCH_ID, base=tables_dir)
+    return reports.all_reports(open_warehouse(spark, root, tables_dir))
+
+
+# -------------------------------------------------------------- refreshing
+
+def upsert_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge whole landed comment threads into the given comments; return the table."""
+    return refresh.upsert_comments(spark, read_landing(spark, tables_dir), _fresh_root(spark, "comments"), BATCH_ID,
+                                   tables_dir)
+
+
+def prune_removed_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove videos that are gone from three tables; return what was removed."""
+    return refresh.prune_removed_videos(spark, read_landing(spark, tables_dir), _fresh_root(spark, "pruned"), BATCH_ID,
+                                        tables_dir)
+
+
+def refresh_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bring all five tables up to date with the landed batch; return what changed."""
+    return refresh.refresh_warehouse(spark, read_landing(spark, tables_dir), _fresh_root(spark, "refreshed"), BATCH_ID,
+                                     tables_dir)
+
+
+def warehouse_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return snapshots.warehouse_changes(read_tables(spark, tables_dir), read_landing(spark, tables_dir))
+
+
+def next_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return requests.next_requests(read_landing(spark, tables_dir))
+
+
+def channel_views_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return snapshots.channel_views_daily(read_landing(spark, tables_dir))
+
+
 def audit_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
     from channelhouse.operators.audit import audit_constraints as audit
     return audit(read_tables(spark, tables_dir))

@@ -206,6 +206,7 @@ def _video_fields(p: DataFrame, it: Column) -> DataFrame:
         required.alias("complete"),
         numeric.alias("numeric"),
         it["id"].alias("video_id"),
+        it["snippet"]["channelId"].alias("channel_id"),
         it["snippet"]["title"].alias("video_name"),
         it["snippet"]["description"].alias("video_desc"),
         utc_timestamp(it["snippet"]["publishedAt"]).alias("video_pubat"),
@@ -248,7 +249,7 @@ def normalize_durations(video_responses: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- comments
 
-def _comment_ok(item: Column) -> Column:
+def comment_ok(item: Column) -> Column:
     top = item["snippet"]["topLevelComment"]
     s = top["snippet"]
     return _all_present(top["id"], s["videoId"], s["textDisplay"], s["authorDisplayName"], s["publishedAt"])
@@ -276,21 +277,26 @@ def extract_comments(
     one; later pages and replies are never read.
     """
     pages = first_comment_pages(comment_thread_pages, listed)
-    bad_at = F.array_position(F.transform("items", lambda x: ~_comment_ok(x)), True)
+    bad_at = F.array_position(F.transform("items", lambda x: ~comment_ok(x)), True)
     keep = F.least(
         F.when(bad_at > 0, bad_at - 1).otherwise(_items_size(F.col("items"))), F.lit(limit)
     )
     kept = pages.filter(F.col("items").isNotNull()).select(
         F.explode(F.slice("items", 1, keep)).alias("it")
     )
-    top = F.col("it.snippet.topLevelComment")
-    return kept.select(
+    return kept.select(*comment_fields(F.col("it")))
+
+
+def comment_fields(item: Column) -> list[Column]:
+    """The columns of ``comment_table`` from an item of a comment page."""
+    top = item["snippet"]["topLevelComment"]
+    return [
         top["id"].alias("comment_id"),
         top["snippet"]["videoId"].alias("video_id"),
         top["snippet"]["textDisplay"].alias("comment_text"),
         top["snippet"]["authorDisplayName"].alias("comment_author"),
         utc_timestamp(top["snippet"]["publishedAt"]).alias("comment_pubdate"),
-    )
+    ]
 
 
 # ----------------------------------------------------------------- rejects
@@ -328,7 +334,7 @@ def landing_rejects(landing) -> DataFrame:
     vf = _video_rejects(vp, first, base_cols, reason)
 
     cp = parse_body(landing.comment_thread_pages, "comment_thread_pages")
-    any_bad = F.exists(F.coalesce(F.col("j.items"), F.array()), lambda x: ~_comment_ok(x))
+    any_bad = F.exists(F.coalesce(F.col("j.items"), F.array()), lambda x: ~comment_ok(x))
     cp = cp.select(
         F.lit("comment_thread_pages").alias("source"), *base_cols,
         reason(F.col("ok"), F.col("valid"), (any_bad, "missing_field")).alias("reason"),

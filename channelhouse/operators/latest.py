@@ -23,21 +23,22 @@ def _matching(keys: Sequence[str]) -> Column:
     return reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
 
 
-def _greatest_body(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """The values of the row with the greatest ``body`` for each key, in binary order."""
-    greatest = F.max(F.struct("body", F.struct(*values).alias("values"))).alias("_greatest")
+def _greatest(rows: DataFrame, keys: Sequence[str], values: Sequence[str], ties: Sequence[str] = ("body",)) -> DataFrame:
+    """The values of the row with the greatest ``ties`` for each key, in binary order."""
+    greatest = F.max(F.struct(*ties, F.struct(*values).alias("values"))).alias("_greatest")
     return rows.groupBy(*keys).agg(greatest).select(*keys, "_greatest.values.*")
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """One row per key: the values of its row with the greatest ``fetched_at``, then ``body``.
+def latest_per_key(rows: DataFrame, keys: Sequence[str], values: Sequence[str],
+                   ties: Sequence[str] = ("body",)) -> DataFrame:
+    """One row per key: the values of its row with the greatest ``fetched_at``, then ``ties``.
 
     Identical repeats count once.  Keys may be NULL.
     """
     times = rows.groupBy(*keys).agg(F.max("fetched_at").alias("fetched_at"))
     at = [*keys, "fetched_at"]
     newest = write_and_read(times.select(*[F.col(c).alias(f"_{c}") for c in at]), "latest-times")
-    return _greatest_body(rows.join(newest, _matching(at), "left_semi"), keys, values)
+    return _greatest(rows.join(newest, _matching(at), "left_semi"), keys, values, ties)
 
 
 def one_per_time(rows: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
@@ -51,5 +52,5 @@ def one_per_time(rows: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
     differing = write_and_read(differing, "differing-times")
     if differing.isEmpty():
         return distinct
-    settled = _greatest_body(rows.join(differing, _matching(at), "left_semi"), at, values)
+    settled = _greatest(rows.join(differing, _matching(at), "left_semi"), at, values)
     return distinct.join(differing, _matching(at), "left_anti").unionByName(settled)

@@ -9,15 +9,18 @@ task per minute of snapshots instead of one task for the video.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
 from channelhouse.functions.timestamps import elapsed_micros
 from channelhouse.operators import extract as ex
 from channelhouse.operators.latest import one_per_time
 from channelhouse.operators.sequence import with_previous
+from channelhouse.session import write_and_read
 from channelhouse.sources.landing import Landing
 from channelhouse.sources.schemas import WAREHOUSE_SCHEMAS
+from channelhouse.sources.warehouse import Warehouse
 
 COUNTERS = ["video_vc", "video_likes", "video_favc", "video_cmntc"]
 
@@ -98,6 +101,72 @@ def subscriber_milestones(landing: Landing, milestones=MILESTONES) -> DataFrame:
     return met.groupBy("channel_id", "milestone").agg(F.min("fetched_at").alias("reached_at"))
 
 
+def channel_views_daily(landing: Landing) -> DataFrame:
+    """``channel_id, day, videos, views, gained``: each channel's total views, day by day.
+
+    A video counts from its first snapshot on, with its last known views, for the channel
+    of its latest snapshot.  Only days on which a video was seen are looked at; their
+    changes are summed for the channel, and running sums then fill the days between.
+    """
+    snaps = write_and_read(
+        one_per_time(ex.video_snapshots(landing.video_responses), "video_id", ["video_vc", "channel_id"]), "daily-snapshots"
+    )
+    last_day = snaps.agg(F.max(F.to_date("fetched_at"))).first()[0]
+    owner = snaps.groupBy("video_id").agg(F.max_by("channel_id", "fetched_at").alias("channel_id")).filter(
+        "channel_id IS NOT NULL"
+    )
+    seen = snaps.groupBy("video_id", F.to_date("fetched_at").alias("day")).agg(
+        F.max_by("video_vc", "fetched_at").alias("views")
+    )
+    before = F.lag("views").over(Window.partitionBy("video_id").orderBy("day"))
+    changes = seen.withColumn("before", before).join(owner, "video_id").groupBy("channel_id", "day").agg(
+        F.count_if(F.col("before").isNull()).alias("videos"),
+        F.sum(F.col("views") - F.coalesce("before", F.lit(0))).alias("views"),
+        F.coalesce(F.sum(F.col("views") - F.col("before")), F.lit(0)).alias("gained"),
+    )
+    days = Window.partitionBy("channel_id").orderBy("day")
+    upto = days.rowsBetween(Window.unboundedPreceding, 0)
+    next_day = F.coalesce(F.lead("day").over(days), F.date_add(F.lit(last_day), 1))
+    filled = changes.select(
+        "channel_id", F.sum("videos").over(upto).alias("videos"), F.sum("views").over(upto).alias("views"), "gained",
+        F.col("day").alias("changed"), F.sequence("day", F.date_sub(next_day, 1)).alias("days"),
+    ).select("*", F.explode("days").alias("day"))
+    return filled.select("channel_id", "day", "videos", "views",
+                         F.when(F.col("day") == F.col("changed"), F.col("gained")).otherwise(0).alias("gained"))
+
+
+def _as_text(df: DataFrame, column: str) -> Column:
+    """A value as text; times to the second, since responses often omit fractions."""
+    text = F.col(column).cast("string")
+    if isinstance(df.schema[column].dataType, TimestampNTZType):
+        return F.concat(F.translate(F.substring(text, 1, 19), " ", "T"), F.lit("Z"))
+    return text
+
+
+def _changed_fields(stored: DataFrame, snapshots: DataFrame, table: str, key: str, skip: tuple[str, ...]) -> DataFrame:
+    columns = [c for c in stored.columns if c not in (key, *skip)]
+    old = stored.select(key, *[_as_text(stored, c).alias(f"old_{c}") for c in columns])
+    new = snapshots.select(key, "fetched_at", *[_as_text(snapshots, c).alias(f"new_{c}") for c in columns])
+    fields = F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(f"old_{c}").alias("old_value"), F.col(f"new_{c}").alias("new_value"))
+        for c in columns
+    ])
+    changed = F.filter(fields, lambda f: ~f["old_value"].eqNullSafe(f["new_value"]))
+    return old.join(new, key).select(
+        F.lit(table).alias("table_name"), F.col(key).alias("id"), "fetched_at", F.explode(changed).alias("of")
+    ).select("table_name", "id", "of.*", "fetched_at")
+
+
+def warehouse_changes(wh: Warehouse, landing: Landing) -> DataFrame:
+    """``table_name, id, column_name, old_value, new_value, fetched_at`` for every field of a
+    stored channel or video that differs from its latest snapshot."""
+    channels = _changed_fields(wh.channel_details.dropDuplicates(["channel_id"]),
+                               ex.extract_channels(landing.channel_responses), "channel_details", "channel_id", ())
+    return channels.unionByName(_changed_fields(
+        wh.video_table, ex.extract_videos(landing.video_responses), "video_table", "video_id", ("plid",)
+    ))
+
+
 def _merge(stored: DataFrame, snapshots: DataFrame, key: str, columns: list[str],
            refreshed: list[str], blank_on_insert: tuple[str, ...] = ()) -> DataFrame:
     """Full outer join of stored rows and snapshots on ``key``.
@@ -224,3 +293,46 @@ SELECT v.channel_id, CAST(m.milestone AS BIGINT) AS milestone, min(v.fetched_at)
 FROM ch_valid v JOIN m ON CAST(v.sub AS BIGINT) >= m.milestone
 GROUP BY v.channel_id, m.milestone
 """
+
+# Every day is computed on its own, from the last snapshot of each video by then.
+CHANNEL_VIEWS_DAILY_SQL = f"""WITH {ex._VIDEO_SNAPSHOTS_CTE}, series AS (
+  SELECT * FROM (
+    SELECT video_id, fetched_at, video_vc, row_number() OVER (PARTITION BY video_id, fetched_at ORDER BY body DESC) AS rn
+    FROM snap) WHERE rn = 1
+), owner AS (
+  SELECT video_id, channel_id FROM (
+    SELECT json_extract_string(it, '$.id') AS video_id, json_extract_string(it, '$.snippet.channelId') AS channel_id,
+           row_number() OVER (PARTITION BY json_extract_string(it, '$.id') ORDER BY fetched_at DESC, body DESC) AS rn
+    FROM vr WHERE (json_extract_string(it, '$.id'), fetched_at, body) IN (SELECT (video_id, fetched_at, body) FROM snap)
+  ) WHERE rn = 1 AND channel_id IS NOT NULL
+), days AS (
+  SELECT CAST(unnest(generate_series(CAST(min(fetched_at) AS DATE), CAST(max(fetched_at) AS DATE), INTERVAL 1 DAY)) AS DATE) AS day
+  FROM series
+), daily AS (
+  SELECT o.channel_id, d.day, s.video_id, arg_max(s.video_vc, s.fetched_at) AS views
+  FROM days d JOIN series s ON CAST(s.fetched_at AS DATE) <= d.day JOIN owner o ON o.video_id = s.video_id GROUP BY ALL
+)
+SELECT a.channel_id, a.day, count(*) AS videos, CAST(sum(a.views) AS BIGINT) AS views,
+       CAST(coalesce(sum(a.views - b.views), 0) AS BIGINT) AS gained
+FROM daily a LEFT JOIN daily b ON b.video_id = a.video_id AND b.day = a.day - 1 GROUP BY a.channel_id, a.day
+"""
+
+
+def _changes_sql(table: str, key: str, columns: list[str], stored: str, snapshots: str) -> str:
+    def text(column: str) -> str:
+        return f"strftime({column}, '%Y-%m-%dT%H:%M:%SZ')" if column.endswith(("_pat", "_pubat")) else f"CAST({column} AS VARCHAR)"
+
+    return " UNION ALL ".join(
+        f"SELECT '{table}' AS table_name, s.{key} AS id, '{c}' AS column_name, {text(f's.{c}')} AS old_value, "
+        f"{text(f'n.{c}')} AS new_value, n.fetched_at FROM {stored} s JOIN {snapshots} n ON n.{key} = s.{key} "
+        f"WHERE {text(f's.{c}')} IS DISTINCT FROM {text(f'n.{c}')}" for c in columns
+    )
+
+
+WAREHOUSE_CHANGES_SQL = f"""WITH {ex._CHANNELS_CTE}, {ex._VIDEO_SNAPSHOTS_CTE}, stored AS (SELECT DISTINCT * FROM channel_details)
+{_changes_sql("channel_details", "channel_id", [c for c in ex.CHANNEL_COLUMNS if c not in ("channel_id", "fetched_at")],
+              "stored", "ch")}
+UNION ALL
+{_changes_sql("video_table", "video_id", [c for c in ex.VIDEO_COLUMNS if c not in ("video_id", "fetched_at")],
+              "video_table", "snap_latest")}
+"""

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from channelhouse.sources.schemas import BODY_SCHEMAS, LANDING_SCHEMA, LANDING_TABLES
 
@@ -45,9 +46,9 @@ def read_landing(spark: SparkSession, paths: dict[str, str] | str) -> Landing:
     return Landing(**frames)
 
 
-def parse_body(rows: DataFrame, endpoint: str) -> DataFrame:
-    """Add ``j`` (parsed body) and ``valid`` (ok and well-formed JSON)."""
-    schema = BODY_SCHEMAS[endpoint]
+def parse_body(rows: DataFrame, endpoint: str, schema: T.StructType | None = None) -> DataFrame:
+    """Add ``j`` (body parsed with the endpoint's schema or another) and ``valid`` (ok and well-formed JSON)."""
+    schema = schema or BODY_SCHEMAS[endpoint]
     strict = {
         "allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
         "columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE",

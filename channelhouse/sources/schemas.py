@@ -98,7 +98,7 @@ VIDEO_BODY = T.StructType(
             T.ArrayType(
                 _struct(
                     id=S,
-                    snippet=_struct(title=S, description=S, publishedAt=S),
+                    snippet=_struct(channelId=S, title=S, description=S, publishedAt=S),
                     contentDetails=_struct(duration=S, caption=S),
                     statistics=_struct(
                         viewCount=S, likeCount=S, favoriteCount=S, commentCount=S
@@ -132,6 +132,9 @@ COMMENT_BODY = T.StructType(
     ]
 )
 
+# A body whose items are kept as the texts they are, whatever they hold.
+ITEM_TEXTS = T.StructType([T.StructField("items", T.ArrayType(S)), _CORRUPT])
+
 BODY_SCHEMAS: dict[str, T.StructType] = {
     "channel_responses": CHANNEL_BODY,
     "playlist_item_pages": PLAYLIST_BODY,
