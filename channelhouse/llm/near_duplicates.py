@@ -4,24 +4,25 @@ A document is the set of its word shingles.  Sets that are equal are joined firs
 For the others, independent trees branch the documents by chosen minwise tokens: a
 node's documents agree on every token chosen so far, and a node goes on branching
 until it has at most ``NODE_DOCUMENTS`` documents.  Small nodes are compared
-exhaustively, by the share of equal tokens in their signatures.  The first ``LEVELS``
-tokens are chosen one by one.  In their nodes, a large node's documents are also
-compared in handfuls, so that a document on the edge of a very large group meets some
-of the group before they part, and what is left in large nodes is compared with one
-document of the node, another in each tree.  These documents then branch on by all
-other tokens of their signatures.  A pair of the least similarity that counts is missed
-by one tree with probability 0.15-0.2 for each level, so ``TREES`` trees together miss
-next to nothing among documents that part early.
+exhaustively, by the share of equal tokens in their signatures.  A large node's
+documents are also compared in handfuls, so that a document on the edge of a very large
+group meets some of the group before they part.  A pair of the least similarity that
+counts is missed by one tree with probability 0.15-0.2 for each level, so ``TREES`` trees
+together miss next to nothing among documents that part early.
 
 In a large family that shares most of its text, nodes stay large for many levels and
-few pairs last that long.  Two of its documents that are closer to each other than to
-the family have text in common that the family lacks.  So documents of large nodes are
-also compared with all that share a shingle with them which at most ``NODE_DOCUMENTS``
-of these documents hold; this reads whole sets and leaves nothing to chance.
-
-Every link is confirmed on the full sets.  As documents that are linked already
-need no second link, each document's best partner in each node is confirmed
-first, and of the other pairs only those that are still apart.
+few pairs last that long.  So after ``FAMILY_LEVELS`` tokens the pairs found so far are
+confirmed, and a node whose documents are all linked by then stops, since no link inside
+it matters.  The other large nodes branch on by all tokens of their signatures, some
+levels at a time, and stop in the same way.  Two documents of such a family that are closer
+to each other than to the family have text in common that the family lacks.  They are
+therefore also compared with all that share a shingle with them which at most
+``NODE_DOCUMENTS`` of these documents hold; this reads whole sets and leaves nothing to
+chance.
+
+Every link is confirmed on the full sets.  As documents that are linked already need no
+second link, a few likely partners of each document are confirmed first, and of the other
+pairs only those that are still apart.
 
 Linked documents form a component, named by its smallest ``doc_id``.  Texts that
 are NULL, empty or blank have no shingles and are linked with nothing; a text with
@@ -47,11 +48,14 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 TOKENS = 64
 TREES = 16
-LEVELS = 8
 # Documents in nodes that are large after this many tokens belong to a large family.
 FAMILY_LEVELS = 4
+# Their nodes branch on by this many tokens before links are looked at again.
+FURTHER_LEVELS = 6
 NODE_DOCUMENTS = 64
 HANDFUL = 8
+# Partners of a document that are confirmed before all others.
+PARTNERS = 3
 # Signatures may fall short of the true similarity by this many percent.
 SLACK = 20
 
@@ -125,22 +129,21 @@ def _compare_nodes(least: float):
             near = share >= least
             found.append(pd.DataFrame({"left": left[near], "right": left[near] + k, "share": share[near]}))
         if not found:
-            return pd.DataFrame({"a": [], "b": [], "best": []}).astype({"a": "int64", "b": "int64", "best": "bool"})
-        all_of_them = pd.concat(found).sort_values(["right", "share"], ascending=[True, False])
-        a, b = ids[all_of_them["left"]], ids[all_of_them["right"]]
-        best = ~all_of_them["right"].duplicated().to_numpy()
-        return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b), "best": best})
+            return pd.DataFrame({"a": [], "b": [], "share": []}).astype({"a": "int64", "b": "int64"})
+        near = pd.concat(found)
+        a, b = ids[near["left"]], ids[near["right"]]
+        return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b), "share": near["share"].to_numpy()})
 
     return compare
 
 
 def _near_in_nodes(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b, best) of documents in one node, from members (node, doc_id)."""
+    """Pairs (a, b, share) of documents in one node, from members (node, doc_id)."""
     # The window keeps each node whole and in order; a plain repartition may be planned away.
     in_node = Window.partitionBy("node").orderBy("doc_id")
     return (
         members.join(sets, "doc_id").select("node", "doc_id", "tokens", F.row_number().over(in_node).alias("place"))
-        .mapInPandas(_compare_nodes((percent - SLACK) / 100), "a long, b long, best boolean")
+        .mapInPandas(_compare_nodes((percent - SLACK) / 100), "a long, b long, share double")
         .checkpoint()
     )
 
@@ -149,42 +152,49 @@ def _with_one(nodes: DataFrame) -> DataFrame:
     """Each document of a node with one of them."""
     one = nodes.groupBy("node").agg(F.min_by("doc_id", F.xxhash64("node", "doc_id")).alias("one"))
     return nodes.join(one, "node").filter("doc_id != one").select(
-        F.least("doc_id", "one").alias("a"), F.greatest("doc_id", "one").alias("b"), F.lit(True).alias("best")
+        F.least("doc_id", "one").alias("a"), F.greatest("doc_id", "one").alias("b"), F.lit(1.0).alias("share")
     )
 
 
-def _further_nodes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The nodes of each document at all levels from ``LEVELS`` on."""
-    for batch in batches:
-        for at in range(0, len(batch), 2_000):
-            rows = batch.iloc[at : at + 2_000]
-            tokens = np.frombuffer(b"".join(rows["tokens"]), np.uint16).reshape(-1, TOKENS).astype(np.uint64)
-            tree, node, each = rows["tree"].to_numpy(), rows["node"].to_numpy().view(np.uint64), np.arange(len(rows))
-            for level in range(LEVELS, TOKENS):
-                place = (tree * (TOKENS // TREES) + level * 7) % TOKENS
-                above, node = node, mix(node * np.uint64(BASE) + tokens[each, place] + np.uint64(1))
-                yield pd.DataFrame({
-                    "doc_id": rows["doc_id"].to_numpy(), "level": level, "above": above.view(np.int64), "node": node.view(np.int64),
-                })
-
-
-def _branch_to_the_end(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs in the small nodes below large ones (doc_id, tree, node), by all tokens that are left."""
-    below = nodes.join(sets, "doc_id").mapInPandas(_further_nodes, "doc_id long, level int, above long, node long").checkpoint()
+def _further_nodes(levels: range):
+    def nodes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """The nodes of each document at some further levels."""
+        for batch in batches:
+            for at in range(0, len(batch), 2_000):
+                rows = batch.iloc[at : at + 2_000]
+                tokens = np.frombuffer(b"".join(rows["tokens"]), np.uint16).reshape(-1, TOKENS).astype(np.uint64)
+                tree, node, each = rows["tree"].to_numpy(), rows["node"].to_numpy().view(np.uint64), np.arange(len(rows))
+                for level in levels:
+                    place = (tree * (TOKENS // TREES) + level * 7) % TOKENS
+                    above, node = node, mix(node * np.uint64(BASE) + tokens[each, place] + np.uint64(1))
+                    yield pd.DataFrame({
+                        "doc_id": rows["doc_id"].to_numpy(), "tree": tree, "level": level,
+                        "above": above.view(np.int64), "node": node.view(np.int64),
+                    })
+
+    return nodes
+
+
+def _branch_on(nodes: DataFrame, sets: DataFrame, levels: range, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Pairs in the small nodes some levels below large ones (doc_id, tree, node), and the
+    nodes that are still large."""
+    below = nodes.join(sets, "doc_id").mapInPandas(
+        _further_nodes(levels), "doc_id long, tree int, level int, above long, node long"
+    ).checkpoint()
     sizes = below.groupBy("node").agg(F.count("*").alias("size"), F.first("above").alias("above"), F.first("level").alias("level"))
     sizes = sizes.filter("size > 1").checkpoint()
     large = sizes.filter(F.col("size") > NODE_DOCUMENTS)
     small = sizes.filter(F.col("size") <= NODE_DOCUMENTS)
     # Only the highest small node on each path: those below it hold the same pairs.
-    top = small.filter(F.col("level") == LEVELS).select("node").union(
+    top = small.filter(F.col("level") == levels[0]).select("node").union(
         small.join(large.select(F.col("node").alias("above")), "above", "left_semi").select("node")
     )
-    equal = large.filter(F.col("level") == TOKENS - 1).select("node")
-    members = below.select("node", "doc_id")
-    return _near_in_nodes(members.join(top, "node"), sets, percent).union(_with_one(members.join(equal, "node")))
+    last = large.filter(F.col("level") == levels[-1]).select("node")
+    pairs = _near_in_nodes(below.select("node", "doc_id").join(top, "node"), sets, percent)
+    return pairs, below.select("doc_id", "tree", "node").join(last, "node").checkpoint()
 
 
-def _pairs_with_rare_shingles(family: DataFrame, sets: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+def pairs_with_rare_shingles(family: DataFrame, sets: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Pairs of the family's documents that share a shingle which few of them hold."""
 
     def shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -195,7 +205,7 @@ def _pairs_with_rare_shingles(family: DataFrame, sets: DataFrame, docs: DataFram
                 held = np.repeat(ids[begin : begin + len(texts)], [len(s) for s in own])
                 yield pd.DataFrame({"node": np.concatenate(own).view(np.int64), "doc_id": held})
 
-    held = docs.dropna().join(family, "doc_id").select("doc_id", "text").mapInPandas(shingles, "node long, doc_id long")
+    held = docs.join(family, "doc_id").select("doc_id", "text").mapInPandas(shingles, "node long, doc_id long")
     held = held.distinct().checkpoint()
     rare = held.groupBy("node").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("doc_id")).alias("members"))
     # Shingles in a row are often held by the same documents, which need one comparison.
@@ -203,16 +213,15 @@ def _pairs_with_rare_shingles(family: DataFrame, sets: DataFrame, docs: DataFram
     return _near_in_nodes(held.join(rare.select("node"), "node"), sets, percent)
 
 
-def candidate_pairs(sets: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Pairs that may be similar: (a, b, best), a < b, from (doc_id, tokens) and (doc_id, text)."""
+def branch(sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Pairs (a, b, share) of documents that part early, and the large nodes that are left."""
     pairs = None
-    nodes = sets.select("doc_id", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("node"))
-    nodes = nodes.withColumn("node", F.col("node").cast("long"))
-    for level in range(LEVELS):
+    nodes = sets.select("doc_id", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
+    nodes = nodes.withColumn("node", F.col("tree").cast("long"))
+    for level in range(FAMILY_LEVELS):
         # A tree's chosen tokens run through the signature from a place of its own.
         place = F.expr(f"pmod(tree * {TOKENS // TREES} + {level} * 7, {TOKENS}) * 2 + 1")
-        tree = F.col("node") if level == 0 else F.col("tree")
-        chosen = nodes.withColumn("tree", tree).join(sets, "doc_id").select(
+        chosen = nodes.join(sets, "doc_id").select(
             "doc_id", "tree", F.xxhash64("node", F.col("tokens").substr(place, F.lit(2))).alias("node")
         )
         chosen = chosen.checkpoint()
@@ -226,11 +235,7 @@ def candidate_pairs(sets: DataFrame, docs: DataFrame, size: int, percent: int) -
         nodes = shared.filter(F.col("size") > NODE_DOCUMENTS).select("doc_id", "tree", "node").checkpoint()
         if nodes.isEmpty():
             break
-        if level == FAMILY_LEVELS - 1:
-            pairs = pairs.union(_pairs_with_rare_shingles(nodes.select("doc_id").distinct(), sets, docs, size, percent))
-    else:
-        pairs = pairs.union(_with_one(nodes)).union(_branch_to_the_end(nodes, sets, percent))
-    return pairs.filter("a != b").groupBy("a", "b").agg(F.max("best").alias("best"))
+    return pairs, nodes
 
 
 def confirm(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -257,6 +262,60 @@ def _components(links: DataFrame) -> DataFrame:
     return connected_components(ends.union(links.select("a", "a")))
 
 
+def _labelled(rows: DataFrame, labels: DataFrame, end: str) -> DataFrame:
+    names = labels.select(F.col("node").alias(end), F.col("component").alias(f"{end}_label"))
+    return rows.join(names, end, "left").withColumn(f"{end}_label", F.coalesce(f"{end}_label", end))
+
+
+def _likely_partners(pairs: DataFrame, percent: int) -> DataFrame:
+    """A few pairs of each document: of those that look similar enough any, else the nearest."""
+    ends = pairs.select(F.col("a").alias("end"), "*").union(pairs.select("b", "*"))
+    order = Window.partitionBy("end").orderBy(F.least("share", F.lit(percent / 100)).desc(), F.xxhash64("a", "b"))
+    chosen = ends.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= PARTNERS)
+    return chosen.select("a", "b").distinct()
+
+
+def _linked(links: DataFrame | None, pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The links, with those that the pairs add between documents still apart."""
+    apart = pairs.filter("a != b").groupBy("a", "b").agg(F.max("share").alias("share")).checkpoint()
+    for few in (True, False):
+        if links is not None:
+            labels = _components(links)
+            apart = _labelled(_labelled(apart, labels, "a"), labels, "b").filter("a_label != b_label")
+            apart = apart.select("a", "b", "share").checkpoint()
+        chosen = _likely_partners(apart, percent) if few else apart.select("a", "b")
+        ends = chosen.select(F.col("a").alias("doc_id")).union(chosen.select("b")).distinct()
+        found = confirm(chosen, docs.join(ends, "doc_id"), size, percent)
+        links = (found if links is None else links.union(found)).checkpoint()
+    return links
+
+
+def _undecided(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """The rows of nodes (doc_id, tree, node) whose documents aren't all linked."""
+    if nodes.isEmpty():
+        return nodes
+    label = F.col("doc_id_label")
+    mixed = _labelled(nodes, _components(links), "doc_id").groupBy("node").agg((F.min(label) != F.max(label)).alias("mixed"))
+    return nodes.join(mixed.filter("mixed").select("node"), "node").select("doc_id", "tree", "node").checkpoint()
+
+
+def _links(sets: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (a, b) that join all similar sets, from (doc_id, tokens) and (doc_id, text)."""
+    pairs, nodes = branch(sets, percent)
+    links = _linked(None, pairs, docs, size, percent)
+    nodes = _undecided(nodes, links)
+    if not nodes.isEmpty():
+        family = nodes.select("doc_id").distinct()
+        links = _linked(links, pairs_with_rare_shingles(family, sets, docs, size, percent), docs, size, percent)
+    for first in range(FAMILY_LEVELS, TOKENS, FURTHER_LEVELS):
+        nodes = _undecided(nodes, links)
+        if nodes.isEmpty():
+            break
+        pairs, nodes = _branch_on(nodes, sets, range(first, min(first + FURTHER_LEVELS, TOKENS)), percent)
+        links = _linked(links, pairs.union(_with_one(nodes)), docs, size, percent)
+    return links
+
+
 def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for each row of ``docs(doc_id, text)``."""
     docs = docs.select("doc_id", "text")
@@ -264,22 +323,11 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = P
     known = described.dropna()
     same = known.groupBy("set_key").agg(F.min("doc_id").alias("first"), F.first("tokens").alias("tokens"))
     sets = same.select(F.col("first").alias("doc_id"), "tokens").dropDuplicates(["doc_id"]).checkpoint()
-    pairs = candidate_pairs(sets, docs, size, percent).checkpoint()
-
-    ends = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    texts = docs.dropna().join(ends, "doc_id").checkpoint()
+    links = _links(sets, docs.dropna(), size, percent)
     equal = known.join(same.select("set_key", "first"), "set_key").filter("doc_id != first")
     equal = equal.select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct()
-    links = confirm(pairs.filter("best"), texts, size, percent).checkpoint()
-    labels = _components(links)
-
-    def labelled(rows: DataFrame, end: str) -> DataFrame:
-        names = labels.select(F.col("node").alias(end), F.col("component").alias(f"{end}_label"))
-        return rows.join(names, end, "left").withColumn(f"{end}_label", F.coalesce(f"{end}_label", end))
-
-    apart = labelled(labelled(pairs.filter("NOT best").select("a", "b"), "a"), "b").filter("a_label != b_label")
-    links = links.union(confirm(apart.select("a", "b"), texts, size, percent)).union(equal).checkpoint()
-    components = _components(links).select(F.col("node").alias("doc_id"), F.col("component").alias("component_id"))
+    components = _components(links.union(equal).checkpoint())
+    components = components.select(F.col("node").alias("doc_id"), F.col("component").alias("component_id"))
     return described.join(components, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
     ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))

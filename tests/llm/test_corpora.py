@@ -83,8 +83,10 @@ def test_close_pairs_in_a_large_family(spark):
         rows += [changed(both, 5), changed(both, 5)]
     docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(rows)], "doc_id long, text string")
     sets = near_duplicates.with_sets(docs, 3).select("doc_id", "tokens").checkpoint()
-    pairs = near_duplicates.candidate_pairs(sets, docs, 3, 85).filter("a >= 2800 AND b = a + 1 AND a % 2 = 0")
-    assert pairs.count() == 100
+    _, large = near_duplicates.branch(sets, 85)
+    family = large.select("doc_id").distinct()
+    pairs = near_duplicates.pairs_with_rare_shingles(family, sets, docs, 3, 85)
+    assert pairs.filter("a >= 2800 AND b = a + 1 AND a % 2 = 0").select("a").distinct().count() == 100
 
 
 def test_nearest_codes(spark):
