@@ -1,32 +1,44 @@
 """Exact nearest neighbours of binary codes by incremental multi-index hashing.
 
 A vector's code holds the signs of its 64 values.  Codes are cut into segments,
-and an index lists the codes under each segment's value.  If two codes differ in
-fewer than ``segments * (r + 1)`` bits, some segment differs in at most ``r``.  A
-search therefore looks up all segment values at distance 0, then 1, and so on, and
-verifies the codes it meets by their full distance.  Once the k-th best distance
-is below ``segments * (r + 1)``, no code outside can be nearer and the query is
-done, so the answer is exact without comparing every pair.
-
-Equal codes are searched once, and of the rows with equal codes only the ``k``
-smallest ids are kept in the index, as no more can be in an answer; a vector that
-a third of all rows share costs no more than any other.  Neighbours are ranked by
-distance, then id, and a query row is its own neighbour.  Vectors that are NULL or
-have a NULL, and rows without an id, are neither queries nor neighbours; repeated
-ids count once.  With fewer than ``k`` rows all of them are returned.
+and an index lists the codes under each segment's value.  A search looks up a query's
+segment values at distance 0, segment by segment, then at distance 1, and so on, and
+verifies the codes it meets by their full distance.  With ``a`` of ``n`` segments
+searched at distance ``r`` and the others at ``r - 1``, every code that differs in fewer
+than ``n * r + a`` bits has been met.  Once the k-th best distance is below that, the
+query is done, so the answer is exact without comparing every pair.
+
+Tasks take their codes in chunks, index each and search it for a block of the queries.
+Distances from earlier chunks let a search stop sooner.  Each task returns at most ``k``
+neighbours a chunk for a query, and the best of all are ranked.
+
+Of the rows with equal codes only the ``k`` smallest ids are kept in the index, as no
+more can be in an answer; a vector that a third of all rows share costs no more than any
+other.  Equal queries are searched once.  Neighbours are ranked by distance, then id, and
+a query row is its own neighbour.  Vectors that are NULL or have a NULL, and rows without
+an id, are neither queries nor neighbours; repeated ids count once.  With fewer than ``k``
+rows all of them are returned.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import combinations
 from math import log2
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 BITS = 64
 NEIGHBOURS = 10
 QUERY_EVERY = 50
+# Codes that a task indexes at a time, and queries that it is given at a time.
+CHUNK_CODES = 1_000_000
+BLOCK_QUERIES = 200_000
 
 
 def with_codes(vectors: DataFrame, column: str = "embedding") -> DataFrame:
@@ -38,74 +50,106 @@ def with_codes(vectors: DataFrame, column: str = "embedding") -> DataFrame:
     return vectors.withColumn("code", F.when(whole, code))
 
 
-def _segments(rows: int) -> list[tuple[int, int]]:
-    """First bit and width of each segment; a segment value has about one code."""
-    n = max(2, min(16, round(BITS / max(4, log2(max(2, rows))))))
-    cuts = [BITS * i // n for i in range(n + 1)]
-    return [(a, b - a) for a, b in zip(cuts, cuts[1:])]
-
-
-def _cut(codes: DataFrame, column: str, segments: list[tuple[int, int]]) -> DataFrame:
-    """One row for each code and segment, with the segment's ``value``."""
-    parts = [
-        f"struct({s} AS segment, shiftrightunsigned({column}, {first}) & {(1 << width) - 1}L AS value)"
-        for s, (first, width) in enumerate(segments)
-    ]
-    return codes.select("*", F.expr(f"inline(array({', '.join(parts)}))"))
+@lru_cache(maxsize=64)
+def _flips(width: int, radius: int) -> np.ndarray:
+    """All values of ``width`` bits with ``radius`` of them set."""
+    return np.array([sum(1 << bit for bit in bits) for bits in combinations(range(width), radius)], np.uint64)
+
+
+class Index:
+    """Some codes, listed under the values of their segments."""
+
+    def __init__(self, codes: np.ndarray) -> None:
+        # A segment value has a few codes, so that looking it up is worth the while.
+        n = max(4, min(16, round(BITS / max(4, log2(max(2, len(codes))) - 2))))
+        cuts = [BITS * i // n for i in range(n + 1)]
+        self.codes, self.segments = codes, []
+        for first, end in zip(cuts, cuts[1:]):
+            values = self._value(codes, first, end - first)
+            starts = np.concatenate([[0], np.cumsum(np.bincount(values.astype(np.int64), minlength=1 << (end - first)))])
+            self.segments.append((first, end - first, np.argsort(values, kind="stable"), starts))
+
+    @staticmethod
+    def _value(codes: np.ndarray, first: int, width: int) -> np.ndarray:
+        return (codes >> np.uint64(first)) & np.uint64((1 << width) - 1)
+
+    def search(self, query: np.uint64, k: int, bound: int) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers and distances of the ``k`` nearest codes, equal distances by number, as
+        far as they differ in at most ``bound`` bits."""
+        near, distance = np.empty(0, np.int64), np.empty(0, np.int64)
+        for radius in range(max(width for _, width, _, _ in self.segments) + 1):
+            for done, (first, width, order, starts) in enumerate(self.segments, 1):
+                values = (self._value(query, first, width) ^ _flips(width, radius)).astype(np.int64)
+                begin, size = starts[values], starts[values + 1] - starts[values]
+                places = np.repeat(begin - np.cumsum(size) + size, size) + np.arange(size.sum())
+                met = order[places]
+                apart = np.bitwise_count(self.codes[met] ^ query).astype(np.int64)
+                close = apart <= bound
+                if close.any():
+                    near, at = np.unique(np.concatenate([near, met[close]]), return_index=True)
+                    distance = np.concatenate([distance, apart[close]])[at]
+                    best = np.argsort(distance, kind="stable")[:k]
+                    near, distance = near[best], distance[best]
+                    if len(near) == k:
+                        bound = min(bound, int(distance[-1]))
+                if bound < len(self.segments) * radius + done:
+                    return near, distance
+        return near, distance
+
+
+def _search(queries: np.ndarray, k: int, schema: pa.Schema) -> Callable:
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reached = np.full((len(queries), k), BITS, np.int64)  # the best distances so far
+        held: list[pa.RecordBatch] = []
+
+        def found() -> Iterator[pa.RecordBatch]:
+            rows = pa.Table.from_batches(held).sort_by("id").combine_chunks()  # equal distances go by id
+            held.clear()
+            index = Index(rows["code"].to_numpy().view(np.uint64))
+            for i, query in enumerate(queries.view(np.uint64)):
+                near, distance = index.search(query, k, int(reached[i, -1]))
+                reached[i] = np.sort(np.concatenate([reached[i], distance]))[:k]
+                if len(near):
+                    asked = np.full(len(near), queries[i])
+                    yield pa.record_batch([asked, rows["id"].take(pa.array(near)).combine_chunks(), distance], schema=schema)
+
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= CHUNK_CODES:
+                yield from _together(found())
+        if held:
+            yield from _together(found())
+
+    return search
+
+
+def _together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    whole = list(batches)
+    if whole:
+        yield from pa.Table.from_batches(whole).combine_chunks().to_batches()
 
 
 def nearest(codes: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
     """The ``k`` rows of ``codes(id, code)`` nearest to each row of ``queries(id, code)``:
     (query_id, rank, neighbour_id, distance)."""
-    spark = codes.sparkSession
     smallest = Window.partitionBy("code").orderBy("id")
-    known = codes.dropna().distinct().withColumn("n", F.row_number().over(smallest)).filter(F.col("n") <= k)
-    known = known.groupBy("code").agg(F.sort_array(F.collect_list("id")).alias("ids")).checkpoint()
-    segments = _segments(known.count())
-    index = _cut(known.select("code", F.size("ids").alias("held")), "code", segments).checkpoint()
-
-    pending = queries.dropna().select(F.col("code").alias("query")).distinct()
-    pending = pending.withColumn("found", F.array().cast("array<struct<distance:int,code:bigint,held:int>>")).checkpoint()
-    finished = []
-    for radius in range(max(width for _, width in segments) + 1):
-        masks = [
-            (s, sum(1 << bit for bit in bits)) for s, (_, width) in enumerate(segments)
-            for bits in combinations(range(width), radius)
-        ]
-        if not masks:
-            continue
-        flips = spark.createDataFrame(masks, "segment int, mask long")
-        # One row for each query and segment value to look up.
-        probes = _cut(pending.select("query"), "query", segments).join(F.broadcast(flips), "segment").select(
-            "query", "segment", F.col("value").bitwiseXOR(F.col("mask")).alias("value")
-        )
-        met = (
-            probes.join(index, ["segment", "value"])
-            .select("query", F.bit_count(F.col("query").bitwiseXOR(F.col("code"))).alias("distance"), "code", "held")
-        )
-        both = met.union(pending.select("query", F.inline("found"))).distinct()
-        # Codes at the k-th distance all stay, as ids decide between them.
-        nearer = both.withColumn("r", F.rank().over(Window.partitionBy("query").orderBy("distance"))).filter(F.col("r") <= k)
-        best = nearer.groupBy("query").agg(F.sort_array(F.collect_list(F.struct("distance", "code", "held"))).alias("found"))
-        pending = pending.select("query").join(best, "query", "left").checkpoint()
-        reached = len(segments) * (radius + 1)
-        covered = F.expr(f"aggregate(filter(found, x -> x.distance < {reached}), 0, (n, x) -> n + x.held) >= {k}")
-        finished.append(pending.filter(covered))
-        pending = pending.filter(F.coalesce(~covered, F.lit(True)))
-        if pending.isEmpty():
-            break
-    else:
-        finished.append(pending)
-    answers = finished[0]
-    for more in finished[1:]:
-        answers = answers.union(more)
-    rows = answers.select("query", F.inline("found")).join(known, "code").select(
-        "query", "distance", F.explode("ids").alias("neighbour_id")
+    known = codes.select("id", "code").dropna().distinct().withColumn("n", F.row_number().over(smallest))
+    known = known.filter(F.col("n") <= k).drop("n").checkpoint()
+    asked = queries.select(F.col("id").alias("query_id"), F.col("code").alias("query")).dropna().distinct().checkpoint()
+    distinct = asked.select("query").distinct()
+    result = T.StructType([T.StructField("query", T.LongType()), known.schema["id"], T.StructField("distance", T.LongType())])
+    schema = codes.sparkSession.createDataFrame([], result).toArrow().schema
+    blocks = 1 + distinct.count() // BLOCK_QUERIES
+    found = None
+    for block in range(blocks):
+        here = distinct.filter(F.pmod(F.xxhash64("query"), F.lit(blocks)) == block).toArrow()["query"].to_numpy()
+        near = known.mapInArrow(_search(here, k, schema), result)
+        found = near if found is None else found.union(near)
+    place = Window.partitionBy("query").orderBy("distance", "id")
+    ranked = found.withColumn("rank", F.row_number().over(place)).filter(F.col("rank") <= k)
+    return asked.join(ranked, "query").select(
+        "query_id", "rank", F.col("id").alias("neighbour_id"), F.col("distance").cast("int").alias("distance")
     )
-    place = Window.partitionBy("query").orderBy("distance", "neighbour_id")
-    ranked = rows.withColumn("rank", F.row_number().over(place)).filter(F.col("rank") <= k)
-    asked = queries.dropna().distinct().select(F.col("id").alias("query_id"), F.col("code").alias("query"))
-    return asked.join(ranked, "query").select("query_id", "rank", "neighbour_id", "distance")
 
 
 def vector_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
