@@ -20,7 +20,7 @@ import json
 import re
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
+from contextlib import contextmanager
 from hashlib import sha256
 from heapq import heapify, heappop, heappush
 from unicodedata import normalize
@@ -37,7 +37,7 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 # str.split() takes these four for white space; Unicode does not.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 # A worker forgets its pieces beyond this many and encodes them again.
-PIECES_KEPT = 250_000
+PIECES_KEPT = 150_000
 
 
 class WordPairs:
@@ -115,9 +115,14 @@ class WordPairs:
         return " ".join(map(self.strings.__getitem__, ids))
 
 
-@lru_cache(maxsize=2)
-def _pairs(vocabulary: str) -> WordPairs:
-    return WordPairs(vocabulary)
+@contextmanager
+def _coder(vocabulary: str) -> Iterator[WordPairs]:
+    """A coder for one task.  Workers live on after it, so nothing of it is kept."""
+    coder = WordPairs(vocabulary)
+    try:
+        yield coder
+    finally:
+        coder.__dict__.clear()
 
 
 def little_endian(ids: array) -> bytes:
@@ -134,9 +139,9 @@ def encode_texts(docs: DataFrame, vocabulary: str, column: str = "text") -> Data
 
     @F.pandas_udf("array<int>")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        coder = _pairs(shared.value)
-        for texts in batches:
-            yield pd.Series([coder.encode(t).tolist() for t in texts], dtype="object")
+        with _coder(shared.value) as coder:
+            for texts in batches:
+                yield pd.Series([coder.encode(t).tolist() for t in texts], dtype="object")
 
     return docs.withColumn("token_ids", encode(F.col(column)))
 
@@ -147,9 +152,9 @@ def decode_ids(encoded: DataFrame, vocabulary: str, column: str = "token_ids") -
 
     @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        coder = _pairs(shared.value)
-        for rows in batches:
-            yield pd.Series([coder.decode(() if r is None else r) for r in rows], dtype="object")
+        with _coder(shared.value) as coder:
+            for rows in batches:
+                yield pd.Series([coder.decode(() if r is None else r) for r in rows], dtype="object")
 
     return encoded.withColumn("decoded", decode(F.col(column)))
 
@@ -161,14 +166,14 @@ def with_round_trip_digests(docs: DataFrame, vocabulary: str, column: str = "tex
 
     @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
     def digest(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        coder = _pairs(shared.value)
-        for texts in batches:
-            rows = []
-            for text in texts:
-                ids = coder.encode(text)
-                decoded = coder.decode(ids).encode()
-                rows.append((len(ids), sha256(little_endian(ids)).hexdigest(), sha256(decoded).hexdigest()))
-            yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+        with _coder(shared.value) as coder:
+            for texts in batches:
+                rows = []
+                for text in texts:
+                    ids = coder.encode(text)
+                    decoded = coder.decode(ids).encode()
+                    rows.append((len(ids), sha256(little_endian(ids)).hexdigest(), sha256(decoded).hexdigest()))
+                yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
 
     digests = docs.withColumn("_digests", digest(F.col(column)))
     return digests.select(
