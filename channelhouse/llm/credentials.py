@@ -130,8 +130,9 @@ def redact(docs: DataFrame, column: str = "text") -> DataFrame:
     for pattern in (ACCESS_ID, HEXADECIMAL):
         value = F.regexp_replace(value, pattern, "[removed]")
     value = F.when(F.col("spans").isNull(), value).otherwise(_cut_out(text, F.col("spans")))
-    joined = docs.withColumn("part_of", part_of).join(linked, "part_of", "left")
-    return joined.withColumn(column, value).select(*docs.columns)
+    # Whole rows are kept in one column, so that no name can clash with an added one.
+    joined = docs.select(F.struct("*").alias("own"), column, part_of.alias("part_of")).join(linked, "part_of", "left")
+    return joined.select(F.col("own").withField(column, value).alias("own")).select("own.*")
 
 
 def listed(spans: Column) -> Column:

@@ -9,7 +9,7 @@ never holds more than one block.
 
 Words are letters, digits and all characters beyond ASCII, in lower case (A-Z
 only).  A text that is NULL or empty has no words; items without words and items
-that are NULL are never found.  Several items may share a window, and each then
+that are NULL, or have no id, are never found.  Several items may share a window, and each then
 counts as found.  Repeated rows get the same answer each.
 """
 
@@ -53,7 +53,7 @@ class Windows:
                 found, first = words.windows(size)
                 hashes[size].update(found.tolist())
                 for i in first:
-                    self.owners[_said(data, words, i, size)].add(str(item))
+                    self.owners[_said(data, words, i, size)].add(item)
         self.hashes = {size: np.array(sorted(h), np.uint64) for size, h in hashes.items()}
         self.sieves = {}
         for size, known in self.hashes.items():
@@ -107,7 +107,8 @@ def with_benchmark_hits(docs: DataFrame, benchmark: DataFrame, block_bytes: int
     docs = docs.withColumn("found", F.lit(None).cast(FOUND))
     for block in range(n):
         here = benchmark.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(n)) == block)
-        windows = Windows(here.select("item_id", "text").toPandas())
+        here = here.dropna().select(F.col("item_id").cast("string").alias("item_id"), "text")
+        windows = Windows(here.toPandas())
         scan = _scan(docs.sparkSession.sparkContext.broadcast(windows))
         docs = docs.withColumn("found", scan(F.col("text"), F.col("found")))
         if block < n - 1:
@@ -121,10 +122,15 @@ def hit_words() -> Column:
     return F.aggregate(signed, F.lit(0).cast("long"), lambda total, at: total + at)
 
 
+def _enclosed(docs: DataFrame) -> DataFrame:
+    """Texts beside their whole rows, so that no column's name can clash with an added one."""
+    return docs.select("text", F.struct("*").alias("own"))
+
+
 def remove_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents in which no benchmark window occurs, with their own columns."""
-    kept = with_benchmark_hits(docs, benchmark).filter(F.size("found.runs") == 0)
-    return kept.select(*docs.columns)
+    kept = with_benchmark_hits(_enclosed(docs), benchmark).filter(F.size("found.runs") == 0)
+    return kept.select("own.*")
 
 
 def remove_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -144,7 +150,8 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             kept.append(text)
         return pd.Series(kept, dtype="object")
 
-    return with_benchmark_hits(docs, benchmark).withColumn("text", cut("text", "found.runs")).select(*docs.columns)
+    found = with_benchmark_hits(_enclosed(docs), benchmark)
+    return found.select(F.col("own").withField("text", cut("text", "found.runs")).alias("own")).select("own.*")
 
 
 def document_benchmark_hits(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -89,7 +89,8 @@ def test_close_pairs_in_a_large_family(spark):
     assert pairs.filter("a >= 2800 AND b = a + 1 AND a % 2 = 0").select("a").distinct().count() == 100
 
 
-def test_nearest_codes(spark):
+def test_nearest_codes(spark, monkeypatch):
+    monkeypatch.setattr(hamming, "BLOCK_QUERIES", 5)
     rnd = random.Random(7)
     codes = [rnd.getrandbits(64) - 2**63 for _ in range(150)]
     codes += [codes[0]] * 15 + [codes[1] ^ (1 << k) for k in range(20)]
@@ -121,11 +122,11 @@ def test_trimmed_interleaved_and_nested_quotes(spark):
     rows = [  # made-up messages
         (1, "Hi,\nIs it done?\nWho tests it?\nBob"), (2, "Hi,\nLunch at noon?\nBob"),
         (3, "> Is it done?\nYes.\n> Who tests it?\nAnn."), (4, "> Hi,\n> Lunch at noon?\n> Bob\nSure."),
-        (5, "> cut by the mail program\n>> Who tests it?\nNobody?"), (6, "> Is it\n> done?\nStill not."),
+        (7, ">" * 100_000 + " deep"), (5, "> cut by the mail program\n>> Who tests it?\nNobody?"), (6, "> Is it\n> done?\nStill not."),
     ]
     df = spark.createDataFrame([("r", i, i, t) for i, t in rows], "room string, message_id long, sent long, text string")
     got = {r.message_id: (r.conversation, r.answers) for r in quotations.conversations(df).collect()}
-    assert got == {1: (1, None), 2: (2, None), 3: (1, 1), 4: (2, 2), 5: (1, 1), 6: (1, 1)}
+    assert got == {1: (1, None), 2: (2, None), 3: (1, 1), 4: (2, 2), 5: (1, 1), 6: (1, 1), 7: (7, None)}
 
 
 def test_empty_tables(spark):

@@ -96,15 +96,16 @@ def test_kth_largest(spark):
 @pytest.mark.parametrize("block_bytes", [1 << 20, 200])
 def test_benchmark_passages(spark, block_bytes):
     item = "one two three four five six seven eight nine ten eleven"
-    bench = spark.createDataFrame([("7", item), ("10", "Short Item"), ("3", None), ("4", "..."), ("5", item[4:])], "item_id string, text string")
+    bench = spark.createDataFrame([("7", item), ("10", "Short Item"), ("3", None), ("4", "..."), ("5", item[4:]), (None, "before")], "item_id string, text string")
     docs = table(spark, [f"before. {item.upper()}, after", "a short-item here", "one two three", None, "", "short\titem short item"])
     rows = decontamination.with_benchmark_hits(docs, bench, block_bytes).orderBy("doc_id").collect()
     assert [(r.found.n_words, r.found.runs, r.found.items) for r in rows] == [
         (13, [1, 12], ["5", "7"]), (4, [1, 3], ["10"]), (3, [], []), (0, [], []), (0, [], []), (4, [0, 4], ["10"]),
     ]
-    plain = docs.drop("found")
-    assert [r.doc_id for r in decontamination.remove_documents(plain, bench).orderBy("doc_id").collect()] == [2, 3, 4]
-    assert decontamination.remove_passages(plain, bench).orderBy("doc_id").first().text == "before. , after"
+    left = decontamination.remove_documents(docs, bench).orderBy("doc_id").collect()
+    assert [(r.doc_id, r.found) for r in left] == [(2, "own"), (3, "own"), (4, "own")]
+    first = decontamination.remove_passages(docs, bench).orderBy("doc_id").first()
+    assert (first.text, first.found) == ("before. , after", "own")
 
 
 def test_credentials_and_their_links(spark):
@@ -138,8 +139,10 @@ def test_redaction_cuts_linked_parts(spark):
         (f"token=ab-{key} {access}", "token=[removed] [removed]"),
         (f"token={'k' * 12}!", "token=[removed]!"), (None, None), ("", ""),
     ]
-    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(rows)] * 2, "doc_id long, text string")
+    docs = spark.createDataFrame([(i, t, "own", 1) for i, (t, _) in enumerate(rows)] * 2,
+                                 "doc_id long, text string, spans string, part_of int")
     got = credentials.redact(docs).orderBy("doc_id").collect()
+    assert {(r.spans, r.part_of) for r in got} == {("own", 1)}
     assert [r.text for r in got] == [want for _, want in rows for _ in range(2)]
 
 
