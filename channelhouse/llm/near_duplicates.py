@@ -14,7 +14,7 @@ In a large family that shares most of its text, nodes stay large for many levels
 few pairs last that long.  So after ``FAMILY_LEVELS`` tokens the pairs found so far are
 confirmed, and a node whose documents are all linked by then stops, since no link inside
 it matters.  The other large nodes branch on by all tokens of their signatures, some
-levels at a time, and stop in the same way.  Two documents of such a family that are closer
+levels at a time.  Two documents of such a family that are closer
 to each other than to the family have text in common that the family lacks.  They are
 therefore also compared with all that share a shingle with them which at most
 ``NODE_DOCUMENTS`` of these documents hold; this reads whole sets and leaves nothing to
@@ -50,7 +50,7 @@ TOKENS = 64
 TREES = 16
 # Documents in nodes that are large after this many tokens belong to a large family.
 FAMILY_LEVELS = 4
-# Their nodes branch on by this many tokens before links are looked at again.
+# Their nodes branch on by this many tokens at a time.
 FURTHER_LEVELS = 6
 NODE_DOCUMENTS = 64
 HANDFUL = 8
@@ -275,45 +275,49 @@ def _likely_partners(pairs: DataFrame, percent: int) -> DataFrame:
     return chosen.select("a", "b").distinct()
 
 
-def _linked(links: DataFrame | None, pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The links, with those that the pairs add between documents still apart."""
-    apart = pairs.filter("a != b").groupBy("a", "b").agg(F.max("share").alias("share")).checkpoint()
-    for few in (True, False):
-        if links is not None:
-            labels = _components(links)
-            apart = _labelled(_labelled(apart, labels, "a"), labels, "b").filter("a_label != b_label")
-            apart = apart.select("a", "b", "share").checkpoint()
-        chosen = _likely_partners(apart, percent) if few else apart.select("a", "b")
-        ends = chosen.select(F.col("a").alias("doc_id")).union(chosen.select("b")).distinct()
-        found = confirm(chosen, docs.join(ends, "doc_id"), size, percent)
-        links = (found if links is None else links.union(found)).checkpoint()
-    return links
+def _apart(pairs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The pairs of documents that aren't linked yet, from labels (node, component)."""
+    pairs = _labelled(_labelled(pairs.select("a", "b").distinct(), labels, "a"), labels, "b")
+    return pairs.filter("a_label != b_label").select("a", "b").checkpoint()
 
 
-def _undecided(nodes: DataFrame, links: DataFrame) -> DataFrame:
+def _undecided(nodes: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of nodes (doc_id, tree, node) whose documents aren't all linked."""
-    if nodes.isEmpty():
-        return nodes
     label = F.col("doc_id_label")
-    mixed = _labelled(nodes, _components(links), "doc_id").groupBy("node").agg((F.min(label) != F.max(label)).alias("mixed"))
+    mixed = _labelled(nodes, labels, "doc_id").groupBy("node").agg((F.min(label) != F.max(label)).alias("mixed"))
     return nodes.join(mixed.filter("mixed").select("node"), "node").select("doc_id", "tree", "node").checkpoint()
 
 
+def _family_pairs(nodes: DataFrame, sets: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Pairs (a, b, share) of the documents in large nodes (doc_id, tree, node)."""
+    pairs = pairs_with_rare_shingles(nodes.select("doc_id").distinct(), sets, docs, size, percent)
+    for first in range(FAMILY_LEVELS, TOKENS, FURTHER_LEVELS):
+        found, nodes = _branch_on(nodes, sets, range(first, min(first + FURTHER_LEVELS, TOKENS)), percent)
+        pairs = pairs.union(found)
+        if nodes.isEmpty():
+            return pairs
+    return pairs.union(_with_one(nodes))
+
+
 def _links(sets: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Links (a, b) that join all similar sets, from (doc_id, tokens) and (doc_id, text)."""
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        ends = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+        return confirm(pairs, docs.join(ends, "doc_id"), size, percent)
+
     pairs, nodes = branch(sets, percent)
-    links = _linked(None, pairs, docs, size, percent)
-    nodes = _undecided(nodes, links)
-    if not nodes.isEmpty():
-        family = nodes.select("doc_id").distinct()
-        links = _linked(links, pairs_with_rare_shingles(family, sets, docs, size, percent), docs, size, percent)
-    for first in range(FAMILY_LEVELS, TOKENS, FURTHER_LEVELS):
-        nodes = _undecided(nodes, links)
-        if nodes.isEmpty():
-            break
-        pairs, nodes = _branch_on(nodes, sets, range(first, min(first + FURTHER_LEVELS, TOKENS)), percent)
-        links = _linked(links, pairs.union(_with_one(nodes)), docs, size, percent)
-    return links
+    pairs = pairs.filter("a != b").groupBy("a", "b").agg(F.max("share").alias("share")).checkpoint()
+    links = confirmed(_likely_partners(pairs, percent)).checkpoint()
+    links = links.union(confirmed(_apart(pairs, _components(links)))).checkpoint()
+    if nodes.isEmpty():
+        return links
+    labels = _components(links)
+    nodes = _undecided(nodes, labels)
+    if nodes.isEmpty():
+        return links
+    family = _family_pairs(nodes, sets, docs, size, percent).filter("a != b")
+    return links.union(confirmed(_apart(family, labels))).checkpoint()
 
 
 def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
