@@ -3,15 +3,19 @@
 A document is the set of its word shingles.  Sets that are equal are joined first.
 For the others, independent trees branch the documents by chosen minwise tokens: a
 node's documents agree on every token chosen so far, and a node goes on branching
-until it has at most ``NODE_DOCUMENTS`` documents.  Small nodes are compared
-exhaustively, by the share of equal tokens in their signatures.  The first ``LEVELS``
-tokens are chosen one by one.  In their nodes, a large node's documents are also
-compared in handfuls, so that a document on the edge of a very large group meets some
-of the group before they part, and what is left in large nodes is compared with one
-document of the node, another in each tree.  These documents then branch on by all
-other tokens of their signatures.  A pair of the least similarity that counts is missed
-by one tree with probability 0.15-0.2 for each level, so ``TREES`` trees together miss
-next to nothing among documents that part early.
+until it has at most ``NODE_DOCUMENTS`` documents.  The tokens in the order in which a
+tree chooses them are a document's path.  In the order of their paths, the documents of
+a node stand side by side at every depth, so one distributed sort grows a whole tree,
+however large its nodes are, and any task can tell the nodes in its stretch.
+
+The trees are read twice.  First, each document is linked to the most similar one with
+a smaller id among its neighbours in all trees, which joins most copies, also those in
+very large groups.  Then small nodes are compared exhaustively, and the ``NEIGHBOURS``
+next documents in large ones, but only between documents that are still apart.
+Similarity is judged by the share of equal tokens, and every link is confirmed on the
+full sets.  A pair of the least similarity that counts is missed by one tree with
+probability 0.15-0.2 for each level, so ``TREES`` trees together miss next to nothing
+among documents that part early.
 
 In a large family that shares most of its text, nodes stay large for many levels and
 few pairs last that long.  Two of its documents that are closer to each other than to
@@ -19,10 +23,6 @@ the family have text in common that the family lacks.  So documents of large nod
 also compared with all that share a shingle with them which at most ``NODE_DOCUMENTS``
 of these documents hold; this reads whole sets and leaves nothing to chance.
 
-Every link is confirmed on the full sets.  As documents that are linked already
-need no second link, each document's best partner in each node is confirmed
-first, and of the other pairs only those that are still apart.
-
 Linked documents form a component, named by its smallest ``doc_id``.  Texts that
 are NULL, empty or blank have no shingles and are linked with nothing; a text with
 fewer words than a shingle is one shingle.  Rows that share a ``doc_id`` are one
@@ -40,18 +40,17 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from channelhouse.llm.hashing import BASE, SPACED, blocks, hash_words, mix
+from channelhouse.llm.hashing import SPACED, blocks, hash_words, mix
 from channelhouse.operators.graph import connected_components
 
 SHINGLE_WORDS = 5
 PERCENT = 80
 TOKENS = 64
 TREES = 16
-LEVELS = 8
 # Documents in nodes that are large after this many tokens belong to a large family.
 FAMILY_LEVELS = 4
 NODE_DOCUMENTS = 64
-HANDFUL = 8
+NEIGHBOURS = 8
 # Signatures may fall short of the true similarity by this many percent.
 SLACK = 20
 
@@ -99,8 +98,112 @@ def with_sets(docs: DataFrame, size: int) -> DataFrame:
     return docs.select("doc_id", describe("text").alias("set")).select("doc_id", "set.*")
 
 
+def _paths(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each document's path in every tree: its tokens in the order in which the tree chooses them."""
+    random = np.random.default_rng(11)
+    first = np.arange(TOKENS).reshape(TREES, -1)  # no two trees begin with the same tokens
+    orders = [np.concatenate([own, random.permutation(np.setdiff1d(first, own))]) for own in first]
+    for batch in batches:
+        tokens = np.frombuffer(b"".join(batch["tokens"]), np.uint16).reshape(-1, TOKENS)
+        for tree, order in enumerate(orders):
+            yield pd.DataFrame({
+                "tree": tree, "path": [path.tobytes() for path in tokens[:, order]],
+                "doc_id": batch["doc_id"], "label": batch["label"],
+            })
+
+
+def grow_trees(sets: DataFrame) -> DataFrame:
+    """(tree, path, doc_id, label) in the order of paths, from sets (doc_id, tokens, label)."""
+    paths = sets.select("doc_id", "tokens", "label").mapInPandas(_paths, "tree int, path binary, doc_id long, label long")
+    return paths.orderBy("tree", "path", "doc_id")
+
+
+class _Stretch:
+    """Neighbouring rows of the trees, compared with those up to ``NODE_DOCUMENTS`` places before them."""
+
+    def __init__(self, rows: pd.DataFrame) -> None:
+        self.ids, self.labels = rows["doc_id"].to_numpy(), rows["label"].to_numpy()
+        self.tokens = np.frombuffer(b"".join(rows["path"]), np.uint16).reshape(-1, TOKENS)
+        self.top = rows["tree"].to_numpy().astype(np.int64) << 16 | self.tokens[:, 0]
+
+    def before(self, k: int, first: int, last: int, apart: bool = False) -> tuple[np.ndarray, np.ndarray]:
+        """Rows from ``first`` to ``last`` that share a node with the row ``k`` before, and which tokens are equal."""
+        at = np.arange(max(first, k), last)
+        shared = self.top[at] == self.top[at - k]
+        if apart:
+            shared &= self.labels[at] != self.labels[at - k]
+        at = at[shared]
+        return at, self.tokens[at] == self.tokens[at - k]
+
+    def large_levels(self) -> np.ndarray:
+        """The level of the deepest large node that each row stands in; 0 for none."""
+        levels = np.zeros(len(self.ids), np.int64)
+        ends, equal = self.before(NODE_DOCUMENTS, 0, len(levels))
+        levels[ends - NODE_DOCUMENTS] = np.where(equal.all(axis=1), TOKENS, equal.argmin(axis=1))
+        deepest = levels.copy()
+        for k in range(1, NODE_DOCUMENTS + 1):
+            np.maximum(deepest[k:], levels[:-k], out=deepest[k:])
+        return deepest
+
+
+def _stretches(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[_Stretch, int, int]]:
+    """A task's rows with ``NODE_DOCUMENTS`` others around them: (stretch, first, last)."""
+    held, first = None, 0
+    for batch in batches:
+        rows = batch if held is None else pd.concat([held, batch], ignore_index=True)
+        last = max(first, len(rows) - NODE_DOCUMENTS)
+        yield _Stretch(rows), first, last
+        cut = max(0, last - NODE_DOCUMENTS)
+        held, first = rows.iloc[cut:], last - cut
+    if held is not None:
+        yield _Stretch(held), first, len(held)
+
+
+def closest_pairs(trees: DataFrame, percent: int) -> DataFrame:
+    """(a, b): each document b with the most similar neighbour of a smaller id, if any is near enough."""
+    least = TOKENS * (percent - SLACK) / 100
+
+    def closest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for stretch, first, last in _stretches(batches):
+            ids, most = stretch.ids, np.zeros(len(stretch.ids), np.int64)
+            partner = np.zeros(len(ids), np.int64)
+            for k in range(1, NODE_DOCUMENTS):
+                at, equal = stretch.before(k, first, last)
+                tokens = equal.sum(axis=1)
+                for one, other in ((at, at - k), (at - k, at)):
+                    better = (ids[other] < ids[one]) & (tokens >= least) & (
+                        (tokens > most[one]) | (tokens == most[one]) & (ids[other] < partner[one])
+                    )
+                    most[one[better]], partner[one[better]] = tokens[better], ids[other[better]]
+            found = most > 0
+            yield pd.DataFrame({"a": partner[found], "b": ids[found], "tokens": most[found]})
+
+    found = trees.mapInPandas(closest, "a long, b long, tokens long")
+    return found.groupBy("b").agg(F.max_by("a", F.struct("tokens", -F.col("a"))).alias("a")).select("a", "b")
+
+
+def _pairs_apart(trees: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) with different labels that may be similar; a document of a large family is paired with itself."""
+    least = TOKENS * (percent - SLACK) / 100
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for stretch, first, last in _stretches(batches):
+            ids, large = stretch.ids, stretch.large_levels()
+            family = ids[first:last][large[first:last] >= FAMILY_LEVELS]
+            yield pd.DataFrame({"a": family, "b": family})
+            for k in range(1, NODE_DOCUMENTS):
+                at, equal = stretch.before(k, first, last, apart=True)
+                near = equal.sum(axis=1) >= least
+                if k > NEIGHBOURS:  # only in nodes that are small
+                    near &= np.where(equal.all(axis=1), TOKENS, equal.argmin(axis=1)) > large[at]
+                one, other = ids[at[near]], ids[at[near] - k]
+                yield pd.DataFrame({"a": np.minimum(one, other), "b": np.maximum(one, other)})
+
+    return trees.mapInPandas(compare, "a long, b long").distinct()
+
+
 def _compare_nodes(least: float):
-    """Pairs of documents that stand in one node and share enough tokens."""
+    """Pairs of documents with different labels that stand in one node and share enough tokens."""
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rest = None
@@ -109,81 +212,25 @@ def _compare_nodes(least: float):
             node = rows["node"].to_numpy()
             cut = int(np.searchsorted(node, node[-1])) if len(node) else 0  # the last node may go on
             rest = rows.iloc[cut:]
-            yield pairs(rows.iloc[:cut])
+            yield from pairs(rows.iloc[:cut])
         if rest is not None:
-            yield pairs(rest)
+            yield from pairs(rest)
 
-    def pairs(rows: pd.DataFrame) -> pd.DataFrame:
-        node, ids = rows["node"].to_numpy(), rows["doc_id"].to_numpy()
+    def pairs(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        node, ids, labels = (rows[name].to_numpy() for name in ("node", "doc_id", "label"))
         tokens = np.frombuffer(b"".join(rows["tokens"]), np.uint16).reshape(-1, TOKENS)
-        found = []
         for k in range(1, len(node)):
             left = np.flatnonzero(node[k:] == node[:-k])
             if not len(left):
                 break
-            share = (tokens[left] == tokens[left + k]).mean(axis=1)
-            near = share >= least
-            found.append(pd.DataFrame({"left": left[near], "right": left[near] + k, "share": share[near]}))
-        if not found:
-            return pd.DataFrame({"a": [], "b": [], "best": []}).astype({"a": "int64", "b": "int64", "best": "bool"})
-        all_of_them = pd.concat(found).sort_values(["right", "share"], ascending=[True, False])
-        a, b = ids[all_of_them["left"]], ids[all_of_them["right"]]
-        best = ~all_of_them["right"].duplicated().to_numpy()
-        return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b), "best": best})
+            left = left[labels[left] != labels[left + k]]
+            left = left[(tokens[left] == tokens[left + k]).mean(axis=1) >= least]
+            a, b = ids[left], ids[left + k]
+            yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
 
     return compare
 
 
-def _near_in_nodes(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b, best) of documents in one node, from members (node, doc_id)."""
-    # The window keeps each node whole and in order; a plain repartition may be planned away.
-    in_node = Window.partitionBy("node").orderBy("doc_id")
-    return (
-        members.join(sets, "doc_id").select("node", "doc_id", "tokens", F.row_number().over(in_node).alias("place"))
-        .mapInPandas(_compare_nodes((percent - SLACK) / 100), "a long, b long, best boolean")
-        .checkpoint()
-    )
-
-
-def _with_one(nodes: DataFrame) -> DataFrame:
-    """Each document of a node with one of them."""
-    one = nodes.groupBy("node").agg(F.min_by("doc_id", F.xxhash64("node", "doc_id")).alias("one"))
-    return nodes.join(one, "node").filter("doc_id != one").select(
-        F.least("doc_id", "one").alias("a"), F.greatest("doc_id", "one").alias("b"), F.lit(True).alias("best")
-    )
-
-
-def _further_nodes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The nodes of each document at all levels from ``LEVELS`` on."""
-    for batch in batches:
-        for at in range(0, len(batch), 2_000):
-            rows = batch.iloc[at : at + 2_000]
-            tokens = np.frombuffer(b"".join(rows["tokens"]), np.uint16).reshape(-1, TOKENS).astype(np.uint64)
-            tree, node, each = rows["tree"].to_numpy(), rows["node"].to_numpy().view(np.uint64), np.arange(len(rows))
-            for level in range(LEVELS, TOKENS):
-                place = (tree * (TOKENS // TREES) + level * 7) % TOKENS
-                above, node = node, mix(node * np.uint64(BASE) + tokens[each, place] + np.uint64(1))
-                yield pd.DataFrame({
-                    "doc_id": rows["doc_id"].to_numpy(), "level": level, "above": above.view(np.int64), "node": node.view(np.int64),
-                })
-
-
-def _branch_to_the_end(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs in the small nodes below large ones (doc_id, tree, node), by all tokens that are left."""
-    below = nodes.join(sets, "doc_id").mapInPandas(_further_nodes, "doc_id long, level int, above long, node long").checkpoint()
-    sizes = below.groupBy("node").agg(F.count("*").alias("size"), F.first("above").alias("above"), F.first("level").alias("level"))
-    sizes = sizes.filter("size > 1").checkpoint()
-    large = sizes.filter(F.col("size") > NODE_DOCUMENTS)
-    small = sizes.filter(F.col("size") <= NODE_DOCUMENTS)
-    # Only the highest small node on each path: those below it hold the same pairs.
-    top = small.filter(F.col("level") == LEVELS).select("node").union(
-        small.join(large.select(F.col("node").alias("above")), "above", "left_semi").select("node")
-    )
-    equal = large.filter(F.col("level") == TOKENS - 1).select("node")
-    members = below.select("node", "doc_id")
-    return _near_in_nodes(members.join(top, "node"), sets, percent).union(_with_one(members.join(equal, "node")))
-
-
 def _pairs_with_rare_shingles(family: DataFrame, sets: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Pairs of the family's documents that share a shingle which few of them hold."""
 
@@ -200,37 +247,21 @@ def _pairs_with_rare_shingles(family: DataFrame, sets: DataFrame, docs: DataFram
     rare = held.groupBy("node").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("doc_id")).alias("members"))
     # Shingles in a row are often held by the same documents, which need one comparison.
     rare = rare.filter(F.col("size").between(2, NODE_DOCUMENTS)).groupBy("members").agg(F.min("node").alias("node"))
-    return _near_in_nodes(held.join(rare.select("node"), "node"), sets, percent)
-
-
-def candidate_pairs(sets: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Pairs that may be similar: (a, b, best), a < b, from (doc_id, tokens) and (doc_id, text)."""
-    pairs = None
-    nodes = sets.select("doc_id", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("node"))
-    nodes = nodes.withColumn("node", F.col("node").cast("long"))
-    for level in range(LEVELS):
-        # A tree's chosen tokens run through the signature from a place of its own.
-        place = F.expr(f"pmod(tree * {TOKENS // TREES} + {level} * 7, {TOKENS}) * 2 + 1")
-        tree = F.col("node") if level == 0 else F.col("tree")
-        chosen = nodes.withColumn("tree", tree).join(sets, "doc_id").select(
-            "doc_id", "tree", F.xxhash64("node", F.col("tokens").substr(place, F.lit(2))).alias("node")
-        )
-        chosen = chosen.checkpoint()
-        sizes = chosen.groupBy("node").agg(F.count("*").alias("size")).filter("size > 1")
-        shared = chosen.join(sizes, "node")
-        # A large node is dealt into handfuls for a first comparison, then branches on.
-        handful = F.xxhash64("node", F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("size") / HANDFUL)))
-        at = F.when(F.col("size") <= NODE_DOCUMENTS, F.col("node")).otherwise(handful)
-        here = _near_in_nodes(shared.select(at.alias("node"), "doc_id"), sets, percent)
-        pairs = here if pairs is None else pairs.union(here)
-        nodes = shared.filter(F.col("size") > NODE_DOCUMENTS).select("doc_id", "tree", "node").checkpoint()
-        if nodes.isEmpty():
-            break
-        if level == FAMILY_LEVELS - 1:
-            pairs = pairs.union(_pairs_with_rare_shingles(nodes.select("doc_id").distinct(), sets, docs, size, percent))
-    else:
-        pairs = pairs.union(_with_one(nodes)).union(_branch_to_the_end(nodes, sets, percent))
-    return pairs.filter("a != b").groupBy("a", "b").agg(F.max("best").alias("best"))
+    # The window keeps each node whole and in order; a plain repartition may be planned away.
+    in_node = Window.partitionBy("node").orderBy("doc_id")
+    members = held.join(rare.select("node"), "node").join(sets, "doc_id")
+    return members.select("node", "doc_id", "label", "tokens", F.row_number().over(in_node).alias("place")).mapInPandas(
+        _compare_nodes((percent - SLACK) / 100), "a long, b long"
+    )
+
+
+def pairs_apart(sets: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Pairs (a, b) with different labels that may be similar, from (doc_id, tokens, label) and (doc_id, text)."""
+    found = _pairs_apart(grow_trees(sets), percent).checkpoint()
+    pairs, family = found.filter("a != b"), found.filter("a = b").select(F.col("a").alias("doc_id"))
+    if not family.isEmpty():
+        pairs = pairs.union(_pairs_with_rare_shingles(family, sets, docs, size, percent))
+    return pairs.distinct().checkpoint()
 
 
 def confirm(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -247,6 +278,8 @@ def confirm(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Data
                 answers.append(100 * common >= percent * (len(a) + len(b) - common) > 0)
         return pd.Series(answers, dtype="bool")
 
+    ends = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    texts = texts.join(ends, "doc_id", "left_semi")
     first = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("left"))
     second = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("right"))
     return pairs.join(first, "a").join(second, "b").filter(similar("left", "right")).select("a", "b").distinct()
@@ -261,25 +294,26 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = P
     """(doc_id, n_shingles, component_id, kept) for each row of ``docs(doc_id, text)``."""
     docs = docs.select("doc_id", "text")
     described = with_sets(docs, size).checkpoint()
-    known = described.dropna()
+    known, texts = described.dropna(), docs.dropna()
     same = known.groupBy("set_key").agg(F.min("doc_id").alias("first"), F.first("tokens").alias("tokens"))
-    sets = same.select(F.col("first").alias("doc_id"), "tokens").dropDuplicates(["doc_id"]).checkpoint()
-    pairs = candidate_pairs(sets, docs, size, percent).checkpoint()
-
-    ends = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    texts = docs.dropna().join(ends, "doc_id").checkpoint()
-    equal = known.join(same.select("set_key", "first"), "set_key").filter("doc_id != first")
-    equal = equal.select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct()
-    links = confirm(pairs.filter("best"), texts, size, percent).checkpoint()
-    labels = _components(links)
-
-    def labelled(rows: DataFrame, end: str) -> DataFrame:
-        names = labels.select(F.col("node").alias(end), F.col("component").alias(f"{end}_label"))
-        return rows.join(names, end, "left").withColumn(f"{end}_label", F.coalesce(f"{end}_label", end))
-
-    apart = labelled(labelled(pairs.filter("NOT best").select("a", "b"), "a"), "b").filter("a_label != b_label")
-    links = links.union(confirm(apart.select("a", "b"), texts, size, percent)).union(equal).checkpoint()
-    components = _components(links).select(F.col("node").alias("doc_id"), F.col("component").alias("component_id"))
+    sets = same.select("set_key", F.col("first").alias("doc_id"), "tokens").checkpoint()
+    equal = known.select("set_key", F.col("doc_id").alias("b")).join(sets.select("set_key", F.col("doc_id").alias("a")), "set_key")
+
+    close = closest_pairs(grow_trees(sets.withColumn("label", F.col("doc_id"))), percent).checkpoint()
+    links = confirm(close, texts, size, percent).union(equal.filter("a != b").select("a", "b").distinct())
+    labels = _components(links).withColumnsRenamed({"node": "doc_id", "component": "label"})
+    labelled = sets.join(labels, "doc_id", "left").select("doc_id", "tokens", F.coalesce("label", "doc_id").alias("label"))
+    labelled = labelled.checkpoint()
+    more = confirm(pairs_apart(labelled, texts, size, percent), texts, size, percent)
+
+    # Components that turn out to be linked are joined as wholes.
+    of = labelled.select("doc_id", "label").distinct()
+    more = more.join(of.toDF("a", "first"), "a").join(of.toDF("b", "second"), "b")
+    joined = _components(more.select(F.col("first").alias("a"), F.col("second").alias("b")))
+    everyone = labels.union(of).distinct()
+    components = everyone.join(joined.withColumnRenamed("node", "label"), "label", "left").select(
+        "doc_id", F.coalesce("component", "label").alias("component_id")
+    )
     return described.join(components, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
     ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))

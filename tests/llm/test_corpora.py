@@ -82,8 +82,8 @@ def test_close_pairs_in_a_large_family(spark):
         both = changed(base, 3)
         rows += [changed(both, 5), changed(both, 5)]
     docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(rows)], "doc_id long, text string")
-    sets = near_duplicates.with_sets(docs, 3).select("doc_id", "tokens").checkpoint()
-    pairs = near_duplicates.candidate_pairs(sets, docs, 3, 85).filter("a >= 2800 AND b = a + 1 AND a % 2 = 0")
+    sets = near_duplicates.with_sets(docs, 3).selectExpr("doc_id", "tokens", "doc_id AS label").checkpoint()
+    pairs = near_duplicates.pairs_apart(sets, docs, 3, 85).filter("a >= 2800 AND b = a + 1 AND a % 2 = 0")
     assert pairs.count() == 100
 
 
