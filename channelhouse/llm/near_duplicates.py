@@ -51,6 +51,8 @@ TREES = 16
 FAMILY_LEVELS = 4
 NODE_DOCUMENTS = 64
 NEIGHBOURS = 8
+# Up to this many pairs (16 bytes each) are sent to all tasks, so that only texts in pairs are shuffled.
+BROADCAST_PAIRS = 500_000
 # Signatures may fall short of the true similarity by this many percent.
 SLACK = 20
 
@@ -265,7 +267,7 @@ def pairs_apart(sets: DataFrame, docs: DataFrame, size: int, percent: int) -> Da
 
 
 def confirm(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets are similar enough, from texts (doc_id, text)."""
+    """The checkpointed pairs (a, b) whose full sets are similar enough, from texts (doc_id, text)."""
 
     @F.pandas_udf("boolean")
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
@@ -279,6 +281,8 @@ def confirm(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Data
         return pd.Series(answers, dtype="bool")
 
     ends = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    if pairs.count() <= BROADCAST_PAIRS:
+        pairs, ends = F.broadcast(pairs), F.broadcast(ends)
     texts = texts.join(ends, "doc_id", "left_semi")
     first = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("left"))
     second = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("right"))
