@@ -7,6 +7,7 @@ import pytest
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from channelhouse import jobs
 from channelhouse.plans.ingest import ingest_channels
 from channelhouse.sources.schemas import LANDING_TABLES
 from channelhouse.sources.warehouse import open_warehouse
@@ -67,6 +68,27 @@ def test_trending_updates_late_days(spark, tmp_path):
     assert got == [(d2, 1, "b", 85), (d2, 2, "a", 50)]
 
 
+def test_comments_count_with_the_values_they_landed_with_first(spark, tmp_path):
+    src, out = tmp_path / "pages", str(tmp_path / "out")
+    hours = {5: "12", 1: "10", 3: "11"}
+    land_file(src, "part-1.parquet", [
+        (f"v{n}", None, True, at(n), comment_body([comment("a", f"v{n}", when=f"2024-01-01T{hour}:05:00Z")]))
+        for n, hour in hours.items()
+    ])
+    cc.start_hourly_comment_counts(landing_stream(spark, str(src)), out, str(tmp_path / "ck"), available_now=True).awaitTermination()
+    assert [(r.video_id, r.hour.hour, r.comments) for r in cc.hourly_comment_counts(spark, out).collect()] == [("v1", 10, 1)]
+
+
+def test_comment_counts_of_a_table_of_several_files(spark, tmp_path):
+    pages = [(f"v{n}", None, True, at(n), comment_body([comment(f"c{n}", f"v{n}", when="2024-01-01T10:05:00Z")])) for n in range(3)]
+    land_file(tmp_path / "one", "comment_thread_pages.parquet", pages)
+    for n, page in enumerate(pages):
+        land_file(tmp_path / "many" / "comment_thread_pages.parquet", f"part-{n}.parquet", [page])
+    for folder in ("one", "many"):
+        got = jobs.hourly_comment_counts_stream(spark, str(tmp_path / folder)).collect()
+        assert sorted((r.video_id, r.comments) for r in got) == [("v0", 1), ("v1", 1), ("v2", 1)]
+
+
 def test_stream_ingest_matches_batch(spark, tmp_path):
     batch = simple_batch(spark, cid="UCs", videos=("v1", "v2", "v3"))
     # the playlist arrives in two pages; the second lands with the second file
