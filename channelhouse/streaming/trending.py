@@ -1,10 +1,10 @@
 """Each day's videos with the largest view gain, from snapshots landed as a stream.
 
-The stream keeps, per ``(video_id, UTC day)``, the day's last valid snapshot
-(latest ``fetched_at``, then greatest body), as a stateful aggregation
-without a watermark, so a snapshot landing days late still updates its day.
-Each micro-batch writes the day rows it changed as an ``epoch`` partition.
-The ranking is a batch step over those day rows: a video's gain on a day is
+Each micro-batch writes, per ``(video_id, UTC day)``, the last valid snapshot
+that it brings (latest ``fetched_at``, then greatest body) as an ``epoch``
+partition, and the last of these is the day's, so a snapshot landing days late
+still updates its day.  Bodies wait in files and not in the stream's memory.
+The ranking is a batch step over the day rows: a video's gain on a day is
 its last views that day minus its last views on its previous day with a
 snapshot, and the k largest gains per day are kept.
 """
@@ -30,13 +30,12 @@ def day_last_snapshots(snapshots: DataFrame) -> DataFrame:
 
 def start_trending_days(responses: DataFrame, out: str, checkpoint: str,
                         available_now: bool = False) -> StreamingQuery:
-    """Start the stream that maintains each video's last snapshot per day."""
+    """Start the stream that writes each video's last snapshot per day."""
     snaps = ex.video_snapshots(responses).select("video_id", "fetched_at", "body", "video_vc")
-    days = day_last_snapshots(snaps)
     writer = (
-        days.writeStream.outputMode("update")
+        snaps.writeStream
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, epoch: write_epoch(df, out, epoch))
+        .foreachBatch(lambda df, epoch: write_epoch(day_last_snapshots(df), out, epoch))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

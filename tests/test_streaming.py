@@ -89,6 +89,17 @@ def test_comment_counts_of_a_table_of_several_files(spark, tmp_path):
         assert sorted((r.video_id, r.comments) for r in got) == [("v0", 1), ("v1", 1), ("v2", 1)]
 
 
+def test_trending_videos_of_a_table_of_several_files(spark, tmp_path):
+    day = 24 * 60
+    for n, views in enumerate((10, 50, 70)):
+        land_file(tmp_path / "video_responses.parquet", f"part-{n}.parquet",
+                  [("a", None, True, at(n * day), video_body("a", stats={"viewCount": str(views)}))])
+    got = jobs.trending_videos_daily(spark, str(tmp_path)).orderBy("day").collect()
+    assert [(r.day, r.rank, r.video_id, r.gain) for r in got] == [
+        (at(day).date(), 1, "a", 40), (at(2 * day).date(), 1, "a", 20),
+    ]
+
+
 def test_stream_ingest_matches_batch(spark, tmp_path):
     batch = simple_batch(spark, cid="UCs", videos=("v1", "v2", "v3"))
     # the playlist arrives in two pages; the second lands with the second file
