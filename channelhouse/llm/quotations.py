@@ -14,9 +14,8 @@ its messages were sent, each without its quotes.
 Input columns: ``room``, ``message_id``, ``sent`` (any order within a room) and
 ``text``.  A NULL or empty text, a text without quotes, and a quote whose words
 nobody in the room said before begin a conversation.  Words that several messages said
-belong to the first of them if nothing else tells these apart, or if more than
-``SAID_BY`` said them.  Messages with equal ``sent`` are
-ordered by id.  Rows that repeat a room and ``message_id`` count once, with the
+belong to the first of them if nothing else tells these apart.  Messages with equal
+``sent`` are ordered by id.  Rows that repeat a room and ``message_id`` count once, with the
 smallest text.  NULL rooms are a room of their own; messages without an id are
 left out.
 """
@@ -29,7 +28,10 @@ from pyspark.sql import functions as F
 from channelhouse.operators.ranking import rank_within
 
 MARK = r"^(?:\x20?>)++\x20?"  # possessive: a line may have any number of marks
+# Words that more messages said are common; their speakers are not all joined to their quotes.
 SAID_BY = 16
+# A whole number of shares for up to 16 speakers, and fine enough for a billion.
+WHOLE = 720720 * 10**6
 MESSAGE = ["room", "message_id", "sent"]
 
 
@@ -66,12 +68,25 @@ def find_answered(found: DataFrame) -> DataFrame:
     """The message that each message with known quotes answers: (room, message_id, answers)."""
     parts, said = keys(found).checkpoint(), F.struct("sent", "message_id")
     spoken = parts.filter("level = 0").select("room", "key", said.alias("said"))
-    by = spoken.groupBy("room", "key").agg(F.count("*").alias("n"), F.min("said").alias("first"))
-    spoken = spoken.join(by, ["room", "key"]).filter((F.col("n") <= SAID_BY) | (F.col("said") == F.col("first")))
-    quoted = parts.filter("level > 0").join(spoken, ["room", "key"]).filter(F.col("said") < said)
+    by = spoken.groupBy("room", "key").agg(F.count("*").alias("n"))
+    spoken = spoken.join(by, ["room", "key"]).checkpoint()
+    quoted = parts.filter("level > 0").select("room", "message_id", "level", "key", said.alias("asked"))
+    columns = ["room", "message_id", "level", "key", "said", "n"]
+
+    few, common = spoken.filter(F.col("n") <= SAID_BY), spoken.filter(F.col("n") > SAID_BY)
+    matched = quoted.join(few, ["room", "key"]).filter("said < asked").select(columns).checkpoint()
+    # Messages found by rarer words also count for the common words that they said.
+    pairs = matched.select("room", "message_id", "level", "said").distinct()
+    besides = pairs.join(quoted, ["room", "message_id", "level"]).join(common, ["room", "key", "said"]).select(columns)
+    # Of those that said the same common words, only the first can be answered for these alone.
+    sets = common.groupBy("room", "said").agg(F.sort_array(F.collect_list("key")).alias("words"))
+    first = sets.groupBy("room", "words").agg(F.min("said").alias("said")).select("room", "said")
+    alone = quoted.join(common.join(first, ["room", "said"], "left_semi"), ["room", "key"]).filter("said < asked").select(columns)
+    matched = matched.union(besides.union(alone).distinct())
+
     # Shares are whole numbers, so that equal sums are equal in any order.
-    share = F.floor(F.lit(720720) / F.col("n"))
-    matches = quoted.groupBy("room", "message_id", "level", "said").agg(
+    share = F.floor(F.lit(WHOLE) / F.col("n"))
+    matches = matched.groupBy("room", "message_id", "level", "said").agg(
         F.sum(share).alias("much"), F.bit_xor(F.xxhash64("key")).alias("what")
     )
     apart = matches.groupBy("room", "message_id", "level", "much", "what").agg(F.min("said").alias("said"))
@@ -95,16 +110,17 @@ def conversations(messages: DataFrame) -> DataFrame:
 
     ``conversation`` is the id of the message that began it and ``turn`` counts
     from 1.  Pointers to the message answered are doubled in every step, so long
-    chains of answers take few steps.
+    chains of answers take few steps, and messages whose beginning is found rest.
     """
     linked = link_answers(messages).checkpoint()
-    up = linked.select("room", "message_id", F.coalesce("answers", "message_id").alias("top"))
+    up = linked.select("room", "message_id", F.coalesce("answers", "message_id").alias("top"), F.isnull("answers").alias("found"))
     while True:
-        above = up.select("room", F.col("message_id").alias("top"), F.col("top").alias("higher"))
-        step = up.join(above, ["room", "top"]).select("room", "message_id", F.col("higher").alias("top"), (F.col("higher") != F.col("top")).alias("moved")).checkpoint()
-        up = step.drop("moved")
-        if step.filter("moved").isEmpty():
+        above = up.select("room", F.col("message_id").alias("top"), F.col("top").alias("higher"), F.col("found").alias("ends"))
+        moved = up.filter("NOT found").join(above, ["room", "top"]).select("room", "message_id", F.col("higher").alias("top"), F.col("ends").alias("found"))
+        up = up.filter("found").union(moved).checkpoint()
+        if up.filter("NOT found").isEmpty():
             break
+    up = up.drop("found")
     placed = linked.join(up, ["room", "message_id"]).withColumns({
         "conversation": F.struct("room", "top"), "place": F.struct("sent", "message_id"),
     })

@@ -127,6 +127,29 @@ def test_trimmed_interleaved_and_nested_quotes(spark):
     assert got == {1: (1, None), 2: (2, None), 3: (1, 1), 4: (2, 2), 5: (1, 1), 6: (1, 1), 7: (7, None)}
 
 
+def test_quotes_of_common_lines(spark, monkeypatch):
+    """Made-up messages of lines that many say: the one that said most of a quote is answered, however many said each line."""
+    rnd = random.Random(9)
+    said = {1: ["Hi", "Bob"], 2: ["Hi", "Ann"]} | {i: ["Hi", rnd.choice(["Bob", "Ann"])] for i in range(3, 50)}
+    said |= {i: rnd.sample(["Hi", "Bob", "Ann", "Thanks", "Yes", f"only {i % 40}"], 3) for i in range(50, 90)}
+    quotes = {i: rnd.sample(["Hi", "Bob", "Ann", "Thanks", "Yes", f"only {rnd.randrange(40)}"], rnd.randint(1, 4)) for i in range(60, 90)}
+    quotes[90], said[90] = ["Hi", "", "Ann"], ["Sure"]
+    want = {i: None for i in said}
+    for i, lines in quotes.items():
+        found = {}
+        for j in range(1, i):
+            common = frozenset(lines) & frozenset(said[j])
+            if common:
+                found.setdefault(common, j)
+        speakers = {w: sum(w in own for own in said.values()) for w in lines}
+        want[i] = max(found.items(), key=lambda f: (sum(720720 * 10**6 // speakers[w] for w in f[0]), f[1]), default=(0, None))[1]
+    rows = [("r", i, i, "\n".join([f"> {w}" for w in quotes.get(i, [])] + own)) for i, own in said.items()]
+    df = spark.createDataFrame(rows, "room string, message_id long, sent long, text string")
+    for said_by in (16, 1, 1000):
+        monkeypatch.setattr(quotations, "SAID_BY", said_by)
+        assert {r.message_id: r.answers for r in quotations.link_answers(df).collect()} == want
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert repeated_strings.without_repeats(docs).count() == 0
