@@ -8,9 +8,11 @@ tree chooses them are a document's path.  In the order of their paths, the docum
 a node stand side by side at every depth, so one distributed sort grows a whole tree,
 however large its nodes are, and any task can tell the nodes in its stretch.
 
-The trees are read twice.  First, each document is linked to the most similar one with
-a smaller id among its neighbours in all trees, which joins most copies, also those in
-very large groups.  Then small nodes are compared exhaustively, and the ``NEIGHBOURS``
+The trees are read twice.  First, each document is linked to the most similar one among
+its neighbours in all trees, and to the most similar one with a smaller id, which joins
+most copies, also those in very large groups.  Copies that were changed in different
+places may be near to their original only, so a document that many chose is compared with
+all that share a first token of a tree with it.  Then small nodes are compared exhaustively, and the ``NEIGHBOURS``
 next documents in large ones, but only between documents that are still apart.
 Similarity is judged by the share of equal tokens, and every link is confirmed on the
 full sets.  A pair of the least similarity that counts is missed by one tree with
@@ -162,26 +164,53 @@ def _stretches(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[_Stretch, int,
 
 
 def closest_pairs(trees: DataFrame, percent: int) -> DataFrame:
-    """(a, b): each document b with the most similar neighbour of a smaller id, if any is near enough."""
+    """(a, b): each document b with its most similar neighbour, and that of a smaller id, if any is near enough."""
     least = TOKENS * (percent - SLACK) / 100
 
     def closest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for stretch, first, last in _stretches(batches):
-            ids, most = stretch.ids, np.zeros(len(stretch.ids), np.int64)
-            partner = np.zeros(len(ids), np.int64)
+            ids = stretch.ids
+            most, partner = np.zeros((2, len(ids)), np.int64), np.zeros((2, len(ids)), np.int64)
             for k in range(1, NODE_DOCUMENTS):
                 at, equal = stretch.before(k, first, last)
                 tokens = equal.sum(axis=1)
                 for one, other in ((at, at - k), (at - k, at)):
-                    better = (ids[other] < ids[one]) & (tokens >= least) & (
-                        (tokens > most[one]) | (tokens == most[one]) & (ids[other] < partner[one])
-                    )
-                    most[one[better]], partner[one[better]] = tokens[better], ids[other[better]]
-            found = most > 0
-            yield pd.DataFrame({"a": partner[found], "b": ids[found], "tokens": most[found]})
+                    for smaller in (0, 1):
+                        best, chosen = most[smaller], partner[smaller]
+                        better = (tokens >= least) & (
+                            (tokens > best[one]) | (tokens == best[one]) & (ids[other] < chosen[one])
+                        )
+                        if smaller:
+                            better &= ids[other] < ids[one]
+                        best[one[better]], chosen[one[better]] = tokens[better], ids[other[better]]
+            for smaller in (0, 1):
+                found = most[smaller] > 0
+                yield pd.DataFrame({
+                    "a": partner[smaller][found], "b": ids[found], "tokens": most[smaller][found], "smaller": bool(smaller),
+                })
+
+    found = trees.mapInPandas(closest, "a long, b long, tokens long, smaller boolean")
+    best = found.groupBy("b", "smaller").agg(F.max_by("a", F.struct("tokens", -F.col("a"))).alias("a"))
+    return best.select("a", "b").distinct()
+
+
+def pairs_with_originals(sets: DataFrame, chosen: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) with different labels of which a was chosen by many, from (doc_id, tokens, label) and links (a, b)."""
 
-    found = trees.mapInPandas(closest, "a long, b long, tokens long")
-    return found.groupBy("b").agg(F.max_by("a", F.struct("tokens", -F.col("a"))).alias("a")).select("a", "b")
+    @F.pandas_udf("boolean")
+    def near(left: pd.Series, right: pd.Series) -> pd.Series:
+        one, other = (np.frombuffer(b"".join(side), np.uint16).reshape(-1, TOKENS) for side in (left, right))
+        return pd.Series((one == other).mean(axis=1) >= (percent - SLACK) / 100)
+
+    many = chosen.groupBy("a").count().filter(F.col("count") >= NODE_DOCUMENTS).select(F.col("a").alias("doc_id"))
+    width = 2 * TOKENS // TREES
+    first = F.posexplode(F.array(*[F.substring("tokens", 1 + tree * width, 2) for tree in range(TREES)])).alias("tree", "token")
+    originals = sets.join(many, "doc_id").select(F.struct("doc_id", "tokens", "label").alias("one"), first)
+    others = sets.select(F.struct("doc_id", "tokens", "label").alias("other"), first)
+    pairs = others.join(F.broadcast(originals), ["tree", "token"]).filter("one.label != other.label")
+    return pairs.filter(near("one.tokens", "other.tokens")).select(
+        F.col("one.doc_id").alias("a"), F.col("other.doc_id").alias("b")
+    ).distinct()
 
 
 def _pairs_apart(trees: DataFrame, percent: int) -> DataFrame:
@@ -304,11 +333,13 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = P
     equal = known.select("set_key", F.col("doc_id").alias("b")).join(sets.select("set_key", F.col("doc_id").alias("a")), "set_key")
 
     close = closest_pairs(grow_trees(sets.withColumn("label", F.col("doc_id"))), percent).checkpoint()
-    links = confirm(close, texts, size, percent).union(equal.filter("a != b").select("a", "b").distinct())
+    chosen = confirm(close, texts, size, percent).checkpoint()
+    links = chosen.union(equal.filter("a != b").select("a", "b").distinct())
     labels = _components(links).withColumnsRenamed({"node": "doc_id", "component": "label"})
     labelled = sets.join(labels, "doc_id", "left").select("doc_id", "tokens", F.coalesce("label", "doc_id").alias("label"))
     labelled = labelled.checkpoint()
-    more = confirm(pairs_apart(labelled, texts, size, percent), texts, size, percent)
+    apart = pairs_apart(labelled, texts, size, percent).union(pairs_with_originals(labelled, chosen, percent))
+    more = confirm(apart.distinct().checkpoint(), texts, size, percent)
 
     # Components that turn out to be linked are joined as wholes.
     of = labelled.select("doc_id", "label").distinct()

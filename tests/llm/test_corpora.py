@@ -87,6 +87,21 @@ def test_close_pairs_in_a_large_family(spark):
     assert pairs.count() == 100
 
 
+def test_copies_that_are_near_to_their_original_only(spark):
+    """Copies about 0.87 like their original, which has the greatest id, and 0.77 like each other."""
+    rnd = random.Random(10)
+    base = [f"w{i}" for i in range(400)]
+    rows = []
+    for _ in range(3000):
+        words = list(base)
+        for at in rnd.sample(range(0, 400, 4), 9):
+            words[at] = f"x{rnd.getrandbits(40)}"
+        rows.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate([*rows, " ".join(base)])), "doc_id long, text string")
+    got = near_duplicates.near_duplicates(docs, size=3, percent=85)
+    assert got.filter("component_id = 0").count() == 3001
+
+
 def test_nearest_codes(spark, monkeypatch):
     monkeypatch.setattr(hamming, "BLOCK_QUERIES", 5)
     rnd = random.Random(7)
