@@ -43,7 +43,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from channelhouse.llm.hashing import SPACED, blocks, hash_words, mix
-from channelhouse.operators.graph import connected_components
 
 SHINGLE_WORDS = 5
 PERCENT = 80
@@ -53,6 +52,10 @@ TREES = 16
 FAMILY_LEVELS = 4
 NODE_DOCUMENTS = 64
 NEIGHBOURS = 8
+# One in so many documents of large families tells which shingles are common there; at most
+# so many of these (8 bytes each) are sent to all tasks.  Neither changes which pairs are found.
+FAMILY_PART = 8
+COMMON_SHINGLES = 500_000
 # Up to this many pairs (16 bytes each) are sent to all tasks, so that only texts in pairs are shuffled.
 BROADCAST_PAIRS = 500_000
 # Signatures may fall short of the true similarity by this many percent.
@@ -262,19 +265,39 @@ def _compare_nodes(least: float):
     return compare
 
 
-def _pairs_with_rare_shingles(family: DataFrame, sets: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Pairs of the family's documents that share a shingle which few of them hold."""
+def _held(documents: DataFrame, docs: DataFrame, size: int, without: np.ndarray) -> DataFrame:
+    """(node, doc_id) of each shingle that the documents hold, except those in ``without``."""
+    left_out = docs.sparkSession.sparkContext.broadcast(without)
 
     def shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             ids = batch["doc_id"].to_numpy()
             for begin, texts in blocks(batch["text"].tolist()):
-                own = shingle_sets(texts, size)
+                own = [s.view(np.int64) for s in shingle_sets(texts, size)]
+                own = [np.setdiff1d(s, left_out.value, assume_unique=True) for s in own]
                 held = np.repeat(ids[begin : begin + len(texts)], [len(s) for s in own])
-                yield pd.DataFrame({"node": np.concatenate(own).view(np.int64), "doc_id": held})
+                yield pd.DataFrame({"node": np.concatenate(own), "doc_id": held})
+
+    texts = docs.dropna().join(documents, "doc_id").select("doc_id", "text")
+    return texts.mapInPandas(shingles, "node long, doc_id long").distinct()
+
+
+def uncommon_shingles(family: DataFrame, docs: DataFrame, size: int) -> DataFrame:
+    """(node, doc_id) of the family's shingles, without most of those that many of its documents hold.
+
+    What a family has in common is most of its text.  A shingle that more than
+    ``NODE_DOCUMENTS`` documents of a part of it hold is not rare in the whole, so it is
+    left out before anything is shuffled.
+    """
+    part = _held(family.filter(F.pmod(F.xxhash64("doc_id"), F.lit(FAMILY_PART)) == 0), docs, size, np.empty(0, np.int64))
+    common = part.groupBy("node").count().filter(F.col("count") > NODE_DOCUMENTS)
+    common = common.orderBy(F.desc("count"), "node").limit(COMMON_SHINGLES).select("node").toPandas()
+    return _held(family, docs, size, common["node"].to_numpy(np.int64))
+
 
-    held = docs.dropna().join(family, "doc_id").select("doc_id", "text").mapInPandas(shingles, "node long, doc_id long")
-    held = held.distinct().checkpoint()
+def _pairs_with_rare_shingles(family: DataFrame, sets: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Pairs of the family's documents that share a shingle which few of them hold."""
+    held = uncommon_shingles(family, docs, size).checkpoint()
     rare = held.groupBy("node").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("doc_id")).alias("members"))
     # Shingles in a row are often held by the same documents, which need one comparison.
     rare = rare.filter(F.col("size").between(2, NODE_DOCUMENTS)).groupBy("members").agg(F.min("node").alias("node"))
@@ -319,8 +342,26 @@ def confirm(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Data
 
 
 def _components(links: DataFrame) -> DataFrame:
-    ends = links.select(F.col("b").alias("node"), F.col("a").alias("link"))
-    return connected_components(ends.union(links.select("a", "a")))
+    """(node, component) of every document in links (a, b); a component is named by its smallest document.
+
+    A document's parent is the smallest one that it is linked to, if smaller than itself.
+    In each round, documents move up to their parent's parent, and a further link of a
+    document becomes a link between the parents of its ends, so all depths halve and each
+    link stays one row, however many documents are linked to the same one.
+    """
+    links = links.filter("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    while True:
+        parents = links.groupBy("b").agg(F.min("a").alias("parent"))
+        above = parents.select(F.col("b").alias("a"), F.col("parent").alias("above"))
+        ends = links.join(above, "a", "left").join(parents, "b").withColumn("up", F.coalesce("above", "a"))
+        other = F.when(F.col("a") == F.col("parent"), F.col("b")).otherwise(F.col("parent"))
+        moved = ends.select(
+            F.least("up", other).alias("a"), F.greatest("up", other).alias("b"),
+            (F.col("above").isNotNull() | (F.col("a") != F.col("parent"))).alias("moved"),
+        ).filter("a != b").checkpoint()
+        links = moved.select("a", "b")
+        if moved.filter("moved").isEmpty():
+            return links.select("b", "a").union(links.select("a", "a")).distinct().toDF("node", "component")
 
 
 def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:

@@ -1,6 +1,7 @@
 """Operators that compare rows with each other, against brute force on small inputs."""
 
 import random
+from collections import Counter
 
 from channelhouse.llm import hamming, near_duplicates, quotations, repeated_strings
 
@@ -102,6 +103,29 @@ def test_copies_that_are_near_to_their_original_only(spark):
     assert got.filter("component_id = 0").count() == 3001
 
 
+def test_common_shingles_of_a_family_are_left_out(spark):
+    """Of 1,000 documents with one long text in common, only what few of them hold is compared."""
+    rnd = random.Random(12)
+    base = " ".join(f"w{i}" for i in range(200))
+    rows = [(i, f"{base} x{rnd.randrange(300)} y{i}") for i in range(1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {(r.node, r.doc_id) for r in near_duplicates.uncommon_shingles(docs.select("doc_id"), docs, 3).collect()}
+    sets = near_duplicates.shingle_sets([t.encode() for _, t in rows], 3)
+    held = Counter(s for own in sets for s in own.view("int64").tolist())
+    rare = {(s, i) for i, own in enumerate(sets) for s in own.view("int64").tolist() if held[s] <= near_duplicates.NODE_DOCUMENTS}
+    assert got == rare
+
+
+def test_components_of_links(spark):
+    """A long chain in random order, a document with many links, and links between groups."""
+    rnd = random.Random(13)
+    chain = rnd.sample(range(100), 100)
+    links = [*zip(chain, chain[1:]), *((399, i) for i in range(100, 300)), (500, 501), (502, 501), (502, 500)]
+    got = near_duplicates._components(spark.createDataFrame(links, "a long, b long")).collect()
+    want = dict.fromkeys(range(100), 0) | dict.fromkeys([*range(100, 300), 399], 100) | dict.fromkeys([500, 501, 502], 500)
+    assert sorted(map(tuple, got)) == sorted(want.items())
+
+
 def test_nearest_codes(spark, monkeypatch):
     monkeypatch.setattr(hamming, "BLOCK_QUERIES", 5)
     rnd = random.Random(7)
