@@ -25,6 +25,7 @@ from hashlib import sha256
 from heapq import heapify, heappop, heappush
 from unicodedata import normalize
 
+import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +39,8 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 SEPARATORS = re.compile("[\x1c-\x1f]")
 # A worker forgets its pieces beyond this many and encodes them again.
 PIECES_KEPT = 150_000
+# A task passes on the ids of so many texts together.
+ROWS_HELD = 64
 
 
 class WordPairs:
@@ -133,6 +136,13 @@ def little_endian(ids: array) -> bytes:
 LITTLE = array("H", [1]).tobytes() == b"\x01\x00"
 
 
+def encoded(coder: WordPairs, texts: pd.Series) -> Iterator[pd.Series]:
+    """The ids of each text, for ``ROWS_HELD`` texts at a time, since ids can take more memory than texts."""
+    for begin in range(0, len(texts), ROWS_HELD):
+        some = texts.iloc[begin : begin + ROWS_HELD]
+        yield pd.Series([np.array(coder.encode(t), np.int32) for t in some], dtype="object")
+
+
 def encode_texts(docs: DataFrame, vocabulary: str, column: str = "text") -> DataFrame:
     """Add ``token_ids`` (array of int), the encoding of each whole text."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
@@ -141,7 +151,7 @@ def encode_texts(docs: DataFrame, vocabulary: str, column: str = "text") -> Data
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         with _coder(shared.value) as coder:
             for texts in batches:
-                yield pd.Series([coder.encode(t).tolist() for t in texts], dtype="object")
+                yield from encoded(coder, texts)
 
     return docs.withColumn("token_ids", encode(F.col(column)))
 

@@ -4,7 +4,9 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 
+import pandas as pd
 import pytest
 from tokenizers import Tokenizer
 
@@ -48,6 +50,20 @@ def test_encoding_and_decoding_match_the_library(spark):
         assert row.token_ids == ids and row.decoded == library.decode(ids, skip_special_tokens=False), repr(row.text)
 
 
+def test_ids_of_few_texts_are_held_at_once():
+    """5,000 texts of 2,000 ids each would take 40 MB together, and far more as Python numbers."""
+    coder = bpe.WordPairs(bpe.read_vocabulary(name=bpe.TOKENIZER_FILE))
+    text = "a b " * 1000
+    want, n = coder.encode(text).tolist(), 0
+    tracemalloc.start()
+    for part in bpe.encoded(coder, pd.Series([text] * 5000)):
+        n += len(part)
+        assert part.iloc[0].tolist() == want
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert n == 5000 and peak < 10_000_000
+
+
 def test_languages_of_held_out_documents(spark, data_dir):
     docs = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet"))
     rows = languages.document_languages(spark, os.path.join(data_dir, "sf0.01")).join(docs, "doc_id").filter("held_out").collect()
